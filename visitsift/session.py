@@ -1,0 +1,17 @@
+"""A Spark session with the settings that the jobs run best with."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Per-visit and per-user streaming state outgrows the heap; RocksDB keeps it on disk and uploads only the changes.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def get_session(name: str = "visitsift", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The master, memory, shuffle partitions and ``spark.checkpoint.dir`` are left to the cluster's configuration."""
+    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
