@@ -33,14 +33,14 @@ class Network:
         widths = (len(layers[0][0]), *(len(bias) for _, bias in layers))
         if widths[-1] not in _HEADS or [weights.shape for weights, _ in layers] != list(pairwise(widths)):
             raise ValueError(f"layers of widths {widths} do not make a spam network")
-        return cls(widths, _flatten(layers), scaler)
+        return cls(widths, _flatten(layers).astype(np.float64), scaler)
 
     def with_parameters(self, parameters: np.ndarray) -> "Network":
         return replace(self, parameters=parameters)
 
-    def layers(self, dtype: np.dtype = np.float64) -> list[Layer]:
+    def layers(self) -> list[Layer]:
         """``(weights, bias)`` per layer, where ``weights[i, j]`` leads from input ``i`` to output ``j``."""
-        rest, layers = self.parameters.astype(dtype, copy=False), []
+        rest, layers = self.parameters, []
         for n_in, n_out in pairwise(self.widths):
             block, rest = rest[: (n_in + 1) * n_out].reshape(n_in + 1, n_out), rest[(n_in + 1) * n_out :]
             layers.append((block[:-1], block[-1]))
@@ -67,14 +67,14 @@ class Network:
     def gradient(
         self, inputs: np.ndarray, labels: np.ndarray, keep: Sequence[float] = (), rng: np.random.Generator | None = None
     ) -> np.ndarray:
-        """The gradient of the cross-entropy summed over the rows, computed in the precision of ``inputs``.
+        """The gradient of the cross-entropy summed over the rows, in the precision of the parameters.
 
         ``keep`` is each hidden layer's chance that dropout keeps a unit.
         """
-        layers = self.layers(inputs.dtype)
-        activations = _activations(layers, inputs, keep, rng)
+        layers, dtype = self.layers(), self.parameters.dtype
+        activations = _activations(layers, inputs.astype(dtype, copy=False), keep, rng)
         errors = sigmoid(_logits(layers, activations[-1])) - labels
-        delta = np.outer(errors, _HEADS[self.widths[-1]]).astype(inputs.dtype)
+        delta = np.outer(errors, _HEADS[self.widths[-1]]).astype(dtype)
         gradients = []
         for depth in reversed(range(len(layers))):
             gradients.append((activations[depth].T @ delta, delta.sum(axis=0)))
@@ -97,13 +97,19 @@ class Adam:
     def start(cls, network: Network) -> "Adam":
         return cls(np.zeros_like(network.parameters), np.zeros_like(network.parameters))
 
-    def step(self, network: Network, gradient: np.ndarray, rate: float, epsilon: float) -> Network:
-        """Take in the gradient and return the network one step further."""
+    def step(self, network: Network, gradient: np.ndarray, rate: float, epsilon: float, share: float = 1.0) -> Network:
+        """Take in the gradient and return the network one step further.
+
+        A gradient over only a ``share`` of a batch has ``1 / share`` times the batch's variance, which would shorten
+        Adam's steps. The excess of its square over the squared running mean is therefore counted at ``share``.
+        """
         self.steps += 1
         self.first = _BETA_1 * self.first + (1 - _BETA_1) * gradient
-        self.second = _BETA_2 * self.second + (1 - _BETA_2) * np.square(gradient)
+        mean = self.first * (1 / (1 - _BETA_1**self.steps))
+        square = share * np.square(gradient) + (1 - share) * np.square(mean)
+        self.second = _BETA_2 * self.second + (1 - _BETA_2) * square
         spread = np.sqrt(self.second * (1 / (1 - _BETA_2**self.steps))) + epsilon
-        return network.with_parameters(network.parameters - rate / (1 - _BETA_1**self.steps) * self.first / spread)
+        return network.with_parameters(network.parameters - rate * mean / spread)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -143,4 +149,4 @@ def _coin_flips(rng: np.random.Generator, count: int, chance: float) -> np.ndarr
 
 
 def _flatten(layers: Sequence[Layer]) -> np.ndarray:
-    return np.concatenate([np.ravel(array) for layer in layers for array in layer], dtype=np.float64)
+    return np.concatenate([np.ravel(array) for layer in layers for array in layer])
