@@ -17,13 +17,13 @@ from visitsift import schemas
 from visitsift.sources.tables import TABLES
 
 ODD_TEXT = [
-    *(None, "", " ", "-1", "NULL", "007", "7", " 7", "7 ", "Ab", "ab", "#x", "é", "é", "～", "\U0001f600"),
-    *("a,b", ",", '"', '""', 'a"b', '"a"', '",', ',"', "a\\", "\\", '\\"', "\\n", "\t", "\x00", "﻿a", "x" * 5000),
-    *("a\nb", "\n", "\r", "a\r\nb", "a\r", "a b", "a\x85"),
+    *(None, "", " ", "-1", "NULL", "007", "7", " 7", "7 ", "Ab", "ab", "#x", "\xe9", "e\u0301", "\uff5e", "\U0001f600"),
+    *("a,b", ",", '"', '""', 'a"b', '"a"', '",', ',"', "a\\", "\\", '\\"', "\\n", "\t", "\x00", "\ufeffa", "x" * 5000),
+    *("a\nb", "\n", "\r", "a\r\nb", "a\r", "a\u2028b", "a\x85"),
 ]
 ODD_NUMBERS = ["+1", ".5", "2.", "3E-1", "1e+0", "-0", "1e-999", "0." + "3" * 60, "00012", "-250.5", "4e3"]
 NOT_NUMBERS = [
-    *("NaN", "inf", "-Infinity", "1d", "0.5f", "0x1F", "0x1p3", "1e999", "1e38", "-1e38", "1\t", "1\n", "１", "1,5"),
+    *("NaN", "inf", "-Infinity", "1d", "0.5f", "0x1F", "0x1p3", "1e999", "1e38", "-1e38", "1\t", "1\n", "\uff11", "1,5"),
     *("-", "+", ".", "e", "1e", "e1", "1e+", "1.2.3", "--1", "1-", "1e1.5", "1_0", "null"),
 ]
 ODD_TIMES = [

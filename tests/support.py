@@ -6,9 +6,15 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from visitsift.sources.tables import TABLES
+from visitsift.sources.tables import TABLES, local_table
+
+
+def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return local_table(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:

@@ -13,11 +13,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def share(part: Column | str, whole: Column | str) -> Column:
-    """``part / whole``, where a share of nothing is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
 def random_key(row_id: Column | str, *seed: Column | int | str) -> Column:
     """A repeatable random BIGINT per row, spread evenly over the whole 64-bit range.
 

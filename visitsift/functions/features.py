@@ -38,7 +38,8 @@ def token_slots(features: Column) -> Column:
 
 def is_complete(features: Column, label: Column) -> Column:
     """Whether the label and all 75 tokens are present, whatever they hold. Never null."""
-    return label.isNotNull() & features.isNotNull() & (token_count(features) >= N_FEATURES)
+    before_last_token = F.substring_index(features, " ", N_FEATURES - 1)
+    return label.isNotNull() & ~before_last_token.eqNullSafe(features)
 
 
 def with_vector(rows: DataFrame, features: str = "features") -> DataFrame:

@@ -7,6 +7,8 @@ other quote is broken quoting. Nothing is trimmed, a backslash is ordinary, and
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +16,21 @@ from pyspark.sql.types import StructType
 
 from visitsift.functions.columns import with_column_once
 
+_SPECIAL_CHARACTERS = ',"\r\n'
+
 # Possessive quantifiers keep matching linear, and off the stack, however long a record is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _SOUND_QUOTING = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]{1,9}\z"
 
 
-def encode(schema: StructType) -> Column:
-    """The columns that ``schema`` names as one record, quoting only values with a comma, quote or line break."""
-    return F.concat_ws(",", *(_quoted(F.col(name).cast("string")) for name in schema.names))
+def encode(schema: StructType, also_quote: str = "") -> Column:
+    """The columns that ``schema`` names as one record.
+
+    A value is quoted only if it holds a comma, a quote, a line break or one of the characters in ``also_quote``.
+    """
+    special = _SPECIAL_CHARACTERS + also_quote
+    return F.concat_ws(",", *(_quoted(F.col(name).cast("string"), special) for name in schema.names))
 
 
 def integer(field: Column) -> Column:
@@ -85,8 +93,7 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _quoted(value: Column) -> Column:
+def _quoted(value: Column, special: str) -> Column:
     quote = F.lit('"')
     wrapped = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-    special = value.contains(",") | value.contains('"') | value.contains("\n") | value.contains("\r")
-    return F.when(value.isNull(), "").when(special, wrapped).otherwise(value)
+    return F.when(value.isNull(), "").when(reduce(or_, map(value.contains, special)), wrapped).otherwise(value)

@@ -14,7 +14,8 @@ def prepare_dataset(spark: SparkSession, train_path: str, folder: str, seed: int
     ``quarantine``. Without train rows there is no scaler, and every vector is null.
     """
     lines = training_file.read_lines(spark, train_path, spread=True)
-    rows = splits.split_exactly(training_file.admit_strictly(lines, folder, any_label=True), "line_id", seed)
+    examples = training_file.admit_strictly(lines, folder, any_label=True, form="vector")
+    rows = splits.split_exactly(examples, "line_id", seed)
 
     statistics = scaling.feature_statistics(rows.where(F.col("split") == splits.TRAIN))
     storage.write_once(spark, f"{folder}/scaler", statistics.write.parquet)

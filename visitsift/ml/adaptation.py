@@ -1,4 +1,4 @@
-"""Adapt a trained network to new labels. Each function takes examples with a ``vector`` and a 0/1 ``label``."""
+"""Adapt a trained network to new labels. Each function takes examples with ``features`` and a 0/1 ``label``."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -21,6 +21,7 @@ from visitsift.operators import splits
 from visitsift.schemas import struct
 from visitsift.sources.tables import local_table
 
+_GRADIENT_ROWS = 512
 _MAX_NEWTON_PASSES = 200
 
 # Once a Newton step promises less gain than this, the next one would be lost in floating-point noise.
@@ -43,7 +44,7 @@ class FineTuning:
 def finetune(examples: DataFrame, network: Network, steps: int, rate: float, epsilon: float) -> FineTuning | None:
     """Take Adam steps along the exact gradient over all examples, one pass each. None if there are no examples.
 
-    Nothing is random, so neither the order of the rows nor the size of the cluster changes the outcome.
+    Rows with unreadable features are left out. Nothing is random, so neither the order of the rows nor the size of the cluster changes the outcome.
     """
     check_shipment([network])
     with shards.packed(examples, network.inputs) as stored:
@@ -81,7 +82,7 @@ def daily_backtest(examples: DataFrame, network: Network, recipe: Recipe) -> Dat
 
     Every date is a part of its own, so a day's training reads only that day, on as many tasks as it needs.
     """
-    days = splits.with_row_ids(examples.select(F.col("visit_date").cast("string").alias("part"), "vector", "label"))
+    days = splits.with_row_ids(examples.select(F.col("visit_date").cast("string").alias("part"), "features", "label"))
     rows = []
     with shards.dealt(days, network.inputs, recipe.shard_rows, recipe.seed) as stored:
         for shipment in shipments(_networks_at_dawn(stored, network, recipe).items(), lambda entry: [entry[1]]):
@@ -113,7 +114,9 @@ def _loss(network: Network, shard: Shard) -> Totals:
 
 
 def _loss_and_gradient(network: Network, shard: Shard) -> Totals:
-    return {**_loss(network, shard), "gradient": network.gradient(shard.inputs, shard.labels)}
+    slices = (slice(start, start + _GRADIENT_ROWS) for start in range(0, len(shard.labels), _GRADIENT_ROWS))
+    gradient = sum(network.gradient(shard.inputs[rows], shard.labels[rows]) for rows in slices)
+    return {**_loss(network, shard), "gradient": gradient}
 
 
 def _logistic_terms(weights: np.ndarray, shard: Shard) -> Totals:

@@ -1,12 +1,13 @@
 """A fitted network as a ``pyspark.ml`` model."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol, HasThreshold
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from visitsift.functions import labels
 from visitsift.functions.columns import with_column_once
 from visitsift.ml import network_files, scoring
 from visitsift.ml.network import Network
+from visitsift.sources import storage
 
+_METADATA_FILE = "metadata/model.json"
 _NETWORK_FILE = "network.parquet"
 
 
@@ -81,20 +84,24 @@ class _Writer(MLWriter):
         self._model = model
 
     def saveImpl(self, path: str) -> None:
-        model = self._model
-        signature = {
+        model, spark = self._model, self.sparkSession
+        # The first five keys are those that pyspark.ml expects of a stage in a saved PipelineModel.
+        metadata = {
+            "class": f"{SpamModel.__module__}.{SpamModel.__name__}",
+            "sparkVersion": spark.version,
+            "uid": model.uid,
+            "paramMap": {param.name: value for param, value in model.extractParamMap().items()},
+            "defaultParamMap": {},
             "input_names": [model.getFeaturesCol()],
             "output_names": [model.getRawPredictionCol(), model.getProbabilityCol(), model.getPredictionCol()],
-            "widths": list(model.network.widths),
+            "widths": model.network.widths,
         }
-        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, extraMetadata=signature)
-        network_files.write_networks(self.sparkSession, f"{path}/{_NETWORK_FILE}", [model.network])
+        storage.write_bytes(spark, f"{path}/{_METADATA_FILE}", json.dumps(metadata).encode())
+        network_files.write_networks(spark, f"{path}/{_NETWORK_FILE}", [model.network])
 
 
 class _Reader(MLReader):
     def load(self, path: str) -> SpamModel:
-        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        metadata = json.loads(storage.read_bytes(self.sparkSession, f"{path}/{_METADATA_FILE}"))
         (network,) = network_files.read_networks(self.sparkSession, f"{path}/{_NETWORK_FILE}")
-        model = SpamModel(network)._resetUid(metadata["uid"])
-        DefaultParamsReader.getAndSetParams(model, metadata)
-        return model
+        return SpamModel(network, **metadata["paramMap"])._resetUid(metadata["uid"])

@@ -59,10 +59,12 @@ class Network:
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """The log odds of spam per row, in double precision and without dropout."""
-        layers = self.layers()
-        padded = np.zeros((-(-len(inputs) // _TILE_ROWS), _TILE_ROWS, self.widths[0]))
-        padded.reshape(-1, self.widths[0])[: len(inputs)] = inputs
-        return np.array([_logits(layers, _activations(layers, tile)[-1]) for tile in padded]).ravel()[: len(inputs)]
+        layers, tile, logits = self.layers(), np.zeros((_TILE_ROWS, self.widths[0])), np.empty(len(inputs))
+        for start in range(0, len(inputs), _TILE_ROWS):
+            rows = inputs[start : start + _TILE_ROWS]
+            tile[: len(rows)] = rows
+            logits[start : start + _TILE_ROWS] = _logits(layers, _activations(layers, tile)[-1])[: len(rows)]
+        return logits
 
     def gradient(
         self, inputs: np.ndarray, labels: np.ndarray, keep: Sequence[float] = (), rng: np.random.Generator | None = None

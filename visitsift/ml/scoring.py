@@ -40,6 +40,16 @@ def feature_matrix(features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (matrix if in_range.all() else matrix[in_range]), readable
 
 
+def vector(features: Column) -> Column:
+    """The 75 values that a network would be given for feature text or a number array, or null if it is unreadable."""
+
+    @F.arrow_udf("array<double>")
+    def feature_vector(batch: pa.Array) -> pa.Array:
+        return _as_lists(*feature_matrix(batch))
+
+    return feature_vector(features)
+
+
 def logit(network: Network, features: Column) -> Column:
     """The network's logit, or null for unreadable features."""
     return chosen_logit([network], F.lit(0), features)
@@ -69,9 +79,7 @@ def all_logits(networks: Sequence[Network], features: Column) -> Column:
     @F.arrow_udf("array<double>")
     def spam_logits(batch: pa.Array) -> pa.Array:
         vectors, readable = feature_matrix(batch)
-        logits = np.column_stack([network.logits(network.inputs(vectors)) for network in networks])
-        offsets = np.concatenate([[0], np.cumsum(readable) * len(networks)])
-        return pa.ListArray.from_arrays(offsets, logits.ravel(), mask=pa.array(~readable))
+        return _as_lists(np.column_stack([network.logits(network.inputs(vectors)) for network in networks]), readable)
 
     return spam_logits(features)
 
@@ -115,5 +123,11 @@ def shipments[Item](items: Iterable[Item], networks_of: Callable[[Item], Iterabl
         yield shipment
 
 
+def _as_lists(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
+    """A list per matrix row, with nulls in between where ``present`` is false."""
+    offsets = np.concatenate([[0], np.cumsum(present) * matrix.shape[1]])
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
+
+
 def _weight_bytes(networks: Iterable[Network]) -> int:
     return sum(network.parameters.nbytes for network in networks)

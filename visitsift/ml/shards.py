@@ -7,12 +7,12 @@ rows, and a pass reads only the parts it asks for.
 """
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ ALL_ROWS = "all"
 TEAM_SIZE = 8
 
 _MIN_SHARD_ROWS = 256
-_PACKED_SHARD_ROWS = 1 << 16
+_PACKED_SHARD_ROWS = 1 << 15
+_CONVERSION_ROWS = 2048
 _MAX_PARTS = 10_000
 _PACKING_TASKS_PER_CORE = 16
 
@@ -64,7 +65,7 @@ class Shards:
         self.spark = spark
         self.parts = parts
         self._folder = folder
-        self._listed: dict[tuple[str, ...], DataFrame] = {}
+        self._read_before: dict[tuple[str, ...], DataFrame] = {}
 
     def map(self, work: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str, parts: Sequence[str]) -> DataFrame:
         """The rows that ``work`` yields for each shard of the parts."""
@@ -74,10 +75,7 @@ class Shards:
                 for row in batch.to_struct_array():
                     yield from work(_unpack(row))
 
-        if tuple(parts) not in self._listed:
-            folders = (f"{self._folder}/of={part}" for part in parts)
-            self._listed[tuple(parts)] = self.spark.read.schema(_SHARD_SCHEMA).parquet(*folders)
-        return self._listed[tuple(parts)].mapInArrow(over_shards, schema)
+        return self._read(tuple(parts)).mapInArrow(over_shards, schema)
 
     def total(self, work: Callable[[Shard], Totals], parts: Sequence[str] = (ALL_ROWS,)) -> Totals:
         """Add up, name by name, the vectors that ``work`` returns for each shard of the parts.
@@ -97,12 +95,26 @@ class Shards:
             remaining = -(-remaining // _FAN_IN)
         return _add_up(rows.toArrow())
 
+    def close(self) -> None:
+        for stored in self._read_before.values():
+            stored.unpersist()
+
+    def _read(self, parts: tuple[str, ...]) -> DataFrame:
+        """Parts that are asked for again stay in memory as far as they fit. The rest is read from the files."""
+        stored = self._read_before.get(parts)
+        if stored is None:
+            folders = (f"{self._folder}/of={part}" for part in parts)
+            stored = self._read_before[parts] = self.spark.read.schema(_SHARD_SCHEMA).parquet(*folders)
+        elif not stored.is_cached:
+            stored.persist(StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deserialized=True))
+        return stored
+
 
 @contextmanager
 def dealt(
     examples: DataFrame, prepare: Prepare, shard_rows: int, seed: int, single_precision: Collection[str] = ()
 ) -> Iterator[Shards]:
-    """Deal ``(row_id, part, vector, label)`` rows at random into shards of ``prepare(vectors)``.
+    """Deal ``(row_id, part, features, label)`` rows at random into shards of ``prepare(vectors)``.
 
     Every shard is a fair sample of its part, as stochastic training needs. The unique ``row_id`` decides where a row
     goes, so copies of one row are spread like any others. The number of shards follows from the data alone.
@@ -111,9 +123,12 @@ def dealt(
     parts = {name: Part(n_rows, _shard_count(n_rows, shard_rows)) for name, n_rows in _count_parts(examples).items()}
 
     def pack(rows: pa.Table) -> pa.Table:
-        part = rows["part"][0].as_py()
+        part, number = rows["part"][0].as_py(), rows["number"][0].as_py()
         dtype = np.float32 if part in single_precision else np.float64
-        return pa.Table.from_batches([_pack(rows.sort_by("key"), part, rows["number"][0].as_py(), prepare, dtype)])
+        shard = _convert(rows.sort_by("key"), part, number, prepare, dtype)
+        if len(shard.labels) < len(rows):
+            raise ValueError("some examples have unreadable features")
+        return pa.Table.from_batches([_pack(shard)])
 
     with storage.temporary_folder(spark, "shards") as folder:
         if parts:
@@ -129,25 +144,29 @@ def dealt(
                 .applyInArrow(pack, _SHARD_SCHEMA)
             )
             _write(shards, folder)
-        yield Shards(spark, folder, parts)
+        with closing(Shards(spark, folder, parts)) as stored:
+            yield stored
 
 
 @contextmanager
 def packed(examples: DataFrame, prepare: Prepare) -> Iterator[Shards]:
-    """Pack ``(vector, label)`` rows where they are, without a shuffle, for sums in which order plays no role.
+    """Pack ``(features, label)`` rows where they are, without a shuffle, for sums in which order plays no role.
 
-    They form the part ``ALL_ROWS``, which is absent if there are no rows.
+    The rows with readable features form the part ``ALL_ROWS``, which is absent if there are none.
     """
     spark = examples.sparkSession
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _regroup(batches, _PACKED_SHARD_ROWS):
-            yield _pack(rows, ALL_ROWS, TaskContext.get().partitionId(), prepare, np.float64)
+            shard = _convert(rows, ALL_ROWS, TaskContext.get().partitionId(), prepare, np.float64)
+            if len(shard.labels):
+                yield _pack(shard)
 
     with storage.temporary_folder(spark, "shards") as folder:
-        _write(examples.select("vector", "label").mapInArrow(pack, _SHARD_SCHEMA), folder)
+        _write(examples.select("features", "label").mapInArrow(pack, _SHARD_SCHEMA), folder)
         n_rows, last = spark.read.schema(_SHARD_SCHEMA).parquet(folder).agg(F.sum("n_rows"), F.max("number")).first()
-        yield Shards(spark, folder, {ALL_ROWS: Part(n_rows, last + 1)} if n_rows else {})
+        with closing(Shards(spark, folder, {ALL_ROWS: Part(n_rows, last + 1)} if n_rows else {})) as stored:
+            yield stored
 
 
 def _count_parts(examples: DataFrame) -> dict[str, int]:
@@ -180,19 +199,25 @@ def _write(shards: DataFrame, folder: str) -> None:
     writer.option("maxRecordsPerFile", 1).option("parquet.enable.dictionary", False).parquet(folder)
 
 
-def _pack(rows: pa.Table, part: str, number: int, prepare: Prepare, dtype: type) -> pa.RecordBatch:
-    vectors, readable = feature_matrix(rows["vector"].combine_chunks())
-    if not readable.all():
-        raise ValueError("every example needs a vector of 75 finite numbers")
-    inputs = prepare(vectors).astype(dtype)
+def _convert(rows: pa.Table, part: str, number: int, prepare: Prepare, dtype: type) -> Shard:
+    """The readable rows as a shard. Going slice by slice keeps the intermediate results in the CPU cache."""
+    inputs, truths = [], []
+    for batch in rows.to_batches(_CONVERSION_ROWS):
+        vectors, readable = feature_matrix(batch["features"])
+        inputs.append(prepare(vectors).astype(dtype))
+        truths.append(batch["label"].to_numpy()[readable].astype(np.int8))
+    return Shard(part, number, np.concatenate(inputs), np.concatenate(truths))
+
+
+def _pack(shard: Shard) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "part": [part],
-            "number": pa.array([number], pa.int32()),
-            "n_rows": pa.array([len(rows)], pa.int32()),
-            "dtype": [inputs.dtype.str],
-            "inputs": [inputs.tobytes()],
-            "labels": [rows["label"].to_numpy().astype(np.int8).tobytes()],
+            "part": [shard.part],
+            "number": pa.array([shard.number], pa.int32()),
+            "n_rows": pa.array([len(shard.labels)], pa.int32()),
+            "dtype": [shard.inputs.dtype.str],
+            "inputs": [shard.inputs.tobytes()],
+            "labels": [shard.labels.tobytes()],
         }
     )
 

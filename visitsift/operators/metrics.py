@@ -10,14 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitsift.functions import labels
-from visitsift.functions.columns import share
 from visitsift.schemas import CLASSES
 
 # The decision thresholds that a sweep reports on.
 SWEEP_THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9)
 
-# Areas are measured over 200 evenly spaced thresholds, whose outermost lie just outside [0, 1].
-_AREA_INTERVALS = 199
+# Areas are measured over the 200 thresholds i / 199, the outermost moved just outside [0, 1]. A score's cell is the
+# highest i whose threshold lies strictly below it. The product only picks the nearest threshold, and comparing with that
+# threshold decides, so floating-point error never misplaces a score that equals one.
+_THRESHOLD_CELL = "int(greatest(rint(score * 199) - if(score > rint(score * 199) / 199, 0, 1), 0))"
+
+# What a cell adds to each area before scaling, given its own counts and those of the cells above it.
+_ROC_SLICE = "(size - spam) * (spam_above + spam / 2)"
+_PR_SLICE = "spam / size * (spam + (spam_above - spam / size * size_above) * if(size_above > 0, log1p(size / size_above), 0))"
 
 
 def usable(scores: DataFrame) -> DataFrame:
@@ -51,16 +56,13 @@ def confusion_columns(flagged: Column, is_spam: Column) -> list[Column]:
 
 def with_rates(confusion: DataFrame) -> DataFrame:
     """Add ``n, accuracy, precision, recall, f1`` to confusion counts. A share of no rows is 0."""
-    tp, fp, tn, fn = map(F.col, ("tp", "fp", "tn", "fn"))
-    n = tp + fp + tn + fn
-    return confusion.withColumns(
-        {
-            "n": n,
-            "accuracy": share(tp + tn, n),
-            "precision": share(tp, tp + fp),
-            "recall": share(tp, tp + fn),
-            "f1": share(2 * tp, 2 * tp + fp + fn),
-        }
+    return confusion.selectExpr(
+        "*",
+        "tp + fp + tn + fn AS n",
+        "coalesce(try_divide(tp + tn, tp + fp + tn + fn), 0) AS accuracy",
+        "coalesce(try_divide(tp, tp + fp), 0) AS precision",
+        "coalesce(try_divide(tp, tp + fn), 0) AS recall",
+        "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1",
     )
 
 
@@ -75,30 +77,20 @@ def summary(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The ROC area joins the 200 threshold points with straight lines. The precision-recall area interpolates true
     positives, not precision, between them (Davis and Goadrich, 2006). An area that is undefined is 0.
     """
-    cells = scores.groupBy(*by, _threshold_cell(F.col("score")).alias("cell")).agg(
-        *_confusion(), F.sum(_loss()).alias("loss")
-    )
-    spam, clean = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
     higher = Window.partitionBy(*by).orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumns(
-        {
-            "spam_above": F.coalesce(F.sum(spam).over(higher), F.lit(0)),
-            "rows_above": F.coalesce(F.sum(spam + clean).over(higher), F.lit(0)),
-        }
+    cells = (
+        scores.groupBy(*by, F.expr(_THRESHOLD_CELL).alias("cell"))
+        .agg(*_confusion(), F.sum(_loss()).alias("loss"), F.sum("label").alias("spam"), F.count("*").alias("size"))
+        .withColumns({f"{amount}_above": F.zeroifnull(F.sum(amount).over(higher)) for amount in ("spam", "size")})
     )
-    spam_above, rows_above = F.col("spam_above"), F.col("rows_above")
-    slope = spam / (spam + clean)
-    pr_slice = slope * (spam + (spam_above - slope * rows_above) * F.log1p(share(spam + clean, rows_above)))
-    roc_slice = clean * (spam_above + spam / 2)
-    return with_rates(
-        cells.groupBy(*by).agg(
-            *(F.sum(count).alias(count) for count in ("tp", "fp", "tn", "fn")),
-            F.sum(spam).alias("positives"),
-            (F.sum("loss") / F.sum(spam + clean)).alias("log_loss"),
-            share(F.sum(roc_slice), F.sum(spam).cast("double") * F.sum(clean)).alias("roc_auc"),
-            share(F.sum(pr_slice), F.sum(spam)).alias("pr_auc"),
-        )
+    figures = (
+        *(f"sum({count}) AS {count}" for count in ("tp", "fp", "tn", "fn")),
+        "sum(spam) AS positives",
+        "sum(loss) / sum(size) AS log_loss",
+        f"coalesce(try_divide(sum({_ROC_SLICE}), double(sum(spam)) * sum(size - spam)), 0) AS roc_auc",
+        f"coalesce(try_divide(sum({_PR_SLICE}), sum(spam)), 0) AS pr_auc",
     )
+    return with_rates(cells.groupBy(*by).agg(*map(F.expr, figures)))
 
 
 def threshold_sweep(scores: DataFrame, by: Sequence[str] = (), thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
@@ -148,13 +140,3 @@ def _confusion() -> list[Column]:
 
 def _loss() -> Column:
     return labels.probability_loss(F.col("score"), F.col("label"))
-
-
-def _threshold_cell(score: Column) -> Column:
-    """The index of the highest threshold strictly below the score.
-
-    The product only picks the nearest threshold. Comparing with that threshold itself then decides, so a score that
-    equals one is never misplaced by floating-point error.
-    """
-    nearest = F.rint(score * _AREA_INTERVALS)
-    return F.when(score > nearest / _AREA_INTERVALS, nearest).otherwise(F.greatest(nearest - 1, F.lit(0.0))).cast("int")

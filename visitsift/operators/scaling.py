@@ -1,5 +1,6 @@
 """Fit and apply per-feature standardisation."""
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,8 +11,9 @@ from visitsift.schemas import N_FEATURES
 
 CLIP_BOUND = 5.0
 
-# Squared deviations of values below _TINY vanish in a double. Dividing by a power of two first changes no digit.
-_TINY = 2.0**-500
+# Squares of deviations below 1e-154 vanish in a double. Magnifying by a power of two changes no digit, moves that limit
+# to 1e-259, and still leaves room to sum the squares of the largest readable values.
+_MAGNIFIER = 2.0**350
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,13 +43,8 @@ def feature_statistics(rows: DataFrame, vector: str = "vector") -> DataFrame:
     The scale is the population standard deviation. A constant feature has exactly its value as mean, and scale 1.
     """
     value = F.col("value")
-    low, high = F.min(value), F.max(value)
-    tiny_deviation = F.stddev_pop(F.when(F.abs(value) < _TINY, value / _TINY)) * _TINY
-    scale = (
-        F.when(low == high, 1.0)
-        .when(F.greatest(high, -low) < _TINY, F.greatest(tiny_deviation, F.lit(float(np.nextafter(0, 1)))))
-        .otherwise(F.stddev_pop(value))
-    )
+    deviation = F.greatest(F.stddev_pop(value * _MAGNIFIER) / _MAGNIFIER, F.lit(sys.float_info.min))
+    scale = F.when(F.min(value) == F.max(value), 1.0).otherwise(deviation)
     return _by_position(rows, vector).agg(F.count("*").alias("n"), _mean(value).alias("mean"), scale.alias("scale"))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitsift.schemas import CLASSES
+from visitsift.schemas import N_FEATURES
 
 # A KLL sketch of this size has a rank error below 0.0015 in 99 of 100 cases, and takes about 50 KB.
 _KLL_SIZE = 2048
@@ -32,21 +32,12 @@ def quantiles(
 
 def feature_quantiles(examples: DataFrame, percents: Sequence[int]) -> DataFrame:
     """``label, pos, percent, n, estimate``: approximate quantiles of every feature within each class."""
-    # One group per feature with a sketch per class stays under the 128 groups beyond which Spark sorts its input.
-    per_class = (
-        F.struct(
-            F.lit(c).alias("label"),
-            F.count_if(F.col("label") == c).alias("n"),
-            F.kll_sketch_agg_double(F.when(F.col("label") == c, F.col("value")), _KLL_SIZE).alias("sketch"),
-        )
-        for c in CLASSES
-    )
+    # One aggregate per feature is several times faster than exploding the vectors and grouping by position.
+    per_feature = ", ".join(f"kll_sketch_agg_double(vector[{pos}], {_KLL_SIZE})" for pos in range(N_FEATURES))
     sketches = (
-        examples.select("label", F.posexplode("vector").alias("pos", "value"))
-        .groupBy("pos")
-        .agg(F.array(*per_class).alias("classes"))
-        .select("pos", F.inline("classes"))
-        .where(F.col("n") > 0)
+        examples.groupBy("label")
+        .agg(F.count("*").alias("n"), F.expr(f"array({per_feature})").alias("sketches"))
+        .select("label", "n", F.posexplode("sketches").alias("pos", "sketch"))
     )
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
     return sketches.select("label", "pos", "n", F.posexplode(estimates).alias("place", "estimate")).select(

@@ -15,7 +15,7 @@ from visitsift.ml.registry import ModelRegistry
 from visitsift.operators import metrics, splits
 from visitsift.plans.inputs import labeled_examples, writable_registry
 from visitsift.sources import storage
-from visitsift.sources.tables import table_path
+from visitsift.sources.tables import read_table, table_path
 
 
 def train_shallow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +90,14 @@ def select_model_preset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finetune_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the newest compact model twenty exact gradient steps on the examples. Returns the loss step by step."""
-    return training.finetune_newest(labeled_examples(spark, data_dir), writable_registry(spark, data_dir), model_name("compact"))
+    visits = read_table(spark, data_dir, "labeled_visits", spread=True)
+    return training.finetune_newest(visits, writable_registry(spark, data_dir), model_name("compact"))
 
 
 def refit_output_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit only the newest shallow model's output layer to the examples. Returns its 16 weights and its bias."""
-    return training.refit_newest(labeled_examples(spark, data_dir), writable_registry(spark, data_dir), model_name("shallow"))
+    visits = read_table(spark, data_dir, "labeled_visits", spread=True)
+    return training.refit_newest(visits, writable_registry(spark, data_dir), model_name("shallow"))
 
 
 def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def _train(spark: SparkSession, data_dir: str, preset: str) -> training.Trained:
 
 
 def _split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.split_exactly(splits.with_row_ids(labeled_examples(spark, data_dir).select("vector", "label")), "row_id")
+    return splits.split_exactly(splits.with_row_ids(labeled_examples(spark, data_dir).select("features", "label")), "row_id")
 
 
 def _fit(examples: DataFrame, recipe: Recipe, save_dir: str | None = None) -> SpamModel:

@@ -10,8 +10,9 @@ _UNPARSED = "_unparsed"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows to a new folder, encoded exactly like messages."""
-    rows.select(records.encode(rows.schema)).write.text(folder)
+    """Write the rows to a new folder, encoded like messages."""
+    # Readers drop an unquoted byte order mark that happens to open a file.
+    rows.select(records.encode(rows.schema, also_quote="\ufeff")).write.text(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:

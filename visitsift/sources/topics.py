@@ -31,8 +31,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, headers: StructType = NO_HEADERS) -> DataFrame:
         """The messages held now, with the named headers as further columns."""
 
-    def publish(self, rows: DataFrame, delivery: str | None = None) -> None:
-        """Append one message per row. ``delivery`` names the batch, so that a topic can ignore a second attempt."""
+    def publish(self, rows: DataFrame, delivery: str | None = None) -> bool:
+        """Append one message per row. False if the topic knows the named ``delivery`` already and so ignores it."""
 
 
 def open_topic(address: str, servers: str | None = None) -> Topic:
@@ -53,13 +53,13 @@ class FolderTopic:
     def read(self, spark: SparkSession, headers: StructType = NO_HEADERS) -> DataFrame:
         return tables.read_parquet(spark, self.path, StructType([*schemas.MESSAGE, *headers]))
 
-    def publish(self, rows: DataFrame, delivery: str | None = None) -> None:
+    def publish(self, rows: DataFrame, delivery: str | None = None) -> bool:
         delivery = delivery or uuid.uuid4().hex
         stamps = {
             "message_id": random_key(F.monotonically_increasing_id(), delivery),
             "sent_at": times.timestamp(times.utc_now()),
         }
-        storage.write_once(rows.sparkSession, f"{self.path}/{delivery}", rows.withColumns(stamps).write.parquet)
+        return storage.write_once(rows.sparkSession, f"{self.path}/{delivery}", rows.withColumns(stamps).write.parquet)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "FolderTopic":
@@ -89,8 +89,9 @@ class KafkaTopic:
         options = self._options(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
         return from_kafka_records(spark.read.format("kafka").options(**options).load(), headers)
 
-    def publish(self, rows: DataFrame, delivery: str | None = None) -> None:
+    def publish(self, rows: DataFrame, delivery: str | None = None) -> bool:
         to_kafka_records(rows).write.format("kafka").options(**self._options(topic=self.name)).mode("append").save()
+        return True
 
     def _options(self, **defaults: object) -> dict[str, object]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}

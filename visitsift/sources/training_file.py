@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from visitsift import schemas
 from visitsift.functions import features, labels, records
+from visitsift.functions.columns import with_column_once
 from visitsift.sources import storage, tables
 
 _ID_FIELDS = ("uuid", "visit_time", "user_id", "item_id")
 _ZERO_FEATURES = " ".join(["0"] * schemas.N_FEATURES)
-_EXAMPLE_COLUMNS = ("line_id", "uuid", "label", "vector")
+_EXAMPLE_COLUMNS = ("line_id", "uuid", "label")
 
 
 def read_lines(spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
@@ -49,26 +50,24 @@ def scan_with_defaults(lines: DataFrame, quarantine: str) -> DataFrame:
 
 def strict_examples(lines: DataFrame) -> DataFrame:
     """``(line_id, uuid, label, vector)`` of the lines that the strict reading keeps. Also works on a stream."""
-    return _with_vectors(lines).where(_strict_outcome() == "kept").select(*_EXAMPLE_COLUMNS)
+    return _with_vectors(lines).where(_strict_outcome() == "kept").select(*_EXAMPLE_COLUMNS, "vector")
 
 
-def admit_strictly(lines: DataFrame, folder: str, *, any_label: bool = False) -> DataFrame:
-    """Read the lines strictly and return the examples, stored in ``folder`` so that the text is parsed only once.
+def admit_strictly(lines: DataFrame, folder: str, *, any_label: bool = False, form: str = "features") -> DataFrame:
+    """Read the lines strictly, once, and return the examples as stored in ``folder``.
 
-    Blank and incomplete lines are dropped; invalid ones go to ``folder/quarantine``. With ``any_label``, every integer
-    is a valid label.
+    They have ``line_id, uuid, label`` and the column named by ``form``: the text ``features``, which is the smaller, or
+    ``vector``. Blank and incomplete lines are dropped; invalid ones go to ``folder/quarantine``. With ``any_label``,
+    every integer is a valid label.
     """
-    outcome = F.col("outcome")
-    judged = _with_vectors(lines).withColumn("outcome", _strict_outcome(any_label))
-    return _admit(judged.where(~outcome.isin("blank", "incomplete")), outcome == "kept", folder)
+    judged = with_column_once(_with_vectors(lines), "outcome", _strict_outcome(any_label))
+    return _admit(judged.where(~F.col("outcome").isin("blank", "incomplete")), form, folder)
 
 
 def admit_with_defaults(lines: DataFrame, folder: str) -> DataFrame:
     """Like ``admit_strictly``, for the defaulting reading. Every line that is not kept is quarantined."""
-    zeros = F.array_repeat(F.lit(0.0), schemas.N_FEATURES)
-    judged = _with_vectors(lines).withColumn("outcome", _defaulting_outcome())
-    filled = _with_defaults(judged).withColumn("vector", F.coalesce("vector", zeros))
-    return _admit(filled, F.col("outcome").isin("kept", "defaulted"), folder)
+    judged = with_column_once(_with_vectors(lines), "outcome", _defaulting_outcome())
+    return _admit(_with_defaults(judged), "features", folder)
 
 
 def audit(lines: DataFrame) -> DataFrame:
@@ -119,19 +118,17 @@ def _scan(lines: DataFrame, shape_problem: Column, quarantine: str) -> DataFrame
     return _set_aside(judged, quarantine).select(*schemas.LABELED_VISIT.names)
 
 
-def _admit(judged: DataFrame, kept: Column, folder: str) -> DataFrame:
-    spark = judged.sparkSession
+def _admit(judged: DataFrame, form: str, folder: str) -> DataFrame:
+    spark, kept = judged.sparkSession, F.col("outcome").isin("kept", "defaulted")
     parsed = judged.select(
-        "line_id",
-        "uuid",
-        "label",
-        F.when(kept, F.col("vector")).alias("vector"),
+        *_EXAMPLE_COLUMNS,
+        F.when(kept, F.col(form)).alias(form),
         F.when(~kept, F.col("line")).alias("line"),
         F.when(~kept, F.col("outcome")).alias("reason"),
     )
     storage.write_once(spark, f"{folder}/lines", parsed.write.parquet)
     stored = spark.read.schema(parsed.schema).parquet(f"{folder}/lines")
-    return _set_aside(stored, f"{folder}/quarantine").select(*_EXAMPLE_COLUMNS)
+    return _set_aside(stored, f"{folder}/quarantine").select(*_EXAMPLE_COLUMNS, form)
 
 
 def _set_aside(judged: DataFrame, quarantine: str) -> DataFrame:

@@ -44,22 +44,27 @@ class StreamRun:
 
     def publish(self, messages: DataFrame, topic: Topic) -> StreamingQuery:
         """Append a stream of ``payload`` rows to a topic."""
-        return self.for_each_batch(messages, lambda batch: topic.publish(batch.rows, batch.name))
+        return self._write_each_once(messages, lambda batch: topic.publish(batch.rows, batch.name))
 
     def append(self, rows: DataFrame, folder: str) -> StreamingQuery:
         """Append a stream to a folder of Parquet files."""
         spark = rows.sparkSession
         storage.ensure_folder(spark, folder)
-        return self.for_each_batch(
+        return self._write_each_once(
             rows, lambda batch: storage.write_once(spark, f"{folder}/{batch.name}", batch.rows.write.parquet)
         )
 
     def maintain(self, aggregate: DataFrame, table: KeyedTable | SnapshotTable) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate: by its changed rows if keyed, else by replacing it."""
-
-        def commit(batch: MicroBatch) -> None:
-            if not table.commit(batch.rows, batch.number):
-                # The table has this batch already, but Spark only saves the state of a batch that is computed.
+        mode = "update" if isinstance(table, KeyedTable) else "complete"
+        return self._write_each_once(aggregate, lambda batch: table.commit(batch.rows, batch.number), mode)
+
+    def _write_each_once(
+        self, rows: DataFrame, write_if_new: Callable[[MicroBatch], bool], mode: str = "append"
+    ) -> StreamingQuery:
+        def handle(batch: MicroBatch) -> None:
+            if not write_if_new(batch):
+                # The output has this batch already, but Spark only saves the state of a batch that is computed.
                 batch.rows.write.format("noop").mode("append").save()
 
-        return self.for_each_batch(aggregate, commit, "update" if isinstance(table, KeyedTable) else "complete")
+        return self.for_each_batch(rows, handle, mode)
