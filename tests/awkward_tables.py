@@ -23,13 +23,34 @@ ODD_TEXT = [
 ]
 ODD_NUMBERS = ["+1", ".5", "2.", "3E-1", "1e+0", "-0", "1e-999", "0." + "3" * 60, "00012", "-250.5", "4e3"]
 NOT_NUMBERS = [
-    *("NaN", "inf", "-Infinity", "1d", "0.5f", "0x1F", "0x1p3", "1e999", "1e38", "-1e38", "1\t", "1\n", "\uff11", "1,5"),
+    *(
+        "NaN",
+        "inf",
+        "-Infinity",
+        "1d",
+        "0.5f",
+        "0x1F",
+        "0x1p3",
+        "1e999",
+        "1e38",
+        "-1e38",
+        "1\t",
+        "1\n",
+        "\uff11",
+        "1,5",
+    ),
     *("-", "+", ".", "e", "1e", "e1", "1e+", "1.2.3", "--1", "1-", "1e1.5", "1_0", "null"),
 ]
 ODD_TIMES = [
     *(None, "", "2025-02-30 10:00:00", "2025-03-09", "2025-03-09T10:00:00Z", "0000-01-01 00:00:00", "2025-3-9 1:00:00"),
     *("2025-03-09 24:00:00", "2025-03-09 23:59:60", "2025-03-09 10:00:00 ", "2025-03-09 10:00:00\n", "1741513205"),
-    *("2025-03-09 02:30:00", "2024-02-29 00:00:00", "0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"),
+    *(
+        "2025-03-09 02:30:00",
+        "2024-02-29 00:00:00",
+        "0001-01-01 00:00:00",
+        "1582-10-10 12:00:00",
+        "9999-12-31 23:59:59",
+    ),
 ]
 ODD_SCORES = [None, float("nan"), float("inf"), -0.1, 1.1, -0.0, 0.0, 0.5, 0.6, 0.7, 0.9, 1.0, 1e-300, 1 - 1e-16]
 
@@ -81,7 +102,9 @@ def damaged_record(rng: random.Random, values: list) -> str:
     all_quoted = ",".join('"' + ("" if value is None else str(value)).replace('"', '""') + '"' for value in values)
     cut = record[: rng.randrange(len(record) + 1)]
     only_commas = "," * (len(values) - 1)
-    return rng.choice([all_quoted, all_quoted, cut, cut, only_commas, "", " ", record + ",", '"' + record, record + '"'])
+    return rng.choice(
+        [all_quoted, all_quoted, cut, cut, only_commas, "", " ", record + ",", '"' + record, record + '"']
+    )
 
 
 def write(folder: Path, n_rows: int = 700) -> str:
@@ -104,15 +127,22 @@ def write(folder: Path, n_rows: int = 700) -> str:
         uuid, time, _, item, _, label = visit(rng)
         run = rng.choice(["spread", "spread", "tied", "bunched", "on thresholds", "no spam", "all spam", "unusable"])
         label = {"no spam": 0, "all spam": 1, "unusable": None}.get(run, label)
-        score = {"tied": rng.randrange(5) / 4, "bunched": 0.7 + rng.random() * 1e-12, "on thresholds": rng.randrange(200) / 199}
-        return uuid, run, time, item, label, rng.choice(ODD_SCORES) if rng.random() < 0.2 else score.get(run, rng.random())
+        score = {
+            "tied": rng.randrange(5) / 4,
+            "bunched": 0.7 + rng.random() * 1e-12,
+            "on thresholds": rng.randrange(200) / 199,
+        }
+        logged = rng.choice(ODD_SCORES) if rng.random() < 0.2 else score.get(run, rng.random())
+        return uuid, run, time, item, label, logged
 
     contents = {
         "labeled_visits": [visit(rng) for _ in range(n_rows)],
         "predict_visits": [visit(rng)[:5] for _ in range(n_rows)],
         "train_lines": [(number**5, line()) for number in rng.sample(range(5 * n_rows), n_rows)],
         "visit_messages": messages(lambda: visit(rng)[:5]),
-        "reply_messages": messages(lambda: [visit(rng)[0], rng.choice(["0", "1", "0", "1", None, "0.0", " 1", "a\nb"])]),
+        "reply_messages": messages(
+            lambda: [visit(rng)[0], rng.choice(["0", "1", "0", "1", None, "0.0", " 1", "a\nb"])]
+        ),
         "eval_scores": [logged_score() for _ in range(2 * n_rows)],
         **_registry(),
     }
@@ -129,7 +159,10 @@ def _registry() -> dict[str, list[tuple]]:
 
     def network(path: str, widths: list[int], scaled: bool) -> tuple:
         layers = [
-            {"weights": rng.normal(0, (2 / n_in) ** 0.5, (n_in, n_out)).tolist(), "bias": rng.normal(0, 0.1, n_out).tolist()}
+            {
+                "weights": rng.normal(0, (2 / n_in) ** 0.5, (n_in, n_out)).tolist(),
+                "bias": rng.normal(0, 0.1, n_out).tolist(),
+            }
             for n_in, n_out in pairwise(widths)
         ]
         scaler = (rng.normal(0, 0.3, 75).tolist(), rng.uniform(0.3, 2, 75).tolist()) if scaled else (None, None)

@@ -5,25 +5,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from visitsift.session import get_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = get_session(
-        "visitsift-tests",
-        {
-            # Tasks get a second attempt, so that tests can lose one on purpose.
-            "spark.master": "local[*, 2]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            # A zone with a clock change in the data's month shows up any dependence on the session's zone.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        # Tasks get a second attempt, so that tests can lose one on purpose.
+        "spark.master": "local[*, 2]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with a clock change in the data's month shows up any dependence on the session's zone.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = SparkSession.builder.appName("visitsift-tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

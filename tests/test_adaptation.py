@@ -22,14 +22,16 @@ def data_dir(request):
 
 
 def stored_model(data_dir: str, name: str, pick: str = "max") -> dict:
-    sql = f"""SELECT * FROM model_files
-        WHERE model_path = (SELECT arg_{pick}(model_path, version_id) FROM model_versions WHERE model_name = '{name}')"""
+    sql = f"""SELECT * FROM model_files WHERE model_path =
+        (SELECT arg_{pick}(model_path, version_id) FROM model_versions WHERE model_name = '{name}')"""
     (model,) = run_sql(sql, data_dir)
     return model | {"arrays": [np.array(layer[part]) for layer in model["layers"] for part in ("weights", "bias")]}
 
 
 def examples_of(data_dir: str) -> list[dict]:
-    return run_sql(f"SELECT vector, label, {shared_sql.valid_date('visit_time')} AS day FROM {shared_sql.EXAMPLES}", data_dir)
+    return run_sql(
+        f"SELECT vector, label, {shared_sql.valid_date('visit_time')} AS day FROM {shared_sql.EXAMPLES}", data_dir
+    )
 
 
 def hidden_layer(model: dict, examples: list[dict]) -> np.ndarray:
@@ -89,7 +91,9 @@ def test_adapting_adds_one_version_and_leaves_the_old_one(spark, odd_tables, fol
     assert refitted.scaler.mean.tolist() == old.scaler.mean.tolist()
 
 
-@pytest.mark.parametrize("query", [training.finetune_saved_model, training.refit_output_layer, training.daily_retrain_backtest])
+@pytest.mark.parametrize(
+    "query", [training.finetune_saved_model, training.refit_output_layer, training.daily_retrain_backtest]
+)
 def test_there_are_no_rows_without_examples(spark, empty_tables, query):
     assert query(spark, empty_tables).count() == 0
 
@@ -97,7 +101,9 @@ def test_there_are_no_rows_without_examples(spark, empty_tables, query):
 @pytest.mark.parametrize("tables", ["large_tables", "odd_tables"])
 def test_daily_retraining_beats_the_frozen_model(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    model, examples = stored_model(data_dir, "spam_shallow", "min"), [row for row in examples_of(data_dir) if row["day"]]
+    model, examples = stored_model(data_dir, "spam_shallow", "min"), [
+        row for row in examples_of(data_dir) if row["day"]
+    ]
     logits = (hidden_layer(model, examples) @ model["arrays"][2] + model["arrays"][3]).ravel()
     labels, days = column(examples, "label"), column(examples, "day")
     losses = np.logaddexp(0, logits) - labels * logits
@@ -117,7 +123,9 @@ def test_no_days_labels_reach_the_model_that_scores_it(spark):
     visits = table(spark, "visit_date date, features array<double>", rows)
     recipe = replace(SHALLOW, learning_rate=0.1)
     # The first two days teach that nothing is spam. A model that had seen the third day would do well on it.
-    found = adaptation.daily_backtest(visits.withColumn("label", (F.day("visit_date") == 3).cast("int")), recipe.new_network(), recipe)
+    found = adaptation.daily_backtest(
+        visits.withColumn("label", (F.day("visit_date") == 3).cast("int")), recipe.new_network(), recipe
+    )
     _, second, third = found.collect()
     assert second.retrained_loss < second.frozen_loss / 10
     assert third.retrained_loss > third.frozen_loss * 5

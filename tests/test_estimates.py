@@ -65,7 +65,9 @@ def test_reply_delay_percentiles(spark, data_dir):
     for row in run_sql(sql, data_dir):
         delays[row["sent_date"]].append(row["delay_ms"])
     rows = rows_of(replies.reply_delay_percentiles(spark, data_dir))
-    assert sorted((row["sent_date"], row["percent"]) for row in rows) == [(day, p) for day in sorted(delays) for p in (50, 95, 99)]
+    assert sorted((row["sent_date"], row["percent"]) for row in rows) == [
+        (day, p) for day in sorted(delays) for p in (50, 95, 99)
+    ]
     for row in rows:
         assert row["n"] == len(delays[row["sent_date"]])
         assert_is_quantile(row["delay_ms"], np.array(delays[row["sent_date"]]), row["percent"] / 100, 0.002)

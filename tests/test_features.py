@@ -56,7 +56,9 @@ def test_any_token_is_read_like_python_reads_it(tokens):
 
 def test_arrays_with_gaps_or_a_wrong_length_are_unreadable():
     good = [1.0] * 75
-    _, readable = scoring.feature_matrix(pa.array([good, None, good[1:], [None, *good[1:]], [math.nan, *good[1:]], good]))
+    _, readable = scoring.feature_matrix(
+        pa.array([good, None, good[1:], [None, *good[1:]], [math.nan, *good[1:]], good])
+    )
     assert readable.tolist() == [True, False, False, False, False, True]
 
 
@@ -72,7 +74,10 @@ def test_problems_slots_and_completeness(spark):
     }
     text = F.col("features")
     found = features.with_vector(table(spark, "features string", zip(cases))).select(
-        text, features.feature_problem(text, F.col("vector")), features.is_complete(text, F.lit(-1)), features.token_slots(text)
+        text,
+        features.feature_problem(text, F.col("vector")),
+        features.is_complete(text, F.lit(-1)),
+        features.token_slots(text),
     )
     for original, problem, complete, slots in found.collect():
         assert (problem, complete) == cases[original]
@@ -87,7 +92,13 @@ def test_verdicts_are_strict_and_need_a_probability(spark):
 
 
 def test_logit_loss_stays_accurate_for_huge_logits(spark):
-    cases = [(5000.0, 0, 5000.0), (-5000.0, 1, 5000.0), (5000.0, 1, 0.0), (50.0, 1, math.exp(-50)), (0.0, 0, math.log(2))]
+    cases = [
+        (5000.0, 0, 5000.0),
+        (-5000.0, 1, 5000.0),
+        (5000.0, 1, 0.0),
+        (50.0, 1, math.exp(-50)),
+        (0.0, 0, math.log(2)),
+    ]
     rows = table(spark, "logit double, label int, expected double", cases)
     for loss, expected in rows.select(labels.logit_loss(F.col("logit"), F.col("label")), "expected").collect():
         assert loss == pytest.approx(expected, rel=1e-12, abs=0)

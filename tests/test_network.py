@@ -59,7 +59,11 @@ def test_the_output_bias_is_the_starting_logit(recipe):
 
 @pytest.mark.parametrize(
     ("initializer", "deviation", "limit"),
-    [("glorot_uniform", (2 / 275) ** 0.5, (6 / 275) ** 0.5), ("he_normal", (2 / 75) ** 0.5, 1), ("truncated_normal", 0.88, 2)],
+    [
+        ("glorot_uniform", (2 / 275) ** 0.5, (6 / 275) ** 0.5),
+        ("he_normal", (2 / 75) ** 0.5, 1),
+        ("truncated_normal", 0.88, 2),
+    ],
 )
 def test_starting_weights(initializer, deviation, limit):
     weights, bias = Recipe(hidden=(200,), initializer=initializer).new_network().layers()[0]
@@ -68,7 +72,9 @@ def test_starting_weights(initializer, deviation, limit):
     assert not bias.any()
 
 
-@pytest.mark.parametrize("change", [{"keep": (0.5, 0.5)}, {"keep": (0,)}, {"outputs": 3}, {"epochs": 0}, {"initializer": "zeros"}])
+@pytest.mark.parametrize(
+    "change", [{"keep": (0.5, 0.5)}, {"keep": (0,)}, {"outputs": 3}, {"epochs": 0}, {"initializer": "zeros"}]
+)
 def test_impossible_recipes_are_refused(change):
     with pytest.raises(ValueError):
         replace(SHALLOW, **change)

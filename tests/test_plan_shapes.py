@@ -20,7 +20,12 @@ def test_row_by_row_queries_read_two_columns_and_shuffle_nothing(spark, small_ta
 
 @pytest.mark.parametrize(
     "query",
-    [scoring.softmax_log_loss, scoring.flagged_reach_approx, scoring.evaluate_model_versions, scoring.version_disagreement],
+    [
+        scoring.softmax_log_loss,
+        scoring.flagged_reach_approx,
+        scoring.evaluate_model_versions,
+        scoring.version_disagreement,
+    ],
 )
 def test_each_visit_is_read_and_scored_once(spark, small_tables, query):
     plan = physical_plan(query(spark, small_tables))

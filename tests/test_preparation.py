@@ -46,7 +46,11 @@ def quarantined(spark, folder) -> dict[str, str]:
 
 def test_scan_quarantines_what_it_cannot_type(spark, lines, folder):
     assert training_file.scan(lines, f"{folder}/quarantine").count() == 7
-    assert quarantined(spark, folder) == {"header": "bad_label", "surplus": "too_many_fields", "open quote": "broken_quoting"}
+    assert quarantined(spark, folder) == {
+        "header": "bad_label",
+        "surplus": "too_many_fields",
+        "open quote": "broken_quoting",
+    }
 
 
 def test_scan_with_defaults_also_refuses_blank_and_short_lines(spark, lines, folder):
@@ -66,7 +70,8 @@ def test_the_strict_reading_drops_gaps_and_quarantines_errors(spark, lines, fold
 
 
 def test_the_defaulting_reading_fills_gaps_and_accounts_for_every_line(spark, lines, folder):
-    kept = training_file.admit_with_defaults(lines, folder).orderBy("line_id").select("uuid", "label", "features").collect()
+    examples = training_file.admit_with_defaults(lines, folder)
+    kept = examples.orderBy("line_id").select("uuid", "label", "features").collect()
     assert kept == [("a", 1, ONES), ("-1", 0, ONES), ("f", 1, ONES.replace("1", "0")), ("g", 1, ONES[1:])]
     assert len(quarantined(spark, folder)) == len(LINES) - len(kept)
 

@@ -81,13 +81,22 @@ def test_scoring_every_message(spark, feed):
 def test_scoring_each_visit_once(spark, feed):
     visits, replies, model = feed.topic("visit_messages"), FolderTopic(feed.output), feed.registry.load("spam_shallow")
     feed.play(["visit_messages"], lambda: scorers.score_each_visit_once(spark, visits, replies, model, feed.run))
+    assert list(Path(feed.run.checkpoint).glob("state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     headers = dict.fromkeys(("visit_time", "user_id", "item_id"), StringType())
-    feed.check(messages.read_replies(spark, replies, **headers).select("uuid", *headers, "data"), serving_sql.STREAM_SCORE_ONCE)
+    feed.check(
+        messages.read_replies(spark, replies, **headers).select("uuid", *headers, "data"), serving_sql.STREAM_SCORE_ONCE
+    )
 
 
-def test_scoring_with_the_version_of_the_send_time(spark, feed):
+@pytest.mark.parametrize("few_versions", [1, 100])
+def test_scoring_with_the_version_of_the_send_time(spark, feed, monkeypatch, few_versions):
+    monkeypatch.setattr(scorers, "_FEW_VERSIONS", few_versions)
     visits, replies = feed.topic("visit_messages"), FolderTopic(feed.output)
-    feed.play(["visit_messages"], lambda: scorers.score_with_current_version(visits, replies, feed.registry, "spam_shallow", feed.run))
+    feed.play(
+        ["visit_messages"],
+        lambda: scorers.score_with_current_version(visits, replies, feed.registry, "spam_shallow", feed.run),
+    )
     answers = messages.read_replies(spark, replies, request_id=LongType(), version_id=LongType())
     answers = answers.select(F.col("request_id").alias("message_id"), "uuid", "version_id", "data")
     feed.check(answers, serving_sql.SCORE_STREAM_LATEST_MODEL)
@@ -95,14 +104,19 @@ def test_scoring_with_the_version_of_the_send_time(spark, feed):
 
 def test_publishing_verdicts(spark, feed):
     topic = FolderTopic(feed.output)
-    feed.play(["eval_scores"], lambda: feed.run.publish(messages.as_replies(stream_table(spark, feed.data_dir, "eval_scores")), topic))
+    feed.play(
+        ["eval_scores"],
+        lambda: feed.run.publish(messages.as_replies(stream_table(spark, feed.data_dir, "eval_scores")), topic),
+    )
     feed.check(topic.read(spark).select("payload"), ingest_sql.STREAM_SINK_CSV)
 
 
 def test_collecting_replies(spark, feed, folder):
     topic, quarantine = feed.topic("reply_messages"), f"{folder}/quarantine"
     feed.play(["reply_messages"], lambda: messages.collect_replies(spark, topic, feed.output, quarantine, feed.run))
-    results, refused = messages.read_results(spark, feed.output), spark.read.parquet(quarantine, recursiveFileLookup=True)
+    results, refused = messages.read_results(spark, feed.output), spark.read.parquet(
+        quarantine, recursiveFileLookup=True
+    )
     feed.check(results, ingest_sql.COLLECT_RESULTS)
     assert len(results.collect()) + refused.count() == topic.read(spark).count()
     assert {row.reason for row in refused.collect()} == {"blank", "broken_quoting", "too_few_fields", "too_many_fields"}
@@ -123,7 +137,9 @@ def test_live_tables(spark, feed, job, names, needs_model, sql):
     models, started = [feed.registry.load("spam_shallow")] if needs_model else [], []
 
     def start() -> StreamingQuery:
-        started.append(job(*(stream_table(spark, feed.data_dir, name) for name in names), *models, feed.output, feed.run))
+        started.append(
+            job(*(stream_table(spark, feed.data_dir, name) for name in names), *models, feed.output, feed.run)
+        )
         return started[-1].query
 
     feed.play(names, start)
@@ -165,13 +181,16 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, folder):
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
 
 
-def test_a_running_scorer_follows_releases_and_rollbacks(spark, folder):
+def test_a_running_scorer_follows_releases_and_rollbacks(spark, folder, monkeypatch):
+    monkeypatch.setattr(scorers, "_FEW_VERSIONS", 2)
     registry = ModelRegistry(spark, f"{folder}/registry")
     visits, replies = FolderTopic.create(spark, f"{folder}/visits"), FolderTopic(f"{folder}/replies")
     message = table(spark, "payload string", [(VISIT,)])
     visits.publish(message)
     registry.publish("model", always(0))
-    query = scorers.score_with_current_version(visits, replies, registry, "model", StreamRun(f"{folder}/run", "0.1 seconds"))
+    query = scorers.score_with_current_version(
+        visits, replies, registry, "model", StreamRun(f"{folder}/run", "0.1 seconds")
+    )
     try:
         query.processAllAvailable()
         for release in (lambda: registry.publish("model", always(1)), lambda: registry.republish("model", 1)):

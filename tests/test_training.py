@@ -75,7 +75,9 @@ def test_one_shard_equals_textbook_adam(examples, arrays):
 def test_the_fit_depends_on_the_seed_but_not_on_partitioning_or_unused_rows(examples):
     recipe = replace(QUICK, standardize=False)
     first = fit(examples.where("split = 'train'"), recipe)
-    scrambled = examples.withColumn("label", F.when(F.col("split") == "train", F.col("label")).otherwise(1)).repartition(3)
+    scrambled = examples.withColumn(
+        "label", F.when(F.col("split") == "train", F.col("label")).otherwise(1)
+    ).repartition(3)
     assert fit(scrambled, recipe, splitCol="split").network.parameters.tolist() == first.network.parameters.tolist()
     other_seed = fit(examples.where("split = 'train'"), replace(recipe, seed=1))
     assert not np.allclose(other_seed.network.parameters, first.network.parameters)

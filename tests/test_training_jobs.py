@@ -14,7 +14,8 @@ from visitsift.operators import examples, splits
 from visitsift.plans import serving, shared_sql, training
 from visitsift.sources.tables import read_table, table_path
 
-DEFAULTED_LINES = f"""SELECT coalesce(uuid, '-1') AS uuid, coalesce(label, 0) AS label FROM {shared_sql.parsed(shared_sql.LINES)}
+DEFAULTED_LINES = f"""SELECT coalesce(uuid, '-1') AS uuid, coalesce(label, 0) AS label
+    FROM {shared_sql.parsed(shared_sql.LINES)}
     WHERE well_formed AND (features IS NULL OR vector IS NOT NULL) AND (label_text IS NULL OR label IN (0, 1))"""
 
 
@@ -61,7 +62,9 @@ def test_a_failed_job_registers_nothing_and_a_repeated_one_registers_once(spark,
     registry = ModelRegistry(spark, f"{folder}/registry")
 
     def run():
-        return jobs.train_from_file(table_path(odd_tables, "train_lines"), registry, "model", PRESETS["compact"], f"{folder}/run")
+        return jobs.train_from_file(
+            table_path(odd_tables, "train_lines"), registry, "model", PRESETS["compact"], f"{folder}/run"
+        )
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(local_steps.Leg, "run", lambda *_: 1 / 0)
@@ -91,9 +94,12 @@ def test_the_step_report_covers_both_classes_of_the_last_batch(spark, odd_tables
 def test_the_train_loss_falls_every_epoch(spark, large_tables):
     (counted,) = run_sql(f"SELECT count(*) AS n FROM {shared_sql.EXAMPLES}", large_tables)
     rows = rows_of(training.training_history(spark, large_tables))
-    assert [(row["epoch"], row["split"]) for row in rows] == [(e, s) for e in (1, 2, 3) for s in ("train", "validation")]
+    assert [(row["epoch"], row["split"]) for row in rows] == [
+        (e, s) for e in (1, 2, 3) for s in ("train", "validation")
+    ]
     for row in rows:
-        assert row["n_rows"] == row["tp"] + row["fp"] + row["tn"] + row["fn"] == splits.split_sizes(counted["n"])[row["split"]]
+        assert row["n_rows"] == row["tp"] + row["fp"] + row["tn"] + row["fn"]
+        assert row["n_rows"] == splits.split_sizes(counted["n"])[row["split"]]
     assert (np.diff(column(rows[::2], "loss")) < 0).all()
 
 
@@ -117,7 +123,9 @@ def test_the_resumed_run_has_the_unbroken_runs_losses(spark, small_tables):
 
 
 def test_only_the_preset_that_validates_best_is_registered(spark, large_tables, folder):
-    registry, usable = ModelRegistry(spark, folder), examples.trainable(read_table(spark, large_tables, "labeled_visits"))
+    registry, usable = ModelRegistry(spark, folder), examples.trainable(
+        read_table(spark, large_tables, "labeled_visits")
+    )
     rows = rows_of(jobs.select_preset(usable, registry))
     (chosen,) = [row for row in rows if row["chosen"]]
     assert chosen["val_ap"] == column(rows, "val_ap").max()

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from visitsift.jobs import datasets, serving, training
 from visitsift.ml.recipes import PRESETS, model_name
 from visitsift.ml.registry import ModelRegistry
-from visitsift.session import get_session
 from visitsift.sources.topics import open_topic
 from visitsift.streaming import messages, retraining, scorers
 from visitsift.streaming.runs import StreamRun
@@ -121,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("visitsift").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or get_session(f"visitsift {args.command.__name__}"), args)
+    args.command(SparkSession.builder.appName(f"visitsift {args.command.__name__}").getOrCreate(), args)
 
 
 def _stream_run(args: argparse.Namespace) -> StreamRun:

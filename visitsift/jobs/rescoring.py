@@ -43,7 +43,7 @@ class VerdictTable:
         self._table.commit(changes, self._table.next_number())
 
     def effect_of(self, version_id: int) -> DataFrame:
-        """``(uuid, data, status)``, saying whether the version ``inserted``, ``confirmed``, ``changed`` or ``kept`` a row."""
+        """``(uuid, data, status)``, saying whether the version inserted, confirmed, changed or kept the verdict."""
         status = (
             F.when(~F.col("version_id").eqNullSafe(version_id), "kept")
             .when(F.col("replaced").isNull(), "inserted")

@@ -44,15 +44,17 @@ def train_and_serve(
     return scorers.score_every_message(spark, visits, replies, model, StreamRun(f"{folder}/scoring", every))
 
 
-def score_file(spark: SparkSession, visits_path: str, model: SpamModel, folder: str, *, multiline: bool = False) -> DataFrame:
+def score_file(
+    spark: SparkSession, visits_path: str, model: SpamModel, folder: str, *, multiline: bool = False
+) -> DataFrame:
     """Take a CSV file of visits through the whole serving path, and return ``(uuid, data)`` from ``folder/results``.
 
     ``folder`` belongs to this one run and holds its own input and output topic, so runs cannot see each other's
     messages. The job returns once every visit has its result, and resumes if it is run again.
     """
     visits, replies = FolderTopic.create(spark, f"{folder}/input"), FolderTopic.create(spark, f"{folder}/output")
-    results = f"{folder}/results"
+    results, quarantine = f"{folder}/results", f"{folder}/quarantine"
     messages.publish_visits(spark, visits_path, visits, "visits", multiline=multiline)
     scorers.score_every_message(spark, visits, replies, model, StreamRun(f"{folder}/scoring")).awaitTermination()
-    messages.collect_replies(spark, replies, results, f"{folder}/quarantine", StreamRun(f"{folder}/collecting")).awaitTermination()
+    messages.collect_replies(spark, replies, results, quarantine, StreamRun(f"{folder}/collecting")).awaitTermination()
     return messages.read_results(spark, results)

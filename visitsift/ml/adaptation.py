@@ -19,6 +19,7 @@ from visitsift.ml.shards import ALL_ROWS, Shard, Shards, Totals
 from visitsift.ml.trainer import Trainer
 from visitsift.operators import splits
 from visitsift.schemas import struct
+from visitsift.sources import storage
 from visitsift.sources.tables import local_table
 
 _GRADIENT_ROWS = 512
@@ -44,7 +45,8 @@ class FineTuning:
 def finetune(examples: DataFrame, network: Network, steps: int, rate: float, epsilon: float) -> FineTuning | None:
     """Take Adam steps along the exact gradient over all examples, one pass each. None if there are no examples.
 
-    Rows with unreadable features are left out. Nothing is random, so neither the order of the rows nor the size of the cluster changes the outcome.
+    Rows with unreadable features are left out. Nothing is random, so neither the order of the rows nor the size of
+    the cluster changes the outcome.
     """
     check_shipment([network])
     with shards.packed(examples, network.inputs) as stored:
@@ -82,16 +84,16 @@ def daily_backtest(examples: DataFrame, network: Network, recipe: Recipe) -> Dat
 
     Every date is a part of its own, so a day's training reads only that day, on as many tasks as it needs.
     """
-    days = splits.with_row_ids(examples.select(F.col("visit_date").cast("string").alias("part"), "features", "label"))
-    rows = []
-    with shards.dealt(days, network.inputs, recipe.shard_rows, recipe.seed) as stored:
-        for shipment in shipments(_networks_at_dawn(stored, network, recipe).items(), lambda entry: [entry[1]]):
-            retrained = dict(shipment)
-            for day, sums in stored.total(partial(_compare_on_day, network, retrained), list(retrained)).items():
-                n_rows, (positives, frozen_loss, retrained_loss) = stored.parts[day].n_rows, sums
-                figures = (date.fromisoformat(day), n_rows, int(positives), frozen_loss / n_rows, retrained_loss / n_rows)
-                rows.append(dict(zip(_BACKTEST.names, figures, strict=True)))
-    return local_table(examples.sparkSession, sorted(rows, key=lambda row: row["visit_date"]), _BACKTEST)
+    spark, rows = examples.sparkSession, []
+    by_day = examples.select(F.col("visit_date").cast("string").alias("part"), "features", "label")
+    with (
+        storage.temporary_folder(spark, "numbered") as folder,
+        shards.dealt(splits.with_row_ids(by_day, folder), network.inputs, recipe.shard_rows, recipe.seed) as days,
+    ):
+        retrained = _networks_at_dawn(days, network, recipe)
+        for shipment in shipments(retrained, lambda day: [retrained[day]]):
+            rows += _compare(days, network, {day: retrained[day] for day in shipment})
+    return local_table(spark, rows, _BACKTEST)
 
 
 def _networks_at_dawn(days: Shards, network: Network, recipe: Recipe) -> dict[str, Network]:
@@ -105,8 +107,23 @@ def _networks_at_dawn(days: Shards, network: Network, recipe: Recipe) -> dict[st
     return networks
 
 
-def _compare_on_day(frozen: Network, retrained: Mapping[str, Network], shard: Shard) -> Totals:
-    return {shard.part: [shard.labels.sum(), _loss(frozen, shard)["loss"], _loss(retrained[shard.part], shard)["loss"]]}
+def _compare(days: Shards, frozen: Network, retrained: Mapping[str, Network]) -> list[dict[str, object]]:
+    """The backtest's rows for the days in ``retrained``, from one pass."""
+
+    def sums(shard: Shard) -> Totals:
+        losses = (_loss(network, shard)["loss"] for network in (frozen, retrained[shard.part]))
+        return {shard.part: [len(shard.labels), shard.labels.sum(), *losses]}
+
+    return [
+        {
+            "visit_date": date.fromisoformat(day),
+            "n": int(n_rows),
+            "positives": int(positives),
+            "frozen_loss": frozen_sum / n_rows,
+            "retrained_loss": retrained_sum / n_rows,
+        }
+        for day, (n_rows, positives, frozen_sum, retrained_sum) in sorted(days.total(sums, list(retrained)).items())
+    ]
 
 
 def _loss(network: Network, shard: Shard) -> Totals:

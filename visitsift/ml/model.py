@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol, HasThreshold
+from pyspark.ml.param import shared
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,14 @@ class TrainingSummary:
 
 
 class SpamModel(
-    Model, HasFeaturesCol, HasRawPredictionCol, HasProbabilityCol, HasPredictionCol, HasThreshold, MLReadable, MLWritable
+    Model,
+    shared.HasFeaturesCol,
+    shared.HasRawPredictionCol,
+    shared.HasProbabilityCol,
+    shared.HasPredictionCol,
+    shared.HasThreshold,
+    MLReadable,
+    MLWritable,
 ):
     """Adds ``logit``, ``score`` and ``pred_label`` to a table or a stream, without a shuffle.
 
@@ -49,9 +56,8 @@ class SpamModel(
         super().__init__()
         self.network = network
         self.summary = summary
-        self._setDefault(
-            rawPredictionCol="logit", probabilityCol="score", predictionCol="pred_label", threshold=labels.SPAM_THRESHOLD
-        )
+        self._setDefault(rawPredictionCol="logit", probabilityCol="score", predictionCol="pred_label")
+        self._setDefault(threshold=labels.SPAM_THRESHOLD)
         self._set(**params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

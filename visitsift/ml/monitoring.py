@@ -65,8 +65,9 @@ def report_batches(spark: SparkSession, batches: Mapping[int, np.ndarray]) -> li
     labels, logits = np.concatenate(list(batches.values())).T
     steps = np.repeat(list(batches), [len(batch) for batch in batches.values()])
     losses = cross_entropy(logits, labels)
-    scores = spark.createDataFrame(pa.table({"step": steps, "label": labels.astype(np.int32), "score": sigmoid(logits)}))
-    measured = _measurements(ranking.per_class_report(scores.coalesce(1), ["step"], small_groups=True))
+    columns = {"step": steps, "label": labels.astype(np.int32), "score": sigmoid(logits)}
+    scores = spark.createDataFrame(pa.table(columns)).coalesce(1)
+    measured = _measurements(ranking.per_class_report(scores, ["step"], small_groups=True))
     reports = [row | {"loss": float(losses[steps == row["step"]].mean())} for row in measured]
     for row in reports:
         logger.info("%s", _describe(row))
@@ -78,4 +79,6 @@ def _measurements(figures: DataFrame) -> list[Measurement]:
 
 
 def _describe(row: Measurement) -> str:
-    return " ".join(f"{name}={value:.4f}" if isinstance(value, float) else f"{name}={value}" for name, value in row.items())
+    return " ".join(
+        f"{name}={value:.4f}" if isinstance(value, float) else f"{name}={value}" for name, value in row.items()
+    )

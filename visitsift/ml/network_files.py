@@ -36,7 +36,8 @@ def networks_in(table: pa.Table) -> list[Network]:
 
 def _network(mean: pa.ListScalar, scale: pa.ListScalar, layers: pa.ListScalar) -> Network:
     scaler = Scaler(mean.values.to_numpy(), scale.values.to_numpy()) if mean.is_valid else None
-    return Network.from_layers([(_matrix(layer["weights"].values), layer["bias"].values.to_numpy()) for layer in layers], scaler)
+    arrays = [(_matrix(layer["weights"].values), layer["bias"].values.to_numpy()) for layer in layers]
+    return Network.from_layers(arrays, scaler)
 
 
 def _matrix(rows: pa.ListArray) -> np.ndarray:

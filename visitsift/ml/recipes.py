@@ -79,14 +79,15 @@ class Recipe:
             raise ValueError("outputs must be 1 or 2")
         if self.initializer not in _INITIALIZERS:
             raise ValueError(f"initializer must be one of {sorted(_INITIALIZERS)}")
-        counts = (*self.hidden, self.batch_size, self.epochs, self.shard_rows, self.patience, self.report_every, self.save_every)
-        if any(count is not None and count < 1 for count in counts):
+        intervals = (count for count in (self.patience, self.report_every, self.save_every) if count is not None)
+        if min(*self.hidden, self.batch_size, self.epochs, self.shard_rows, *intervals) < 1:
             raise ValueError("widths, sizes and intervals must be at least 1")
 
     def new_network(self, scaler: Scaler | None = None) -> Network:
         """An untrained network of this shape."""
         rng, draw = np.random.default_rng(self.seed), _INITIALIZERS[self.initializer]
-        layers = [(draw(rng, n_in, n_out), np.zeros(n_out)) for n_in, n_out in pairwise((N_FEATURES, *self.hidden, self.outputs))]
+        shapes = pairwise((N_FEATURES, *self.hidden, self.outputs))
+        layers = [(draw(rng, n_in, n_out), np.zeros(n_out)) for n_in, n_out in shapes]
         _, last_bias = layers[-1]
         last_bias[-1] = self.output_bias
         return Network.from_layers(layers, scaler)

@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from visitsift.functions import labels
 from visitsift.functions.columns import random_key
 from visitsift.ml.scoring import feature_matrix
+from visitsift.schemas import struct
 from visitsift.sources import storage
+from visitsift.sources.tables import local_table
 
 ALL_ROWS = "all"
 
@@ -29,13 +32,13 @@ TEAM_SIZE = 8
 _MIN_SHARD_ROWS = 256
 _PACKED_SHARD_ROWS = 1 << 15
 _CONVERSION_ROWS = 2048
-_MAX_PARTS = 10_000
 _PACKING_TASKS_PER_CORE = 16
 
 # No task, and no collect, adds up more than this many partial results per name.
 _FAN_IN = 32
 
 _SHARD_SCHEMA = "part string, number int, n_rows int, dtype string, inputs binary, labels binary"
+_SHARD_COUNTS = struct(part=StringType(), n_shards=LongType())
 _PARTIAL_SCHEMA = "name string, number int, amounts binary"
 
 Prepare = Callable[[np.ndarray], np.ndarray]
@@ -132,12 +135,13 @@ def dealt(
 
     with storage.temporary_folder(spark, "shards") as folder:
         if parts:
-            counts = [part.n_shards for part in parts.values()]
-            tasks = min(sum(counts), spark.sparkContext.defaultParallelism * _PACKING_TASKS_PER_CORE)
-            n_shards = F.map_from_arrays(F.lit(list(parts)), F.lit(counts))[F.col("part")]
+            counts = [{"part": name, "n_shards": part.n_shards} for name, part in parts.items()]
+            most_tasks = spark.sparkContext.defaultParallelism * _PACKING_TASKS_PER_CORE
+            tasks = min(sum(part.n_shards for part in parts.values()), most_tasks)
             shards = (
-                examples.withColumn("key", random_key("row_id", "deal", seed))
-                .withColumn("number", F.pmod("key", n_shards))
+                examples.join(local_table(spark, counts, _SHARD_COUNTS), "part")
+                .withColumn("key", random_key("row_id", "deal", seed))
+                .withColumn("number", F.pmod("key", "n_shards"))
                 .withColumn("task", F.pmod(F.hash("part") + F.col("number"), F.lit(tasks)).cast("int"))
                 .repartitionById(tasks, "task")
                 .groupBy("task", "part", "number")
@@ -170,10 +174,9 @@ def packed(examples: DataFrame, prepare: Prepare) -> Iterator[Shards]:
 
 
 def _count_parts(examples: DataFrame) -> dict[str, int]:
+    """The size of each part. Parts are the splits or the days of a table, so there are few."""
     counts = examples.groupBy("part").agg(F.count("*"), F.count_if(labels.is_class(F.col("label"))))
-    found = counts.orderBy("part").take(_MAX_PARTS + 1)
-    if len(found) > _MAX_PARTS:
-        raise ValueError(f"examples may fall into at most {_MAX_PARTS} parts")
+    found = sorted(counts.collect())
     if unusable := sum(n_rows - n_labelled for _, n_rows, n_labelled in found):
         raise ValueError(f"{unusable} examples have a label other than 0 or 1")
     return {part: n_rows for part, n_rows, _ in found}

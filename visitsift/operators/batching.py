@@ -52,7 +52,7 @@ def shuffled_batches(rows: DataFrame, row_id: str, epochs: int, batch_size: int,
     drawn = rows.select(row_id, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch")).withColumns(
         {"key": random_key(row_id, seed, F.col("epoch")), "rows": F.lit(1)}
     )
-    slot = F.col("rows_through")
-    return ordering.running_totals(drawn, "key", ["rows"], ordering.random_key_cuts(rows.sparkSession), ["epoch"]).select(
-        "epoch", row_id, slot.alias("slot"), (floor_divide(slot - 1, batch_size) + 1).alias("batch_no")
-    )
+    cuts, slot = ordering.random_key_cuts(rows.sparkSession), F.col("rows_through")
+    ranked = ordering.running_totals(drawn, "key", ["rows"], cuts, ["epoch"])
+    batch_no = floor_divide(slot - 1, batch_size) + 1
+    return ranked.select("epoch", row_id, slot.alias("slot"), batch_no.alias("batch_no"))

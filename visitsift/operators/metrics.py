@@ -16,13 +16,14 @@ from visitsift.schemas import CLASSES
 SWEEP_THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9)
 
 # Areas are measured over the 200 thresholds i / 199, the outermost moved just outside [0, 1]. A score's cell is the
-# highest i whose threshold lies strictly below it. The product only picks the nearest threshold, and comparing with that
-# threshold decides, so floating-point error never misplaces a score that equals one.
+# highest i whose threshold lies strictly below it. The product only picks the nearest threshold, and comparing with
+# that threshold decides, so floating-point error never misplaces a score that equals one.
 _THRESHOLD_CELL = "int(greatest(rint(score * 199) - if(score > rint(score * 199) / 199, 0, 1), 0))"
 
 # What a cell adds to each area before scaling, given its own counts and those of the cells above it.
 _ROC_SLICE = "(size - spam) * (spam_above + spam / 2)"
-_PR_SLICE = "spam / size * (spam + (spam_above - spam / size * size_above) * if(size_above > 0, log1p(size / size_above), 0))"
+_LOG_GROWTH = "if(size_above > 0, log1p(size / size_above), 0)"
+_PR_SLICE = f"spam / size * (spam + (spam_above - spam / size * size_above) * {_LOG_GROWTH})"
 
 
 def usable(scores: DataFrame) -> DataFrame:
@@ -32,7 +33,9 @@ def usable(scores: DataFrame) -> DataFrame:
 
 def class_balance(rows: DataFrame) -> DataFrame:
     """Per class, how many rows have that ``label``, how many another, and the ratio of the two."""
-    per_class = (F.struct(F.lit(c).alias("class_id"), F.count_if(F.col("label") == c).alias("positives")) for c in CLASSES)
+    per_class = (
+        F.struct(F.lit(c).alias("class_id"), F.count_if(F.col("label") == c).alias("positives")) for c in CLASSES
+    )
     counts = rows.agg(F.count("*").alias("total"), F.array(*per_class).alias("classes"))
     return counts.select("total", F.inline("classes")).select("class_id", *balance_columns())
 
@@ -93,7 +96,9 @@ def summary(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_rates(cells.groupBy(*by).agg(*map(F.expr, figures)))
 
 
-def threshold_sweep(scores: DataFrame, by: Sequence[str] = (), thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    scores: DataFrame, by: Sequence[str] = (), thresholds: Sequence[float] = SWEEP_THRESHOLDS
+) -> DataFrame:
     """``threshold, n, positives, flagged, tp, precision, recall`` per threshold, for a table or a stream.
 
     A rate whose divisor is 0 is null.
@@ -104,7 +109,8 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str] = (), thresholds: Seque
         F.count_if(is_spam).alias("positives"),
         sweep_counts(F.lit(1), is_spam.cast("int"), thresholds),
     )
-    return unfold_sweep(counts.where(F.col("n") > 0)).select(*by, "threshold", "n", "positives", "flagged", "tp", "precision", "recall")
+    sweep = unfold_sweep(counts.where(F.col("n") > 0))
+    return sweep.select(*by, "threshold", "n", "positives", "flagged", "tp", "precision", "recall")
 
 
 def sweep_counts(rows: Column, spam: Column, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> Column:

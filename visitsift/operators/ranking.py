@@ -46,7 +46,11 @@ def average_precision(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         score_steps(scores, by)
         .groupBy(*by)
-        .agg(F.sum("rows").alias("n"), F.sum("spam").alias("positives"), _spam_mean(_precision()).alias("average_precision"))
+        .agg(
+            F.sum("rows").alias("n"),
+            F.sum("spam").alias("positives"),
+            _spam_mean(_precision()).alias("average_precision"),
+        )
     )
 
 
@@ -121,7 +125,7 @@ def estimate_average_precision(scores: DataFrame, by: Sequence[str] = (), tolera
             _spam_mean((best + worst) / 2).alias("average_precision"),
             (_spam_mean((best - worst) / 2) > tolerance).eqNullSafe(True).alias("unsure"),
         ),
-        "average-precision",
+        storage.scratch_folder(scores.sparkSession, "average-precision"),
     )
     sure = estimates.where(~F.col("unsure")).drop("unsure")
     unsure = estimates.where("unsure")

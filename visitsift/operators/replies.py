@@ -48,7 +48,10 @@ def reconcile(visits: DataFrame, replies: DataFrame) -> DataFrame:
     """``(uuid, n_sent, n_replies, status)`` of the uuids that did not get exactly one reply per message."""
     sent, answered = F.col("n_sent"), F.col("n_replies")
     status = (
-        F.when(answered == 0, "unanswered").when(sent == 0, "unknown").when(answered < sent, "too_few").otherwise("too_many")
+        F.when(answered == 0, "unanswered")
+        .when(sent == 0, "unknown")
+        .when(answered < sent, "too_few")
+        .otherwise("too_many")
     )
     return (
         exchange(visits, replies)
@@ -60,7 +63,7 @@ def reconcile(visits: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def first_reply_delays(visits: DataFrame, replies: DataFrame) -> DataFrame:
-    """``(uuid, sent_date, delay_ms)`` from each answered uuid's first message to its first reply, which may be earlier."""
+    """``(uuid, sent_date, delay_ms)`` from a uuid's first message to its first reply, which may be earlier."""
     asked, answered = F.col("asked"), F.col("answered")
     return (
         exchange(visits, replies)
@@ -101,12 +104,10 @@ def next_reply_delays(events: DataFrame, limit_micros: int) -> DataFrame:
         .groupBy("uuid", "cell", "micros")
         .agg(F.bool_or(is_reply).alias("has_reply"), F.bool_or(~is_reply).alias("has_visit"))
     )
-    later = (
-        Window.partitionBy("uuid", "cell").orderBy(micros.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    later = Window.partitionBy("uuid", "cell").orderBy(micros.desc()).rowsBetween(Window.unboundedPreceding, 0)
     waits = (
         instants.withColumn("wait", F.min(F.when(F.col("has_reply"), micros)).over(later) - micros)
         .where(F.col("has_visit") & (F.col("wait") <= limit_micros))
         .select("uuid", micros, floor_divide(F.col("wait"), _MICROS_PER_MILLI).alias("delay_ms"))
     )
-    return events.where(~is_reply).join(waits, ["uuid", "micros"], "left").select("message_id", "uuid", micros, "delay_ms")
+    return events.where(~is_reply).drop("is_reply").join(waits, ["uuid", "micros"], "left")

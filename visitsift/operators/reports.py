@@ -4,6 +4,8 @@ Distinct counts go through a first aggregation by both columns, so a very popula
 tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +36,15 @@ def most_flagged_users(scored: DataFrame, places: int) -> DataFrame:
 
 def daily_reach(scored: DataFrame) -> DataFrame:
     """Per day, the flagged visits and about how many users and items they involve. Invalid times form a null day."""
-    return (
-        scored.where(_flagged())
-        .groupBy(times.visit_date(F.col("visit_time")).alias("visit_date"))
-        .agg(
-            F.count("*").alias("n_flagged"),
-            sketches.distinct_count("user_id").alias("n_users"),
-            sketches.distinct_count("item_id").alias("n_items"),
-        )
-    )
+    flagged = scored.where(_flagged()).withColumn("visit_date", times.visit_date(F.col("visit_time")))
+    reach = sketches.distinct_counts(flagged, {"n_users": "user_id", "n_items": "item_id"}, ["visit_date"])
+    return reach.withColumnRenamed("n", "n_flagged")
+
+
+def budget_cutoffs(scored: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
+    """``percent, n, cutoff``: about the score that each percentage of the ``n`` scored visits exceeds."""
+    found = sketches.quantiles(scored, "score", [100 - percent for percent in percents], rank_error)
+    return found.selectExpr("100 - percent AS percent", "n", "score AS cutoff")
 
 
 def spam_by_hour(scored: DataFrame) -> DataFrame:
@@ -84,7 +86,11 @@ def _spam_by(scored: DataFrame, subject: str, partner: str) -> DataFrame:
 
 
 def _counts() -> list[Column]:
-    return [F.count("*").alias("n_visits"), F.count("score").alias("n_scored"), F.count_if(_flagged()).alias("n_flagged")]
+    return [
+        F.count("*").alias("n_visits"),
+        F.count("score").alias("n_scored"),
+        F.count_if(_flagged()).alias("n_flagged"),
+    ]
 
 
 def _flagged() -> Column:

@@ -4,7 +4,7 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from visitsift.schemas import N_FEATURES
@@ -84,7 +84,7 @@ def drift(scaler: Scaler | None, rows: DataFrame, vector: str = "vector") -> Dat
     )
 
 
-def _by_position(rows: DataFrame, vector: str):
+def _by_position(rows: DataFrame, vector: str) -> GroupedData:
     return rows.select(F.posexplode(vector).alias("pos", "value")).groupBy("pos")
 
 

@@ -1,52 +1,70 @@
-"""Quantiles and distinct counts from fixed-size summaries, which tasks build locally and merge."""
+"""Quantiles and distinct counts from fixed-size sketches.
 
-from collections.abc import Sequence
+Every task sketches its own rows. With few groups and very many tasks, merging all those sketches in one step would
+overload a handful of tasks, so they are merged within lanes first and across lanes afterwards.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from visitsift.schemas import N_FEATURES
 
-# A KLL sketch of this size has a rank error below 0.0015 in 99 of 100 cases, and takes about 50 KB.
-_KLL_SIZE = 2048
+_LANES = 1024
+
+# A KLL sketch of size k has a rank error below 3 / k in 99 of 100 cases. Allowing three times that makes a miss
+# practically impossible.
+_KLL_SIZE_TIMES_ERROR = 9
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
 
 
 def quantiles(
-    rows: DataFrame, value: str, percents: Sequence[int], rank_error: float, by: Sequence[str] = (), *, from_top: bool = False
+    rows: DataFrame, value: str, percents: Sequence[int], rank_error: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``percent, n, <value>``: for each percent, a value that occurs and lies within ``rank_error`` of that quantile.
+    """``percent, n, <value>``: for each percent, a value that occurs and is within ``rank_error`` of that quantile."""
+    found = _quantiles_of_each(rows.dropna(subset=value), [f"double(`{value}`)"], percents, rank_error, by)
+    return found.select(*by, "percent", "n", F.col("estimate").cast(rows.schema[value].dataType).alias(value))
 
-    With ``from_top``, a percent is the share of rows above the value rather than below it.
-    """
-    shares = [(100 - percent if from_top else percent) / 100 for percent in percents]
-    found = rows.groupBy(*by).agg(
-        F.count(value).alias("n"), F.percentile_approx(value, shares, int(4 / rank_error)).alias("found")
-    )
-    return found.select(*by, "n", F.posexplode("found").alias("place", value)).select(
-        *by, F.lit(list(percents))[F.col("place")].alias("percent"), "n", value
-    )
 
+def feature_quantiles(examples: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
+    """``label, pos, percent, n, estimate``: the same for every position of ``vector`` within each class."""
+    values = [f"vector[{pos}]" for pos in range(N_FEATURES)]
+    return _quantiles_of_each(examples, values, percents, rank_error, ["label"])
 
-def feature_quantiles(examples: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """``label, pos, percent, n, estimate``: approximate quantiles of every feature within each class."""
-    # One aggregate per feature is several times faster than exploding the vectors and grouping by position.
-    per_feature = ", ".join(f"kll_sketch_agg_double(vector[{pos}], {_KLL_SIZE})" for pos in range(N_FEATURES))
-    sketches = (
-        examples.groupBy("label")
-        .agg(F.count("*").alias("n"), F.expr(f"array({per_feature})").alias("sketches"))
-        .select("label", "n", F.posexplode("sketches").alias("pos", "sketch"))
-    )
+
+def distinct_counts(rows: DataFrame, counts: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """The exact number of rows ``n``, and for each ``name: column`` an estimate of its distinct non-null values."""
+
+    def sketch(column: str) -> Column:
+        # The sketch would skip empty text, so it is given a hash of the value.
+        return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _HLL_REGISTER_BITS)
+
+    sketches = (sketch(column).alias(name) for name, column in counts.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counts)
+    lanes = _in_lanes(rows, by).agg(F.count("*").alias("n"), *sketches)
+    return lanes.groupBy(*by).agg(F.sum("n").alias("n"), *estimates)
+
+
+def _quantiles_of_each(
+    rows: DataFrame, values: Sequence[str], percents: Sequence[int], rank_error: float, by: Sequence[str]
+) -> DataFrame:
+    """Quantiles of several SQL expressions, told apart by ``pos``. An aggregate each beats exploding the rows."""
+    size = int(_KLL_SIZE_TIMES_ERROR / rank_error)
+    sketches = ", ".join(f"kll_sketch_agg_double({value}, {size})" for value in values)
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
-    return sketches.select("label", "pos", "n", F.posexplode(estimates).alias("place", "estimate")).select(
-        "label", "pos", F.lit(list(percents))[F.col("place")].alias("percent"), "n", "estimate"
+    return (
+        _in_lanes(rows, by)
+        .agg(F.count("*").alias("n"), F.expr(f"array({sketches})").alias("sketches"))
+        .select(*by, "n", F.posexplode("sketches").alias("pos", "sketch"))
+        .groupBy(*by, "pos")
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+        .select(*by, "pos", "n", F.posexplode(estimates).alias("place", "estimate"))
+        .select(*by, "pos", F.lit(list(percents))[F.col("place")].alias("percent"), "n", "estimate")
     )
 
 
-def distinct_count(column: str) -> Column:
-    """An aggregate that estimates the number of distinct non-null values."""
-    # The sketch would skip empty text, so it is given a hash of the value.
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_REGISTER_BITS))
+def _in_lanes(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    return rows.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*by, "_lane")

@@ -1,5 +1,8 @@
 """Divide rows into train, validation and test sets. Both methods add a ``split`` column and shuffle no rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +22,16 @@ def split_sizes(n_rows: int) -> dict[str, int]:
     return {TRAIN: n_rows - test - validation, VALIDATION: validation, TEST: test}
 
 
-def with_row_ids(rows: DataFrame, name: str = "row_id") -> DataFrame:
-    """Give every row, copies included, a unique id. The result is stored, so the ids hold for all later reads."""
-    return storage.pinned(rows.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+def with_row_ids(rows: DataFrame, folder: str) -> DataFrame:
+    """Give every row, copies included, a unique ``row_id``. Storing the result in ``folder`` makes the ids last."""
+    return storage.pinned(rows.withColumn("row_id", F.monotonically_increasing_id()), folder)
+
+
+@contextmanager
+def temporary_split(examples: DataFrame) -> Iterator[DataFrame]:
+    """``(features, label, row_id, split)`` of examples that have no id, split exactly. Valid inside the block only."""
+    with storage.temporary_folder(examples.sparkSession, "split") as folder:
+        yield split_exactly(with_row_ids(examples.select("features", "label"), folder), "row_id")
 
 
 def split_exactly(rows: DataFrame, row_id: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -35,8 +45,10 @@ def split_exactly(rows: DataFrame, row_id: str, seed: int = DEFAULT_SEED) -> Dat
         return [sizes[TEST], sizes[TEST] + sizes[VALIDATION]]
 
     key = random_key(row_id, "split", seed)
-    last_test, last_validation = ordering.keys_at_ranks(rows.select(key.alias("key")), "key", last_held_out_ranks) or (0, 0)
-    return rows.withColumn("split", F.when(key <= last_test, TEST).when(key <= last_validation, VALIDATION).otherwise(TRAIN))
+    cuts = ordering.keys_at_ranks(rows.select(key.alias("key")), "key", last_held_out_ranks)
+    last_test, last_validation = cuts or (0, 0)
+    split = F.when(key <= last_test, TEST).when(key <= last_validation, VALIDATION).otherwise(TRAIN)
+    return rows.withColumn("split", split)
 
 
 def split_by_hash(rows: DataFrame, key: str = "uuid", seed: int = DEFAULT_SEED) -> DataFrame:

@@ -46,8 +46,8 @@ FROM slices GROUP BY run_name, positives
 
 THRESHOLD_SWEEP = f"""
 SELECT run_name, threshold, flagged, tp, tp / nullif(flagged, 0) AS "precision", tp / nullif(positives, 0) AS recall
-FROM (SELECT run_name, threshold, count(*) FILTER (label = 1) AS positives, count(*) FILTER (score > threshold) AS flagged,
-        count(*) FILTER (score > threshold AND label = 1) AS tp
+FROM (SELECT run_name, threshold, count(*) FILTER (label = 1) AS positives,
+        count(*) FILTER (score > threshold) AS flagged, count(*) FILTER (score > threshold AND label = 1) AS tp
     FROM {_USABLE}, {SWEEP_THRESHOLDS} GROUP BY run_name, threshold)
 """
 
@@ -68,7 +68,8 @@ AVERAGE_PRECISION = _average_precision(_USABLE, "run_name")
 AVERAGE_PRECISION_BY_ITEM = _average_precision(_USABLE, "run_name, item_id")
 
 ROC_AUC_EXACT = f"""
-SELECT run_name, positives, negatives, (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
+SELECT run_name, positives, negatives,
+    (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
 FROM (SELECT run_name, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
         sum(middle_rank) FILTER (label = 1) AS rank_sum
     FROM (SELECT *, rank() OVER (PARTITION BY run_name ORDER BY score)

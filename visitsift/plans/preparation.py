@@ -22,7 +22,8 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's 75 numbers, or the reason why its feature text has none."""
     visits = features.with_vector(read_table(spark, data_dir, "predict_visits", spread=True))
-    return visits.select("uuid", "vector", features.feature_problem(F.col("features"), F.col("vector")).alias("problem"))
+    problem = features.feature_problem(F.col("features"), F.col("vector"))
+    return visits.select("uuid", "vector", problem.alias("problem"))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,14 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector and label of every labelled visit whose 75 tokens are all numbers."""
-    return examples.assembled(read_table(spark, data_dir, "labeled_visits", spread=True)).select("uuid", "vector", "label")
+    visits = read_table(spark, data_dir, "labeled_visits", spread=True)
+    return examples.assembled(visits).select("uuid", "vector", "label")
 
 
 def one_hot_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label, 0 if missing, beside its pair of class indicators."""
-    label = labels.label_or_default(F.col("label"))
-    return read_table(spark, data_dir, "labeled_visits").select("uuid", label.alias("label"), labels.one_hot(label).alias("one_hot"))
+    visits, label = read_table(spark, data_dir, "labeled_visits"), labels.label_or_default(F.col("label"))
+    return visits.select("uuid", label.alias("label"), labels.one_hot(label).alias("one_hot"))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples, divided at random into sets of exactly 64, 16 and 20 percent."""
-    numbered = splits.with_row_ids(labeled_examples(spark, data_dir).select("uuid", "features", "label"))
+    rows = labeled_examples(spark, data_dir).select("uuid", "features", "label")
+    numbered = splits.with_row_ids(rows, storage.scratch_folder(spark, "split"))
     return splits.split_exactly(numbered, "row_id").drop("row_id")
 
 
@@ -78,22 +81,24 @@ def clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training file as standardised, clipped train, validation and test sets, which are written with their scaler."""
-    return datasets.prepare_dataset(spark, table_path(data_dir, "train_lines"), storage.scratch_folder(spark, "dataset"))
+    """The training file as standardised, clipped train, validation and test sets, written with their scaler."""
+    folder = storage.scratch_folder(spark, "dataset")
+    return datasets.prepare_dataset(spark, table_path(data_dir, "train_lines"), folder)
 
 
 def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each batch starts and ends, and how much spam it holds, if the raw file is read in order 100 times."""
     lines = training_file.decode_lines(read_table(spark, data_dir, "train_lines"))
     is_spam = (F.col("n_fields") == len(schemas.LABELED_VISIT)) & (F.col("label") == 1)
-    flags = storage.pinned(lines.select("line_id", is_spam.eqNullSafe(True).alias("is_spam")), "spam-lines")
-    return batching.sequential_batches(flags, DEEP.epochs, DEEP.batch_size)
+    flags = lines.select("line_id", is_spam.eqNullSafe(True).alias("is_spam"))
+    decoded_once = storage.pinned(flags, storage.scratch_folder(spark, "spam-lines"))
+    return batching.sequential_batches(decoded_once, DEEP.epochs, DEEP.batch_size)
 
 
 def shuffled_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable training line's place and batch in three independently shuffled epochs."""
     kept = training_file.strict_examples(read_table(spark, data_dir, "train_lines", spread=True))
-    line_ids = storage.pinned(kept.select("line_id"), "kept-lines")
+    line_ids = storage.pinned(kept.select("line_id"), storage.scratch_folder(spark, "kept-lines"))
     return batching.shuffled_batches(line_ids, "line_id", SHALLOW.epochs, SHALLOW.batch_size)
 
 
@@ -105,4 +110,4 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tails, quartiles and median of each feature per class, to see what scaling and clipping will do to it."""
-    return sketches.feature_quantiles(labeled_examples(spark, data_dir), (1, 25, 50, 75, 99))
+    return sketches.feature_quantiles(labeled_examples(spark, data_dir), (1, 25, 50, 75, 99), rank_error=0.005)

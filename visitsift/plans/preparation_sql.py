@@ -41,7 +41,8 @@ FROM (SELECT *, ('0x' || md5('42:' || coalesce(uuid, '-1'))[1:8])::BIGINT % 100
 FIT_SCALER = f"SELECT * FROM {statistics(EXAMPLES)}"
 
 STANDARDIZE = f"""
-SELECT uuid, CASE WHEN means IS NOT NULL THEN list_transform(vector, lambda x, i: (x - means[i]) / scales[i]) END AS vector
+SELECT uuid,
+    CASE WHEN means IS NOT NULL THEN list_transform(vector, lambda x, i: (x - means[i]) / scales[i]) END AS vector
 FROM {VISITS}, (SELECT list(mean ORDER BY pos) AS means, list(scale ORDER BY pos) AS scales FROM {statistics(EXAMPLES)})
 """
 

@@ -24,7 +24,7 @@ def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's median, 95th and 99th percentile delay per day."""
     delays = replies.first_reply_delays(_visits(spark, data_dir), _replies(spark, data_dir))
-    return sketches.quantiles(delays, "delay_ms", (50, 95, 99), 0.002, ["sent_date"])
+    return sketches.quantiles(delays, "delay_ms", (50, 95, 99), rank_error=0.002, by=["sent_date"])
 
 
 def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

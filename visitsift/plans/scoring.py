@@ -8,14 +8,14 @@ from visitsift.ml import inspection
 from visitsift.ml.recipes import model_name
 from visitsift.ml.registry import ModelRegistry
 from visitsift.ml.scoring import register_verdict_function
-from visitsift.operators import examples, reports, sketches
+from visitsift.operators import examples, reports
 from visitsift.plans.inputs import newest_model, writable_registry
 from visitsift.sources.tables import read_table
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest deep model's spam probability and verdict for every visit. Both are null for unreadable features."""
-    return newest_model(spark, data_dir, "deep").transform(_visits(spark, data_dir)).select("uuid", "score", "pred_label")
+    return _scored_visits(spark, data_dir, "deep").select("uuid", "score", "pred_label")
 
 
 def score_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +35,16 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def softmax_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest deep model's unclamped mean loss on all examples, comparable with the loss that training logs."""
     scored = newest_model(spark, data_dir, "deep").score_readable(examples.classified(_labeled_visits(spark, data_dir)))
-    return scored.agg(F.count("*").alias("n"), F.avg(labels.logit_loss(F.col("logit"), F.col("label"))).alias("log_loss"))
+    loss = labels.logit_loss(F.col("logit"), F.col("label"))
+    return scored.agg(F.count("*").alias("n"), F.avg(loss).alias("log_loss"))
 
 
 def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every registered version does on the labelled visits, from one pass over them."""
     figures = inspection.evaluate_versions(ModelRegistry(spark, data_dir), _labeled_visits(spark, data_dir))
-    return figures.select("version_id", "model_name", "tp", "fp", "tn", "fn", "precision", "recall", "log_loss", "roc_auc")
+    return figures.select(
+        "version_id", "model_name", "tp", "fp", "tn", "fn", "precision", "recall", "log_loss", "roc_auc"
+    )
 
 
 def version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,29 +53,33 @@ def version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the newest shallow model loses, and how many verdicts flip, when each feature is replaced by its mean."""
-    return inspection.masking_importance(newest_model(spark, data_dir, "shallow").network, _labeled_visits(spark, data_dir))
+    """The newest shallow model's loss, and how many verdicts flip, when each feature is replaced by its mean."""
+    network = newest_model(spark, data_dir, "shallow").network
+    return inspection.masking_importance(network, _labeled_visits(spark, data_dir))
 
 
 def item_spam_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spam that the newest shallow model finds on each item."""
-    return reports.spam_by_item(newest_model(spark, data_dir, "shallow").transform(_visits(spark, data_dir)))
+    return reports.spam_by_item(_scored_visits(spark, data_dir, "shallow"))
 
 
 def top_flagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred users whose visits the newest shallow model flags most often."""
-    return reports.most_flagged_users(newest_model(spark, data_dir, "shallow").transform(_visits(spark, data_dir)), 100)
+    return reports.most_flagged_users(_scored_visits(spark, data_dir, "shallow"), places=100)
 
 
 def flagged_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many users and items each day's spam involves, according to the newest shallow model."""
-    return reports.daily_reach(newest_model(spark, data_dir, "shallow").transform(_visits(spark, data_dir)))
+    return reports.daily_reach(_scored_visits(spark, data_dir, "shallow"))
 
 
 def score_cutoffs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deep model's cutoffs that would flag 1 to 20 percent of the visits, for fitting a manual checking budget."""
-    scored = newest_model(spark, data_dir, "deep").score_readable(_visits(spark, data_dir))
-    return sketches.quantiles(scored.select(F.col("score").alias("cutoff")), "cutoff", (1, 2, 5, 10, 20), 0.001, from_top=True)
+    return reports.budget_cutoffs(_scored_visits(spark, data_dir, "deep"), (1, 2, 5, 10, 20), rank_error=0.001)
+
+
+def _scored_visits(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    return newest_model(spark, data_dir, preset).transform(_visits(spark, data_dir))
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:

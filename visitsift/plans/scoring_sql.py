@@ -27,10 +27,11 @@ FROM {scored_by_path(_WITH_OLDEST_SHALLOW)}
 
 SOFTMAX_LOG_LOSS = f"SELECT count(*) AS n, avg({logit_loss('z')}) AS log_loss FROM {scored(EXAMPLES, 'spam_deep')}"
 
+_EXAMPLES_BY_VERSION = f"(SELECT label, vector, version_id, model_name, model_path FROM {EXAMPLES}, model_versions)"
+
 EVALUATE_MODEL_VERSIONS = f"""
 WITH scores AS MATERIALIZED (
-    SELECT version_id, model_name, label, score
-    FROM {scored_by_path(f"(SELECT label, vector, version_id, model_name, model_path FROM {EXAMPLES}, model_versions)")})
+    SELECT version_id, model_name, label, score FROM {scored_by_path(_EXAMPLES_BY_VERSION)})
 SELECT version_id, model_name, tp, fp, tn, fn, coalesce(tp / nullif(tp + fp, 0), 0) AS "precision",
     coalesce(tp / nullif(tp + fn, 0), 0) AS recall, log_loss, roc_auc
 FROM (SELECT version_id, model_name, {CONFUSION}, avg({CLAMPED_LOSS}) AS log_loss FROM scores GROUP BY 1, 2)

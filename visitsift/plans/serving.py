@@ -27,7 +27,8 @@ def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest deep model's reply to every visit message, bad and repeated ones included."""
     visits, replies, run = _topics(spark, data_dir)
-    scorers.score_every_message(spark, visits, replies, newest_model(spark, data_dir, "deep"), run).awaitTermination()
+    model = newest_model(spark, data_dir, "deep")
+    scorers.score_every_message(spark, visits, replies, model, run).awaitTermination()
     return messages.read_replies(spark, replies)
 
 
@@ -43,7 +44,8 @@ def score_stream_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reply from the newest shallow model per distinct visit, however often its message is sent."""
     visits, replies, run = _topics(spark, data_dir)
-    scorers.score_each_visit_once(spark, visits, replies, newest_model(spark, data_dir, "shallow"), run).awaitTermination()
+    model = newest_model(spark, data_dir, "shallow")
+    scorers.score_each_visit_once(spark, visits, replies, model, run).awaitTermination()
     headers = dict.fromkeys(("visit_time", "user_id", "item_id"), StringType())
     return messages.read_replies(spark, replies, **headers).select("uuid", *headers, "data")
 
@@ -75,7 +77,8 @@ def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaler of the training file, kept current as lines come in without reading earlier ones again."""
-    return live_tables.running_scaler(stream_table(spark, data_dir, "train_lines", spread=True), *_output(spark)).final()
+    lines = stream_table(spark, data_dir, "train_lines", spread=True)
+    return live_tables.running_scaler(lines, *_output(spark)).final()
 
 
 def stream_reply_delay(spark: SparkSession, data_dir: str) -> DataFrame:

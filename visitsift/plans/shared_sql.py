@@ -6,10 +6,12 @@ Spark queries that they check. Each function returns an expression or a parenthe
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 VISIT_FIELDS = ("uuid", "visit_time", "user_id", "item_id", "features")
 SWEEP_THRESHOLDS = "(SELECT unnest([0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]) AS threshold)"
-AREA_THRESHOLDS = "(SELECT i, CASE i WHEN 0 THEN -1e-7 WHEN 199 THEN 1 + 1e-7 ELSE i / 199 END AS t FROM range(200) r(i))"
+AREA_THRESHOLDS = """(SELECT i, CASE i WHEN 0 THEN -1e-7 WHEN 199 THEN 1 + 1e-7 ELSE i / 199 END AS t
+    FROM range(200) r(i))"""
 
 
 def fields(record: str) -> str:
@@ -48,7 +50,7 @@ def parsed(rows: str) -> str:
 
 def valid_date(visit_time: str) -> str:
     """The date of a valid visit time, else null."""
-    return f"""CASE WHEN regexp_full_match({visit_time}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    return f"""CASE WHEN regexp_full_match({visit_time}, '{_TIME}')
         AND {visit_time}[1:4] > '0000' AND {visit_time}[12:13] < '24' AND {visit_time}[15:16] < '60'
         AND {visit_time}[18:19] < '60' THEN TRY_CAST({visit_time}[1:10] AS DATE) END"""
 
@@ -69,7 +71,8 @@ def newest(model: str) -> str:
 def network_input(vector: str) -> str:
     """The vector as the first layer sees it, given ``feature_mean`` and ``feature_scale``."""
     return f"""CASE WHEN feature_mean IS NULL THEN {vector}
-        ELSE list_transform({vector}, lambda x, i: least(greatest((x - feature_mean[i]) / feature_scale[i], -5), 5)) END"""
+        ELSE list_transform({vector}, lambda x, i:
+            least(greatest((x - feature_mean[i]) / feature_scale[i], -5), 5)) END"""
 
 
 def scored_by_path(rows: str) -> str:
@@ -87,7 +90,8 @@ def scored_by_path(rows: str) -> str:
             FROM numbered JOIN model_files USING (model_path) WHERE vector IS NOT NULL
             UNION ALL
             SELECT row_no, model_path, depth, is_last, list(CASE WHEN is_last THEN a ELSE greatest(a, 0) END ORDER BY j)
-            FROM (SELECT p.row_no, u.model_path, u.depth, u.is_last, u.j, u.bias + list_dot_product(p.outputs, u.incoming) AS a
+            FROM (SELECT p.row_no, u.model_path, u.depth, u.is_last, u.j,
+                    u.bias + list_dot_product(p.outputs, u.incoming) AS a
                 FROM pass p JOIN units u ON u.model_path = p.model_path AND u.depth = p.depth + 1)
             GROUP BY row_no, model_path, depth, is_last),
         logits AS (
@@ -125,7 +129,8 @@ def roc_area(scores: str, key: str) -> str:
         FROM points a JOIN points b ON a.{key} = b.{key} AND b.i = a.i + 1 GROUP BY a.{key}, a.n)"""
 
 
-LINES = f"""(SELECT *, CASE WHEN regexp_full_match(label_text, '[+-]?[0-9]{{1,9}}') THEN label_text::INTEGER END AS label
+LINES = f"""(SELECT *,
+    CASE WHEN regexp_full_match(label_text, '[+-]?[0-9]{{1,9}}') THEN label_text::INTEGER END AS label
     FROM {decoded("train_lines", "line", (*VISIT_FIELDS, "label_text"))})"""
 STRICT_LINES = f"(SELECT * FROM {parsed(LINES)} WHERE well_formed AND is_strict AND label IN (0, 1))"
 EXAMPLES = f"(SELECT * FROM {parsed('labeled_visits')} WHERE vector IS NOT NULL AND label IN (0, 1))"

@@ -46,33 +46,41 @@ def training_step_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shallow network's loss and nine quality figures after each epoch, on all train and all validation rows."""
-    return _fit(_split_examples(spark, data_dir), replace(SHALLOW, measure_train_rows=True)).summary.history
+    with splits.temporary_split(labeled_examples(spark, data_dir)) as examples:
+        return _fit(examples, replace(SHALLOW, measure_train_rows=True)).summary.history
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the shallow network until ten epochs bring no better validation area, and go back to the best epoch.
+    """Train the shallow network until ten epochs bring no better validation area, and register the best epoch.
 
     There is a row for each of the 100 epochs allowed; those not reached have no area. On the best epoch's row,
-    ``restored_pr_auc`` is measured afresh with the delivered model.
+    ``restored_pr_auc`` is measured afresh with the registered model.
     """
-    examples, recipe = _split_examples(spark, data_dir), replace(SHALLOW, epochs=100, patience=10)
-    model = _fit(examples, recipe)
-    validation = model.transform(examples.where(F.col("split") == splits.VALIDATION))
-    restored = metrics.summary(validation, ["split"]).first().pr_auc
+    recipe, name = replace(SHALLOW, epochs=100, patience=10), model_name("shallow")
+    registry = ModelRegistry(spark, storage.scratch_folder(spark, "registry"))
+    with splits.temporary_split(labeled_examples(spark, data_dir)) as examples:
+        model = _fit(examples, recipe)
+        registry.publish(name, model.network)
+        validation = registry.load(name).transform(examples.where(F.col("split") == splits.VALIDATION))
+        restored = metrics.summary(validation, ["split"]).first().pr_auc
     is_best = F.col("epoch") == model.summary.best_epoch
     epochs = spark.range(1, recipe.epochs + 1, numPartitions=1).select(F.col("id").cast("int").alias("epoch"))
     return epochs.join(model.summary.history, "epoch", "left").select(
-        "epoch", F.col("pr_auc").alias("val_pr_auc"), is_best.alias("is_best"), F.when(is_best, restored).alias("restored_pr_auc")
+        "epoch",
+        F.col("pr_auc").alias("val_pr_auc"),
+        is_best.alias("is_best"),
+        F.when(is_best, restored).alias("restored_pr_auc"),
     )
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss per epoch of an unbroken fit, beside one that stops after epoch 1 and restarts from its save."""
-    examples, saves = _split_examples(spark, data_dir), storage.scratch_folder(spark, "saves")
-    unbroken = _fit(examples, SHALLOW, f"{saves}/unbroken").summary.history
-    _fit(examples, replace(SHALLOW, epochs=1), f"{saves}/stopped")
-    resumed = _fit(examples, SHALLOW, f"{saves}/stopped").summary.history
-    n_train = splits.split_sizes(examples.count())[splits.TRAIN]
+    saves = storage.scratch_folder(spark, "saves")
+    with splits.temporary_split(labeled_examples(spark, data_dir)) as examples:
+        unbroken = _fit(examples, SHALLOW, f"{saves}/unbroken").summary.history
+        _fit(examples, replace(SHALLOW, epochs=1), f"{saves}/stopped")
+        resumed = _fit(examples, SHALLOW, f"{saves}/stopped").summary.history
+        n_train = splits.split_sizes(examples.count())[splits.TRAIN]
     return unbroken.join(resumed, "epoch").select(
         "epoch",
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -110,12 +118,8 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str, preset: str) -> training.Trained:
     folder = storage.scratch_folder(spark, "training")
-    registry = ModelRegistry(spark, f"{folder}/registry")
-    return training.train_from_file(table_path(data_dir, "train_lines"), registry, model_name(preset), PRESETS[preset], folder)
-
-
-def _split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.split_exactly(splits.with_row_ids(labeled_examples(spark, data_dir).select("features", "label")), "row_id")
+    train_path, registry = table_path(data_dir, "train_lines"), ModelRegistry(spark, f"{folder}/registry")
+    return training.train_from_file(train_path, registry, model_name(preset), PRESETS[preset], folder)
 
 
 def _fit(examples: DataFrame, recipe: Recipe, save_dir: str | None = None) -> SpamModel:

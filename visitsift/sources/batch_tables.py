@@ -35,7 +35,9 @@ class KeyedTable:
     left to the storage's retention policy.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], compact_every: int = 32
+    ):
         self._bases = _Batches(spark, f"{folder}/base", schema)
         self._changes = _Batches(spark, f"{folder}/changes", schema)
         self._columns = schema.names

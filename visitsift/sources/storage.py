@@ -135,12 +135,10 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         _remove_own(spark, folder)
 
 
-def pinned(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows, computed once and read back from shared storage, so that a lost executor cannot change them."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+def pinned(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows, computed once and read back from a new folder, so that a lost executor cannot change them."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -69,5 +69,5 @@ def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType) -> DataFrame:
-    """A few rows of Python values as a DataFrame. Going through Arrow makes them part of the plan, with no job to run."""
+    """A few rows of Python values as a DataFrame. Arrow makes them part of the plan, with no job to run."""
     return spark.createDataFrame(pa.table({name: [row[name] for row in rows] for name in schema.names}), schema)

@@ -16,7 +16,7 @@ from visitsift.ml.model import SpamModel
 from visitsift.operators import examples, metrics, reports, scaling
 from visitsift.sources import training_file
 from visitsift.sources.batch_tables import KeyedTable, SnapshotTable
-from visitsift.streaming.runs import StreamRun
+from visitsift.streaming.runs import StreamRun, state_on_disk
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,9 @@ def hourly_flags(messages: DataFrame, model: SpamModel, folder: str, run: Stream
 
 
 def user_verdicts(messages: DataFrame, model: SpamModel, folder: str, run: StreamRun) -> LiveTable:
-    """Each user's spam count and last verdict. The state is one row per user, so use the RocksDB store."""
-    return _keyed(reports.user_verdicts(_scored(messages, model)), ["user_id"], folder, run)
+    """Each user's spam count and last verdict. The state is one row per user."""
+    with state_on_disk(messages.sparkSession):
+        return _keyed(reports.user_verdicts(_scored(messages, model)), ["user_id"], folder, run)
 
 
 def running_sweep(labeled_visits: DataFrame, model: SpamModel, folder: str, run: StreamRun) -> LiveTable:

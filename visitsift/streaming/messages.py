@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
 from visitsift import schemas
 from visitsift.functions import labels, records
@@ -24,13 +25,13 @@ def register_visit_stream(spark: SparkSession, topic: Topic, view: str) -> None:
 
 
 def as_replies(scores: DataFrame, *headers: str | Column) -> DataFrame:
-    """A ``uuid,verdict`` message for each ``(uuid, score)`` row. The verdict is empty if the score is no probability."""
+    """A ``uuid,verdict`` message per ``(uuid, score)`` row. The verdict is empty if the score is no probability."""
     return scores.withColumn("data", labels.verdict(F.col("score"))).select(
         records.encode(schemas.REPLY).alias("payload"), *headers
     )
 
 
-def read_replies(spark: SparkSession, topic: Topic, **headers) -> DataFrame:
+def read_replies(spark: SparkSession, topic: Topic, **headers: DataType) -> DataFrame:
     """The replies in a topic as ``uuid`` and ``data``, with the headers given as ``name=type``."""
     return records.decode(topic.read(spark, schemas.struct(**headers)), schemas.REPLY).select("uuid", "data", *headers)
 

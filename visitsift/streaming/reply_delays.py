@@ -38,7 +38,8 @@ def track_reply_delays(
     """A table of ``(message_id, uuid, delay_ms)`` per visit message: the wait for the first reply within the limit."""
     spark, limit = visit_messages.sparkSession, limit_seconds * _MICROS_PER_SECOND
     log, table = f"{folder}/events", KeyedTable(spark, f"{folder}/delays", _DELAYS, ["message_id"])
-    both = replies.exchange(replies.identified(visit_messages, schemas.VISIT), replies.identified(reply_messages, schemas.REPLY))
+    visits = replies.identified(visit_messages, schemas.VISIT)
+    both = replies.exchange(visits, replies.identified(reply_messages, schemas.REPLY))
     events = both.select("message_id", "uuid", times.epoch_micros(F.col("sent_at")).alias("micros"), "is_reply")
 
     def rematch(batch: MicroBatch) -> None:
@@ -77,7 +78,7 @@ def _bridge_small_gaps(stretches: Sequence[Stretch]) -> list[Stretch]:
 
 
 def _read_log(spark: SparkSession, log: str, schema: StructType, stretches: Sequence[Stretch]) -> DataFrame:
-    """The logged events within the stretches. Other days are not listed, and other files are skipped by their footers."""
+    """The logged events within the stretches. Other days are not listed, and footers rule out other files."""
     folders = [
         f"{log}/day={day}"
         for day in storage.list_numbers(spark, log, "day")

@@ -66,14 +66,15 @@ def retrain_while_scoring(
     every: str = "10 seconds",
     recipe: Recipe = SHALLOW,
 ) -> TrainerAndScorer:
-    """Start the trainer, and the scorer as soon as the model has a version. Until then, messages wait in their topic."""
-    trainer = train_on_arrival(inbox, registry, name, f"{folder}/intake", StreamRun(f"{folder}/trainer", every), recipe)
+    """Start the trainer, and the scorer as soon as the model has a version. Until then, messages wait."""
+    training, scoring = StreamRun(f"{folder}/trainer", every), StreamRun(f"{folder}/scorer", every)
+    trainer = train_on_arrival(inbox, registry, name, f"{folder}/intake", training, recipe)
     try:
         while trainer.isActive and not registry.versions(name):
             trainer.awaitTermination(_POLL_SECONDS)
         if failure := trainer.exception():
             raise failure
-        scorer = scorers.score_with_current_version(visits, replies, registry, name, StreamRun(f"{folder}/scorer", every))
+        scorer = scorers.score_with_current_version(visits, replies, registry, name, scoring)
     except BaseException:
         trainer.stop()
         raise

@@ -1,15 +1,38 @@
 """Start streams into topics and tables, so that a replayed micro-batch leaves no second copy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from visitsift.sources import storage
 from visitsift.sources.batch_tables import KeyedTable, SnapshotTable
 from visitsift.sources.topics import Topic
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started in the block keep state in RocksDB, unless the session chooses otherwise.
+
+    State per visit or per user outgrows the heap. RocksDB keeps it on disk and uploads only what each batch changes.
+    """
+    unset = [key for key in _ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _ROCKSDB_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -31,7 +54,9 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append") -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append"
+    ) -> StreamingQuery:
         token = storage.folder_token(rows.sparkSession, self.checkpoint)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (

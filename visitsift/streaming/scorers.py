@@ -1,7 +1,6 @@
 """Answer visit messages with verdicts."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
@@ -19,7 +18,10 @@ from visitsift.ml.registry import ModelRegistry, ModelVersion
 from visitsift.sources import storage
 from visitsift.sources.topics import Topic
 from visitsift.streaming.messages import as_replies
-from visitsift.streaming.runs import MicroBatch, StreamRun
+from visitsift.streaming.runs import MicroBatch, StreamRun, state_on_disk
+
+# With more versions than this, an extra pass to find those that a batch needs is cheaper than sending them all.
+_FEW_VERSIONS = 8
 
 
 def score_every_message(
@@ -39,13 +41,14 @@ def score_each_visit_once(
     """Reply only to the first of the well-formed messages with the same five fields, however far apart they come.
 
     The headers ``visit_time``, ``user_id`` and ``item_id`` tell apart visits that share a uuid. Each answered visit
-    leaves a 32-byte digest in the state store for good, so use the RocksDB store.
+    leaves a 32-byte digest in the state store for good.
     """
     decoded = records.decode_well_formed(visits.stream(spark, spread=True), schemas.VISIT)
     digest = F.unhex(F.sha2(records.encode(schemas.VISIT), 256)).alias("digest")
     answers = as_replies(model.transform(decoded), "visit_time", "user_id", "item_id", digest)
     firsts = answers.mapInArrow(_thin_out_copies, answers.schema).dropDuplicates(["digest"])
-    return run.publish(firsts.drop("digest"), replies)
+    with state_on_disk(spark):
+        return run.publish(firsts.drop("digest"), replies)
 
 
 def score_with_current_version(
@@ -61,18 +64,13 @@ def score_with_current_version(
 
     def answer(batch: MicroBatch) -> None:
         nonlocal loaded
-        messages = batch.rows.persist()
-        try:
-            first, last = messages.agg(F.min("sent_at"), F.max("sent_at")).first()
-            if first is None:
-                return
-            versions = _in_effect(_versions_for_batch(registry, name, f"{run.checkpoint}/versions/{batch.number}"), first, last)
-            loaded |= registry.networks(version for version in versions if version.model_path not in loaded)
-            loaded = {version.model_path: loaded[version.model_path] for version in versions}
-            scored = _score_by_send_time(records.decode(messages, schemas.VISIT), versions, loaded)
-            replies.publish(as_replies(scored, F.col("message_id").alias("request_id"), "version_id"), batch.name)
-        finally:
-            messages.unpersist()
+        versions = _versions_for_batch(registry, name, f"{run.checkpoint}/versions/{batch.number}")
+        if len(versions) > _FEW_VERSIONS:
+            versions = _in_effect(versions, batch.rows)
+        loaded |= registry.networks(version for version in versions if version.model_path not in loaded)
+        loaded = {version.model_path: loaded[version.model_path] for version in versions}
+        scored = _score_by_send_time(records.decode(batch.rows, schemas.VISIT), versions, loaded)
+        replies.publish(as_replies(scored, F.col("message_id").alias("request_id"), "version_id"), batch.name)
 
     registry.await_model(name, wait_seconds)
     return run.for_each_batch(visits.stream(spark, spread=True), answer)
@@ -87,13 +85,17 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _versions_for_batch(registry: ModelRegistry, name: str, note: str) -> list[ModelVersion]:
     """The model's versions as the first attempt at this micro-batch saw them, so that a replay answers alike."""
     spark, versions = registry.spark, registry.versions(name)
-    storage.write_once(spark, note, lambda draft: storage.write_bytes(spark, f"{draft}/newest={versions[-1].version_id}", b""))
+    marker = f"newest={versions[-1].version_id}"
+    storage.write_once(spark, note, lambda draft: storage.ensure_folder(spark, f"{draft}/{marker}"))
     (newest,) = storage.list_numbers(spark, note, "newest")
     return [version for version in versions if version.version_id <= newest]
 
 
-def _in_effect(versions: Sequence[ModelVersion], first: datetime, last: datetime) -> list[ModelVersion]:
-    """The version that answers at time ``first``, followed by the higher ones registered by ``last``."""
+def _in_effect(versions: Sequence[ModelVersion], messages: DataFrame) -> list[ModelVersion]:
+    """The version that answers the earliest message, followed by the higher ones registered by the latest."""
+    first, last = messages.agg(F.min("sent_at"), F.max("sent_at")).first()
+    if first is None:
+        return [versions[-1]]
     opening = max((version for version in versions if version.registered_at <= first), default=versions[0])
     return [opening, *(version for version in versions if version > opening and version.registered_at <= last)]
 
@@ -104,7 +106,9 @@ def _version_at(sent_at: Column, versions: Sequence[ModelVersion]) -> Column:
     return F.array_max(F.array(F.lit(opening.version_id), *reached)).cast("bigint")
 
 
-def _score_by_send_time(visits: DataFrame, versions: Sequence[ModelVersion], networks: Mapping[str, Network]) -> DataFrame:
+def _score_by_send_time(
+    visits: DataFrame, versions: Sequence[ModelVersion], networks: Mapping[str, Network]
+) -> DataFrame:
     assigned = visits.withColumn("version_id", _version_at(F.col("sent_at"), versions))
 
     def score(shipment: Sequence[ModelVersion]) -> DataFrame:
@@ -113,4 +117,5 @@ def _score_by_send_time(visits: DataFrame, versions: Sequence[ModelVersion], net
         logit = scoring.chosen_logit([networks[version.model_path] for version in shipment], choice, F.col("features"))
         return assigned.where(F.col("version_id").isin(ids)).withColumn("score", labels.sigmoid(logit))
 
-    return reduce(DataFrame.unionByName, map(score, scoring.shipments(versions, lambda version: [networks[version.model_path]])))
+    shipments = scoring.shipments(versions, lambda version: [networks[version.model_path]])
+    return reduce(DataFrame.unionByName, map(score, shipments))
