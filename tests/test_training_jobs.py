@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, column, exact_roc_area, rows_of, run_sql
+from tests.support import assert_same_rows, column, exact_average_precision, exact_roc_area, rows_of, run_sql
 from visitsift.jobs import training as jobs
 from visitsift.ml import local_steps
 from visitsift.ml.recipes import PRESETS, SHALLOW
@@ -43,6 +43,15 @@ def test_the_shallow_job_splits_and_scores_every_strict_line(spark, odd_tables):
     assert_same_rows(rows, run_sql(f"SELECT uuid, label FROM {shared_sql.STRICT_LINES}", odd_tables))
 
 
+def test_the_holdout_report_grades_the_shallow_jobs_test_rows(spark, odd_tables):
+    tested = rows_of(training.train_shallow(spark, odd_tables).where("split = 'test'"))
+    labels, scores = column(tested, "label"), column(tested, "score")
+    report = training.holdout_report(spark, odd_tables).where("class_id = 1 AND threshold = 0.5").first()
+    assert (report.total, report.positives) == (len(tested), labels.sum())
+    assert report.average_precision == pytest.approx(exact_average_precision(labels, scores))
+    assert report.recall == pytest.approx((scores[labels == 1] > 0.5).mean())
+
+
 @pytest.mark.parametrize("preset", ["compact", "deep"])
 def test_softmax_presets_rank_unseen_visits_well(spark, large_tables, folder, preset):
     registry = ModelRegistry(spark, f"{folder}/registry")
@@ -115,8 +124,8 @@ def test_early_stopping_delivers_the_best_epoch(spark, request, tables):
     assert best["restored_pr_auc"] == best["val_pr_auc"] >= 0.6
 
 
-def test_the_resumed_run_has_the_unbroken_runs_losses(spark, small_tables):
-    rows = rows_of(training.resume_training(spark, small_tables).orderBy("epoch"))
+def test_the_resumed_run_has_the_unbroken_runs_losses(spark, odd_tables):
+    rows = rows_of(training.resume_training(spark, odd_tables).orderBy("epoch"))
     assert column(rows, "after_restart").tolist() == [False, True, True]
     assert column(rows, "resumed_loss") == pytest.approx(column(rows, "unbroken_loss"), rel=1e-12)
     assert len(set(column(rows, "unbroken_loss"))) == 3
@@ -132,3 +141,9 @@ def test_only_the_preset_that_validates_best_is_registered(spark, large_tables,
     assert chosen["test_ap"] > 0.5
     assert chosen["n_train"] + chosen["n_validation"] + chosen["n_test"] == usable.count()
     assert [version.model_name for version in registry.versions()] == [f"spam_{chosen['preset']}"]
+
+
+def test_without_spam_the_first_preset_by_name_is_chosen(spark, odd_tables, folder):
+    clean = examples.trainable(read_table(spark, odd_tables, "labeled_visits")).where("label = 0")
+    report = jobs.select_preset(clean, ModelRegistry(spark, folder), {"b": SHALLOW, "a": SHALLOW})
+    assert report.select("preset", "val_ap", "chosen").collect() == [("b", None, False), ("a", None, True)]

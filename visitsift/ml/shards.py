@@ -32,7 +32,7 @@ TEAM_SIZE = 8
 _MIN_SHARD_ROWS = 256
 _PACKED_SHARD_ROWS = 1 << 15
 _CONVERSION_ROWS = 2048
-_PACKING_TASKS_PER_CORE = 16
+_FULL_SHARDS_PER_PACKING_TASK = 4
 
 # No task, and no collect, adds up more than this many partial results per name.
 _FAN_IN = 32
@@ -136,10 +136,9 @@ def dealt(
     with storage.temporary_folder(spark, "shards") as folder:
         if parts:
             counts = [{"part": name, "n_shards": part.n_shards} for name, part in parts.items()]
-            most_tasks = spark.sparkContext.defaultParallelism * _PACKING_TASKS_PER_CORE
-            tasks = min(sum(part.n_shards for part in parts.values()), most_tasks)
+            tasks = _packing_tasks(spark, parts.values(), shard_rows)
             shards = (
-                examples.join(local_table(spark, counts, _SHARD_COUNTS), "part")
+                examples.join(F.broadcast(local_table(spark, counts, _SHARD_COUNTS)), "part")
                 .withColumn("key", random_key("row_id", "deal", seed))
                 .withColumn("number", F.pmod("key", "n_shards"))
                 .withColumn("task", F.pmod(F.hash("part") + F.col("number"), F.lit(tasks)).cast("int"))
@@ -174,7 +173,7 @@ def packed(examples: DataFrame, prepare: Prepare) -> Iterator[Shards]:
 
 
 def _count_parts(examples: DataFrame) -> dict[str, int]:
-    """The size of each part. Parts are the splits or the days of a table, so there are few."""
+    """The size of each part. Parts are splits or calendar days, so their number does not grow with the rows."""
     counts = examples.groupBy("part").agg(F.count("*"), F.count_if(labels.is_class(F.col("label"))))
     found = sorted(counts.collect())
     if unusable := sum(n_rows - n_labelled for _, n_rows, n_labelled in found):
@@ -186,6 +185,11 @@ def _shard_count(n_rows: int, shard_rows: int) -> int:
     return max(-(-n_rows // shard_rows), min(TEAM_SIZE, n_rows // _MIN_SHARD_ROWS))
 
 
+def _packing_tasks(spark: SparkSession, parts: Collection[Part], shard_rows: int) -> int:
+    for_size = sum(part.n_rows for part in parts) // (shard_rows * _FULL_SHARDS_PER_PACKING_TASK)
+    return min(sum(part.n_shards for part in parts), max(for_size, spark.sparkContext.defaultParallelism))
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     waiting = []
     for batch in filter(len, batches):

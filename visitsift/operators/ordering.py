@@ -3,12 +3,14 @@
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 1 << 16
+_DRAWS_PER_RANGE = 64
 _DIGIT_BITS = 12
 
 
@@ -68,10 +70,15 @@ def running_totals(
 
 
 def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Cuts that leave about equally many rows in every range, however bunched the values. Scans the column once."""
-    ranges = _range_count(rows.sparkSession)
-    shares = [place / ranges for place in range(1, ranges)]
-    return sorted({cut + 0.0 for cut in rows.approxQuantile(column, shares, 0.25 / ranges)})
+    """Cuts that leave about equally many rows in every range, however bunched the values.
+
+    Like Spark's own range partitioning, this places them by a few random values per range.
+    """
+    ranges, values = _range_count(rows.sparkSession), rows.select(F.col(column).cast("double"))
+    fraction = min(1.0, ranges * _DRAWS_PER_RANGE / max(values.count(), 1))
+    drawn = np.sort(values.sample(fraction, seed=0).toArrow()[0].to_numpy())
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    return np.unique(drawn[:: max(len(drawn) // ranges, 1)] + 0.0).tolist()
 
 
 def random_key_cuts(spark: SparkSession) -> list[float]:

@@ -6,8 +6,6 @@ tie ends up in one task.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +16,14 @@ from visitsift.sources import storage
 # Cells per unit of logit in the one-pass estimate. Doubles in (0, 1) span under 800 units, which bounds the cells.
 _CELLS_PER_LOGIT = 256
 
+# Up to this many group keys are broadcast. Joining on so few keys by shuffle would leave a whole group to one task.
+_FEW_GROUPS = 10_000
+
 
 def score_steps(scores: DataFrame, by: Sequence[str] = (), *, small_groups: bool = False) -> DataFrame:
     """One row per distinct score with its ``spam`` and ``rows``, and their running and overall totals from the top.
 
-    ``small_groups`` is the caller's promise that any group fits one task, which saves a scan and a shuffle.
+    ``small_groups`` is the caller's promise that any group fits one task, which saves two scans and a shuffle.
     """
     steps = scores.groupBy(*by, "score").agg(F.count_if(F.col("label") == 1).alias("spam"), F.count("*").alias("rows"))
     cuts = [] if small_groups else ordering.quantile_cuts(scores, "score")
@@ -128,11 +129,14 @@ def estimate_average_precision(scores: DataFrame, by: Sequence[str] = (), tolera
         storage.scratch_folder(scores.sparkSession, "average-precision"),
     )
     sure = estimates.where(~F.col("unsure")).drop("unsure")
-    unsure = estimates.where("unsure")
-    if unsure.isEmpty():
+    unsure = estimates.where("unsure").select(*by)
+    n_unsure = unsure.count()
+    if n_unsure == 0:
         return sure
-    same_group = reduce(and_, (scores[name].eqNullSafe(unsure[name]) for name in by), F.lit(True))
-    return sure.unionByName(average_precision(scores.join(unsure, same_group, "left_semi") if by else scores, by))
+    if by:
+        same_group = [scores[name].eqNullSafe(unsure[name]) for name in by]
+        scores = scores.join(F.broadcast(unsure) if n_unsure <= _FEW_GROUPS else unsure, same_group, "left_semi")
+    return sure.unionByName(average_precision(scores, by))
 
 
 def _precision() -> Column:

@@ -26,6 +26,11 @@ def training_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_file.audit(read_table(spark, data_dir, "train_lines", spread=True))
 
 
+def visit_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why visit messages get no verdict, day by day. The scorer runs past them, so a broken sender shows only here."""
+    return messages.audit_visits(read_table(spark, data_dir, "visit_messages", spread=True))
+
+
 def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the visits over as a CSV file, publish that to a new topic, and return the payloads it then holds."""
     folder = storage.scratch_folder(spark, "publish")

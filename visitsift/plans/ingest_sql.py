@@ -1,6 +1,14 @@
 """The results of ``plans.ingest`` in DuckDB's SQL."""
 
-from visitsift.plans.shared_sql import EVERY_VISIT_MESSAGE, LINES, SOUND_REPLIES, VISIT_FIELDS, encoded, parsed
+from visitsift.plans.shared_sql import (
+    EVERY_VISIT_MESSAGE,
+    LINES,
+    SOUND_REPLIES,
+    VISIT_FIELDS,
+    VISIT_MESSAGES,
+    encoded,
+    parsed,
+)
 
 CSV_SCAN_LABELED = f"""
 SELECT uuid, visit_time, user_id, item_id, features, label FROM {LINES}
@@ -32,6 +40,20 @@ SELECT
 FROM {parsed(LINES)} GROUP BY 1, 2
 """
 
+VISIT_MESSAGE_AUDIT = f"""
+SELECT sent_at::DATE AS sent_date,
+    CASE WHEN coalesce(payload, '') = '' THEN 'blank'
+        WHEN n_fields IS NULL THEN 'broken_quoting'
+        WHEN n_fields > 5 THEN 'too_many_fields'
+        WHEN n_fields < 5 THEN 'too_few_fields'
+        WHEN features IS NULL THEN 'missing'
+        WHEN len(string_split(features, ' ')) <> 75 THEN 'wrong_count'
+        WHEN vector IS NULL THEN 'bad_token'
+        ELSE 'scored' END AS outcome,
+    count(*) AS n_messages, min(message_id) AS lowest_message_id
+FROM {parsed(VISIT_MESSAGES)} GROUP BY 1, 2
+"""
+
 PUBLISH_RECORDS = f"SELECT {encoded(*VISIT_FIELDS)} AS payload FROM predict_visits"
 
 COLLECT_RESULTS = f"SELECT uuid, data FROM {SOUND_REPLIES}"

@@ -12,7 +12,7 @@ from visitsift.ml.classifier import SpamClassifier
 from visitsift.ml.model import SpamModel
 from visitsift.ml.recipes import PRESETS, SHALLOW, Recipe, model_name
 from visitsift.ml.registry import ModelRegistry
-from visitsift.operators import metrics, splits
+from visitsift.operators import metrics, ranking, splits
 from visitsift.plans.inputs import labeled_examples, writable_registry
 from visitsift.sources import storage
 from visitsift.sources.tables import read_table, table_path
@@ -44,6 +44,14 @@ def training_step_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, "deep").model.summary.batch_reports
 
 
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the shallow network and give the per-class report on the fifth of the lines that training never saw."""
+    trained = _train(spark, data_dir, "shallow")
+    scored = trained.model.transform(trained.examples.where(F.col("split") == splits.TEST))
+    scored_once = storage.pinned(scored.select("label", "score"), storage.scratch_folder(spark, "test-scores"))
+    return ranking.per_class_report(scored_once)
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shallow network's loss and nine quality figures after each epoch, on all train and all validation rows."""
     with splits.temporary_split(labeled_examples(spark, data_dir)) as examples:

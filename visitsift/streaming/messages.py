@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
 from visitsift import schemas
-from visitsift.functions import labels, records
+from visitsift.functions import features, labels, records
 from visitsift.sources import csv_files, storage
 from visitsift.sources.topics import Topic
 from visitsift.streaming.runs import MicroBatch, StreamRun
@@ -24,6 +24,16 @@ def register_visit_stream(spark: SparkSession, topic: Topic, view: str) -> None:
     records.decode(topic.stream(spark), schemas.VISIT).createOrReplaceTempView(view)
 
 
+def audit_visits(visit_messages: DataFrame) -> DataFrame:
+    """Count the messages by day and ``outcome``: ``scored``, or the reason why their reply carries no verdict."""
+    parsed = features.with_vector(records.with_fields(visit_messages, "payload", schemas.VISIT.names))
+    feature_problem = features.feature_problem(F.col("features"), F.col("vector"))
+    outcome = F.coalesce(records.shape_problem(schemas.VISIT), feature_problem, F.lit("scored"))
+    return parsed.groupBy(F.col("sent_at").cast("date").alias("sent_date"), outcome.alias("outcome")).agg(
+        F.count("*").alias("n_messages"), F.min("message_id").alias("lowest_message_id")
+    )
+
+
 def as_replies(scores: DataFrame, *headers: str | Column) -> DataFrame:
     """A ``uuid,verdict`` message per ``(uuid, score)`` row. The verdict is empty if the score is no probability."""
     return scores.withColumn("data", labels.verdict(F.col("score"))).select(

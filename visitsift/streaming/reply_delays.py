@@ -60,7 +60,8 @@ def _append_to_log(events: DataFrame, log: str) -> list[Stretch]:
     """Log the events by day, and return a few stretches of time that cover them all."""
     dated = events.withColumn("day", floor_divide(F.col("micros"), _MICROS_PER_DAY)).persist()
     try:
-        dated.hint("rebalance", "day").sortWithinPartitions("day", "micros").write.parquet(log, "append", "day")
+        in_time_order = dated.hint("rebalance", "day").sortWithinPartitions("day", "micros")
+        in_time_order.write.mode("append").partitionBy("day").parquet(log)
         days = sorted(dated.groupBy("day").agg(F.min("micros"), F.max("micros")).collect())
     finally:
         dated.unpersist()
