@@ -3,6 +3,7 @@
 from itertools import product
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import ODD_TEXT, csv_record
@@ -66,12 +67,14 @@ def test_odd_text_survives_messages_and_files(spark, folder):
 
     # Many files make each kind of value the first of some file.
     csv_files.write_csv(rows.repartition(4 * len(ODD_TEXT), "uuid"), f"{folder}/csv")
-    assert_same_rows(rows_of(csv_files.read_csv(spark, f"{folder}/csv", schemas.REPLY, multiline=True)), expected)
+    assert_same_rows(rows_of(csv_files.read_csv(spark, f"{folder}/csv", schemas.REPLY)), expected)
 
 
-def test_a_line_that_does_not_fit_the_schema_is_published_as_it_is(spark, folder):
-    Path(folder, "visits.csv").write_text('"a",t,u,i,1 2\r\nshort,line\r\na,b,c,d,e,surplus\r\n', newline="")
-    payloads = csv_files.read_payloads(spark, f"{folder}/visits.csv", schemas.VISIT)
+@pytest.mark.parametrize(("line_end", "multiline"), [("\n", False), ("\r\n", False), ("\n", True)])
+def test_a_line_that_does_not_fit_the_schema_is_published_as_it_is(spark, folder, line_end, multiline):
+    lines = ['"a",t,u,i,1 2', "short,line", "", "a,b,c,d,e,surplus", ""]
+    Path(folder, "visits.csv").write_text(line_end.join(lines), newline="")
+    payloads = csv_files.read_payloads(spark, f"{folder}/visits.csv", schemas.VISIT, multiline=multiline)
     assert [row.payload for row in payloads.collect()] == ["a,t,u,i,1 2", "short,line", "a,b,c,d,e,surplus"]
 
 

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut and ordered, and wherever they are stopped."""
 
+import os
 import random
 import shutil
 from collections.abc import Callable
@@ -48,6 +49,9 @@ class Feed:
                 target.mkdir(parents=True, exist_ok=True)
                 chosen = np.random.default_rng(seed).permutation(len(rows))[instalment::3]
                 pq.write_table(rows.take(chosen), target / f"{instalment}.parquet")
+                if instalment == 2:
+                    # A file that is moved in keeps its old modification time.
+                    os.utime(target / f"{instalment}.parquet", (0, 0))
             start().awaitTermination()
             if instalment == 1:
                 forget_commit(self.run, 1)
@@ -146,6 +150,13 @@ def test_live_tables(spark, feed, job, names, needs_model, sql):
     feed.check(started[-1].table.read(), sql)
 
 
+def test_a_live_table_refuses_a_stream_with_another_checkpoint(spark, empty_tables, folder):
+    lines = stream_table(spark, empty_tables, "train_lines")
+    live_tables.running_scaler(lines, f"{folder}/table", StreamRun(f"{folder}/first")).final()
+    with pytest.raises(FileExistsError, match="in use for the stream"):
+        live_tables.running_scaler(lines, f"{folder}/table", StreamRun(f"{folder}/second"))
+
+
 def test_replies_are_matched_across_midnight_and_over_many_days(spark, folder):
     days = np.datetime64("1969-12-20T23:59:30") + np.arange(25) ** 2 * np.timedelta64(1, "D")
     waits = np.resize([0, 45_000_999, 60_000_000, 60_000_001, -1], 25).astype("timedelta64[us]")

@@ -13,6 +13,7 @@ def prepare_dataset(spark: SparkSession, train_path: str, folder: str, seed: int
     ``folder`` receives ``sets/split=train``, ``sets/split=validation``, ``sets/split=test``, ``scaler`` and
     ``quarantine``. Without train rows there is no scaler, and every vector is null.
     """
+    storage.reserve(spark, folder, f"preparing {storage.describe(spark, train_path)} with seed {seed}")
     lines = training_file.read_lines(spark, train_path, spread=True)
     examples = training_file.admit_strictly(lines, folder, any_label=True, form="vector")
     rows = splits.split_exactly(examples, "line_id", seed)

@@ -37,10 +37,15 @@ class VerdictTable:
 
     def merge(self, verdicts: DataFrame, version_id: int) -> None:
         """Upsert one version's ``(uuid, data)`` rows, all or nothing. Merging the same rows again changes nothing."""
-        before_release = F.when(F.col("version_id") == version_id, F.col("replaced")).otherwise(F.col("data"))
-        earlier = self.read().select("uuid", before_release.alias("replaced"))
-        changes = verdicts.join(earlier, "uuid", "left").withColumn("version_id", F.lit(version_id).cast("bigint"))
-        self._table.commit(changes, self._table.next_number())
+        number, is_own = self._table.next_number(), F.col("version_id").eqNullSafe(version_id)
+        earlier = self.read().select(
+            "uuid",
+            F.when(is_own, F.col("data")).alias("merged_before"),
+            F.when(is_own, F.col("replaced")).otherwise(F.col("data")).alias("replaced"),
+        )
+        changes = verdicts.join(earlier, "uuid", "left").where(~F.col("data").eqNullSafe(F.col("merged_before")))
+        if not self._table.commit(changes.withColumn("version_id", F.lit(version_id).cast("bigint")), number):
+            raise RuntimeError(f"another job changed {self._table.folder} during the merge; nothing was merged")
 
     def effect_of(self, version_id: int) -> DataFrame:
         """``(uuid, data, status)``, saying whether the version inserted, confirmed, changed or kept the verdict."""

@@ -30,18 +30,19 @@ def train_and_serve(
 
     The topics are on the Kafka ``servers``, or are folders if there are none. The stream runs at the interval
     ``every``, or until the input is drained. A restart with the same arguments finds its state under
-    ``model_folder/runs``: it finishes an interrupted fit, keeps a registered version and resumes the stream.
+    ``model_folder/runs``: it finishes an interrupted fit, keeps a registered version and resumes the stream. If the
+    training file has changed in size, it trains a new version and resumes the stream with that.
     """
-    identity = repr((preset, train_path, input_topic, output_topic))
-    folder = f"{model_folder}/runs/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-    registry, name, training = ModelRegistry(spark, model_folder), model_name(preset), f"{folder}/training"
+    training = _run_folder(model_folder, "training", preset, storage.describe(spark, train_path))
+    scoring = _run_folder(model_folder, "scoring", input_topic, output_topic)
+    registry, name = ModelRegistry(spark, model_folder), model_name(preset)
     version = (
         registry.published(name, storage.folder_token(spark, training))
         or train_from_file(train_path, registry, name, PRESETS[preset], training).version
     )
     visits, replies = open_topic(input_topic, servers), open_topic(output_topic, servers)
     model = registry.load(name, version.version_id)
-    return scorers.score_every_message(spark, visits, replies, model, StreamRun(f"{folder}/scoring", every))
+    return scorers.score_every_message(spark, visits, replies, model, StreamRun(scoring, every))
 
 
 def score_file(
@@ -52,9 +53,14 @@ def score_file(
     ``folder`` belongs to this one run and holds its own input and output topic, so runs cannot see each other's
     messages. The job returns once every visit has its result, and resumes if it is run again.
     """
+    storage.reserve(spark, folder, f"scoring {storage.describe(spark, visits_path)}")
     visits, replies = FolderTopic.create(spark, f"{folder}/input"), FolderTopic.create(spark, f"{folder}/output")
     results, quarantine = f"{folder}/results", f"{folder}/quarantine"
     messages.publish_visits(spark, visits_path, visits, "visits", multiline=multiline)
     scorers.score_every_message(spark, visits, replies, model, StreamRun(f"{folder}/scoring")).awaitTermination()
     messages.collect_replies(spark, replies, results, quarantine, StreamRun(f"{folder}/collecting")).awaitTermination()
     return messages.read_results(spark, results)
+
+
+def _run_folder(model_folder: str, kind: str, *identity: str) -> str:
+    return f"{model_folder}/runs/{kind}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"

@@ -34,7 +34,7 @@ _PACKED_SHARD_ROWS = 1 << 15
 _CONVERSION_ROWS = 2048
 _FULL_SHARDS_PER_PACKING_TASK = 4
 
-# No task, and no collect, adds up more than this many partial results per name.
+# Results are added up in groups of this many shard numbers, until so few are left that they can be collected.
 _FAN_IN = 32
 
 _SHARD_SCHEMA = "part string, number int, n_rows int, dtype string, inputs binary, labels binary"
@@ -83,8 +83,8 @@ class Shards:
     def total(self, work: Callable[[Shard], Totals], parts: Sequence[str] = (ALL_ROWS,)) -> Totals:
         """Add up, name by name, the vectors that ``work`` returns for each shard of the parts.
 
-        Many shards are added in a tree of shuffles. Additions follow the shards' numbers, so the result is the same to
-        the last bit on any cluster and after any retry.
+        Many shards are added in a tree of shuffles. Additions follow the shards' numbers, so it makes no difference
+        which task finishes first or has to be repeated.
         """
 
         def partials(shard: Shard) -> list[pa.RecordBatch]:

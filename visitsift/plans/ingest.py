@@ -35,7 +35,7 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the visits over as a CSV file, publish that to a new topic, and return the payloads it then holds."""
     folder = storage.scratch_folder(spark, "publish")
     topic = FolderTopic(f"{folder}/topic")
-    csv_files.write_csv(read_table(spark, data_dir, "predict_visits"), f"{folder}/visits")
+    csv_files.write_csv(read_table(spark, data_dir, "predict_visits", spread=True), f"{folder}/visits")
     messages.publish_visits(spark, f"{folder}/visits", topic, multiline=True)
     return topic.read(spark).select("payload")
 

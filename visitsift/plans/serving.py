@@ -53,7 +53,7 @@ def stream_score_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_file_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the visits over as a CSV file, serve it with the newest deep model, and return the result file's records."""
     folder = storage.scratch_folder(spark, "score-file")
-    csv_files.write_csv(read_table(spark, data_dir, "predict_visits"), f"{folder}/visits")
+    csv_files.write_csv(read_table(spark, data_dir, "predict_visits", spread=True), f"{folder}/visits")
     return serving.score_file(spark, f"{folder}/visits", newest_model(spark, data_dir, "deep"), folder, multiline=True)
 
 

@@ -15,21 +15,24 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.select(records.encode(rows.schema, also_quote="\ufeff")).write.text(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
-    """A CSV file, or all files below a folder.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV file, or all files below a folder, in which quoted values may hold line breaks.
 
-    ``multiline`` allows line breaks inside quoted values. Each file is then read by a single task, which suits the
-    many-file folders that ``write_csv`` makes; without it, files of any size are split between tasks.
+    Such a file cannot be split between tasks. That suits the folders of ``write_csv``, which have a file per task.
     """
-    reader = spark.read.schema(schema).options(
-        escape='"', columnNameOfCorruptRecord=_UNPARSED, recursiveFileLookup=True
-    )
-    if multiline:
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(path)
+    options = {"escape": '"', "multiLine": True, "lineSep": "\n", "columnNameOfCorruptRecord": _UNPARSED}
+    return spark.read.schema(schema).csv(path, recursiveFileLookup=True, **options)
 
 
 def read_payloads(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
-    """One message ``payload`` per record of a CSV file. A record that does not fit the schema is passed on as it is."""
-    rows = read_csv(spark, path, StructType([*schema, StructField(_UNPARSED, StringType())]), multiline=multiline)
+    """One message ``payload`` per record of a CSV file. A record that does not fit the schema is passed on as it is.
+
+    Unless ``multiline`` is set, every line that is not blank is a record, and a file of any size is read in parallel.
+    """
+    if multiline:
+        rows = read_csv(spark, path, StructType([*schema, StructField(_UNPARSED, StringType())]))
+    else:
+        lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value") != "")
+        unfit = F.when(records.shape_problem(schema, "value").isNotNull(), F.col("value"))
+        rows = records.with_fields(lines, "value", schema.names).withColumn(_UNPARSED, unfit)
     return rows.select(F.coalesce(_UNPARSED, records.encode(schema)).alias("payload"))

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -113,11 +114,29 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
         _remove_own(spark, misplaced)
 
 
+def remember(spark: SparkSession, folder: str, text: str) -> str:
+    """Store ``text`` in ``folder`` unless an earlier call did, and return what is stored there."""
+    if write_once(spark, folder, lambda draft: write_bytes(spark, f"{draft}/text", text.encode())):
+        return text
+    return read_bytes(spark, f"{folder}/text").decode()
+
+
 def folder_token(spark: SparkSession, folder: str) -> str:
     """A random name for the run that works in ``folder``. It is drawn once and survives restarts."""
-    home = f"{folder}/token"
-    write_once(spark, home, lambda draft: ensure_folder(spark, f"{draft}/{uuid.uuid4().hex}"))
-    return next(name for name in list_names(spark, home) if name.isalnum())
+    return remember(spark, f"{folder}/_token", uuid.uuid4().hex)
+
+
+def reserve(spark: SparkSession, folder: str, purpose: str) -> None:
+    """Tie a folder to one purpose. A run that resumed from the leftovers of another would give that other's results."""
+    earlier = remember(spark, f"{folder}/_purpose", purpose)
+    if earlier != purpose:
+        raise FileExistsError(f"{folder} is in use for {earlier}; choose another folder for {purpose}")
+
+
+def describe(spark: SparkSession, path: str) -> str:
+    """An input's path and size, which tell a rerun from a run on new data."""
+    files, size = measure(spark, path)
+    return f"{path} ({files} files, {size} bytes)"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -158,6 +177,7 @@ def _remove_own(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from visitsift import schemas
@@ -48,11 +49,15 @@ def stream_parquet(
 ) -> DataFrame:
     """The same as a stream. A backlog is worked off in micro-batches of ``batch_bytes``, two row groups per core."""
     batch_bytes = batch_bytes or 2 * _ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    rows = reader.parquet(path, recursiveFileLookup=True)
+    rows = arriving_files(spark).option("maxBytesPerTrigger", batch_bytes).schema(schema).parquet(path)
     return spread_over_cores(rows, path) if spread else rows
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for every file that appears below a folder. By default Spark skips those last changed a week ago."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows read from ``path`` to all cores, but only if its files would leave most of them idle.
 

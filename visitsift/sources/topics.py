@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,7 +100,7 @@ class KafkaTopic:
 def from_kafka_records(kafka_records: DataFrame, headers: StructType = NO_HEADERS) -> DataFrame:
     """The connector's rows as messages. Partition and offset together make the message id."""
 
-    def header(name: str):
+    def header(name: str) -> Column:
         return F.try_element_at(F.filter("headers", lambda entry: entry["key"] == name), F.lit(-1))["value"]
 
     since_1970 = F.expr("unix_micros(timestamp) * INTERVAL '0.000001' SECOND")

@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, path: str, *, spread: bool = False) -> DataF
     """``(line_id, line)`` from text files, or from an archive of their lines if the path ends in ``.parquet``."""
     if path.rstrip("/").endswith(".parquet"):
         return tables.read_parquet(spark, path, schemas.LINE, spread=spread)
-    lines = number_lines(spark.read.text(path))
+    lines = number_lines(spark.read.text(path, recursiveFileLookup=True))
     return tables.spread_over_cores(lines, path) if spread else lines
 
 

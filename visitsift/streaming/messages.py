@@ -66,4 +66,4 @@ def collect_replies(spark: SparkSession, topic: Topic, results: str, quarantine:
 
 def read_results(spark: SparkSession, results: str) -> DataFrame:
     """``(uuid, data)`` from a folder that ``collect_replies`` wrote."""
-    return csv_files.read_csv(spark, results, schemas.REPLY, multiline=True)
+    return csv_files.read_csv(spark, results, schemas.REPLY)

@@ -53,6 +53,7 @@ def track_reply_delays(
         # A replayed micro-batch has logged its events twice.
         table.commit(delays.distinct(), batch.number)
 
+    run.reserve(spark, folder)
     return LiveTable(table, run.for_each_batch(events, rematch))
 
 

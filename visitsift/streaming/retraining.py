@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visitsift.ml.classifier import SpamClassifier
 from visitsift.ml.recipes import SHALLOW, Recipe
 from visitsift.ml.registry import ModelRegistry
-from visitsift.sources import training_file
+from visitsift.sources import tables, training_file
 from visitsift.sources.topics import Topic
 from visitsift.streaming import scorers
 from visitsift.streaming.runs import MicroBatch, StreamRun
@@ -41,11 +41,12 @@ def train_on_arrival(
     Only the new files are read; the fit continues from the newest version, whose scaler stays. A replayed batch does
     not publish twice, and a batch without usable lines publishes nothing. ``folder`` keeps each batch's quarantine.
     """
+    admit = training_file.admit_strictly if recipe.standardize else training_file.admit_with_defaults
 
     def retrain(batch: MicroBatch) -> None:
         if registry.published(name, batch.name):
             return
-        examples = training_file.admit_strictly(training_file.number_lines(batch.rows), f"{folder}/{batch.name}")
+        examples = admit(training_file.number_lines(batch.rows), f"{folder}/{batch.name}")
         if examples.isEmpty():
             logger.warning("the new files in %s hold no usable line", inbox)
             return
@@ -53,7 +54,7 @@ def train_on_arrival(
         model = SpamClassifier(recipe=recipe, idCol="line_id", initialModel=current).fit(examples)
         registry.publish(name, model.network, batch.name)
 
-    return run.for_each_batch(registry.spark.readStream.text(inbox, recursiveFileLookup=True), retrain)
+    return run.for_each_batch(tables.arriving_files(registry.spark).text(inbox), retrain)
 
 
 def retrain_while_scoring(

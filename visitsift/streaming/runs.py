@@ -57,6 +57,7 @@ class StreamRun:
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append"
     ) -> StreamingQuery:
+        """Start the stream. ``handle`` must cope with being given a batch again after a crash."""
         token = storage.folder_token(rows.sparkSession, self.checkpoint)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
@@ -81,9 +82,14 @@ class StreamRun:
 
     def maintain(self, aggregate: DataFrame, table: KeyedTable | SnapshotTable) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate: by its changed rows if keyed, else by replacing it."""
+        self.reserve(aggregate.sparkSession, table.folder)
         mode = "update" if isinstance(table, KeyedTable) else "complete"
         return self._write_each_once(aggregate, lambda batch: table.commit(batch.rows, batch.number), mode)
 
+    def reserve(self, spark: SparkSession, folder: str) -> None:
+        """Claim a folder of numbered batches. A stream with another checkpoint would start at 0 and be ignored."""
+        storage.reserve(spark, folder, f"the stream {storage.folder_token(spark, self.checkpoint)}")
+
     def _write_each_once(
         self, rows: DataFrame, write_if_new: Callable[[MicroBatch], bool], mode: str = "append"
     ) -> StreamingQuery:

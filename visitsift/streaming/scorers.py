@@ -84,10 +84,8 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _versions_for_batch(registry: ModelRegistry, name: str, note: str) -> list[ModelVersion]:
     """The model's versions as the first attempt at this micro-batch saw them, so that a replay answers alike."""
-    spark, versions = registry.spark, registry.versions(name)
-    marker = f"newest={versions[-1].version_id}"
-    storage.write_once(spark, note, lambda draft: storage.ensure_folder(spark, f"{draft}/{marker}"))
-    (newest,) = storage.list_numbers(spark, note, "newest")
+    versions = registry.versions(name)
+    newest = int(storage.remember(registry.spark, note, str(versions[-1].version_id)))
     return [version for version in versions if version.version_id <= newest]
 
 
