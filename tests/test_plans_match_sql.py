@@ -1,25 +1,41 @@
 """Every query with a SQL statement beside it gives that statement's rows: on real, awkward and empty tables."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
+from visitsift.plans.catalog import Query, named_queries
 
-AREAS = ("ingest", "preparation", "evaluation", "scoring", "serving", "replies")
 
-STATED_QUERIES = [
-    pytest.param(getattr(import_module(f"visitsift.plans.{area}"), name.lower()), sql, id=name.lower())
-    for area in AREAS
-    for name, sql in vars(import_module(f"visitsift.plans.{area}_sql")).items()
-    if name.isupper() and not name.startswith("_") and name not in vars(import_module("visitsift.plans.shared_sql"))
-]
+def statement_of(query: Query) -> str | None:
+    """The constant named like the query in the ``_sql`` module beside it."""
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
-@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_sql(spark, request, query, sql, tables):
+@pytest.mark.parametrize("query", list(filter(statement_of, named_queries().values())))
+def test_query_matches_its_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
-    expected = run_sql(sql, data_dir)
+    expected = run_sql(statement_of(query), data_dir)
     assert expected or tables == "empty_tables"
     assert_same_rows(rows_of(query(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        [{"a": 1, "b": [0.5]}],
+        [{"a": 1, "b": [0.5]}, {"a": 1, "b": [0.5]}],
+        [{"a": 1, "b": [0.50001]}, {"a": None, "b": None}],
+        [{"a": 1.0, "b": [0.5]}, {"a": None, "b": None}],
+        [{"a": 1, "c": [0.5]}, {"a": None, "c": None}],
+    ],
+)
+def test_the_comparison_notices_any_difference_but_order(other):
+    rows = [{"a": 1, "b": [0.5]}, {"a": None, "b": None}]
+    assert_same_rows(rows, rows[::-1])
+    with pytest.raises(AssertionError):
+        assert_same_rows(rows, other)

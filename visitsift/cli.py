@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from visitsift.jobs import datasets, serving, training
 from visitsift.ml.recipes import PRESETS, model_name
 from visitsift.ml.registry import ModelRegistry
+from visitsift.plans.catalog import named_queries
 from visitsift.sources.topics import open_topic
-from visitsift.streaming import messages, retraining, scorers
+from visitsift.streaming import live_tables, messages, reply_delays, retraining, scorers
 from visitsift.streaming.runs import StreamRun
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -33,14 +35,16 @@ _OPTIONS = {
     "output-bias": {"type": float, "help": "starting bias of the output, usually the log odds of spam"},
     "version": {"type": int, "required": True, "help": "version id to return to"},
     "multiline": {"action": "store_true", "help": "allow line breaks in quoted values; each file is read by one task"},
+    "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "data": {"required": True, "help": "folder of tables"},
+    "save": {"help": "write the whole result to this new folder instead of showing its first rows"},
 }
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, register the model, then answer the input topic with it."""
-    serving.train_and_serve(
-        spark, args.train, args.models, args.input, args.output, args.servers, preset=args.preset, every=args.every
-    ).awaitTermination()
+    places = (args.train, args.models, args.input, args.output, args.servers)
+    _await_all(serving.train_and_serve(spark, *places, preset=args.preset, every=args.every))
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,7 +64,7 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register a new version whenever labelled files arrive in the training folder."""
     registry, name, recipe = ModelRegistry(spark, args.models), model_name(args.preset), PRESETS[args.preset]
     intake = f"{args.folder}/intake"
-    retraining.train_on_arrival(args.train, registry, name, intake, _stream_run(args), recipe).awaitTermination()
+    _await_all(retraining.train_on_arrival(args.train, registry, name, intake, _stream_run(args), recipe))
 
 
 def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,15 +82,13 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     visits, replies = open_topic(args.input, args.servers), open_topic(args.output, args.servers)
     registry, name = ModelRegistry(spark, args.models), model_name(args.preset)
     wait_seconds = float("inf") if args.every else 0
-    query = scorers.score_with_current_version(visits, replies, registry, name, _stream_run(args), wait_seconds)
-    query.awaitTermination()
+    _await_all(scorers.score_with_current_version(visits, replies, registry, name, _stream_run(args), wait_seconds))
 
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drain the output topic into CSV files in FOLDER/results."""
     topic, folder = open_topic(args.output, args.servers), args.folder
-    query = messages.collect_replies(spark, topic, f"{folder}/results", f"{folder}/quarantine", _stream_run(args))
-    query.awaitTermination()
+    _await_all(messages.collect_replies(spark, topic, f"{folder}/results", f"{folder}/quarantine", _stream_run(args)))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,6 +97,30 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     serving.score_file(spark, args.visits, model, args.folder, multiline=args.multiline)
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep live tables of spam per hour, verdicts per user and reply delays in FOLDER."""
+    visits, replies = (open_topic(address, args.servers).stream(spark) for address in (args.input, args.output))
+    model = ModelRegistry(spark, args.models).load(model_name(args.preset))
+
+    def place(table: str) -> tuple[str, StreamRun]:
+        return f"{args.folder}/{table}", StreamRun(f"{args.folder}/checkpoints/{table}", args.every)
+
+    _await_all(
+        live_tables.hourly_flags(visits, model, *place("hours")).query,
+        live_tables.user_verdicts(visits, model, *place("users")).query,
+        reply_delays.track_reply_delays(visits, replies, *place("delays")).query,
+    )
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query over a data folder, and save or show its result."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
 _COMMANDS: dict[Command, Sequence[str]] = {
     run: ("train", "models", "input", "output", "servers", "preset", "every"),
     prepare: ("train", "folder"),
@@ -105,6 +131,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     serve: ("models", "input", "output", "folder", "servers", "preset", "every"),
     collect: ("output", "folder", "servers", "every"),
     score: ("visits", "models", "folder", "preset", "multiline"),
+    watch: ("models", "input", "output", "folder", "servers", "preset", "every"),
+    query: ("name", "data", "save"),
 }
 
 
@@ -125,3 +153,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _stream_run(args: argparse.Namespace) -> StreamRun:
     return StreamRun(f"{args.folder}/checkpoint", args.every)
+
+
+def _await_all(*streams: StreamingQuery) -> None:
+    """Return when all streams have ended, and raise as soon as one fails."""
+    running = list(streams)
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(1)]

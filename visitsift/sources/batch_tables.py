@@ -4,6 +4,7 @@ Each batch is a ``batch=N`` folder that appears whole and is never touched again
 table at any moment, a failed write leaves the earlier state, and writing a number again has no effect.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,24 @@ class KeyedTable:
         self.folder = folder
         self._bases = _Batches(spark, f"{folder}/base", schema)
         self._changes = _Batches(spark, f"{folder}/changes", schema)
-        self._columns = schema.names
+        self._schema = schema
         self._key = list(key)
         self._compact_every = compact_every
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
+        """A table to which some job has committed."""
+        layout = json.loads(storage.recall(spark, f"{folder}/_layout"))
+        return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["key"])
+
     def next_number(self) -> int:
         return max(self._bases.numbers() + self._changes.numbers(), default=-1) + 1
 
     def commit(self, rows: DataFrame, number: int) -> bool:
         """Upsert ``rows``, which hold each key at most once. False if batch ``number`` was committed before."""
+        if number == 0:
+            layout = {"schema": self._schema.jsonValue(), "key": self._key}
+            storage.remember(rows.sparkSession, f"{self.folder}/_layout", json.dumps(layout))
         written = self._changes.write(rows, number)
         if (number + 1) % self._compact_every == 0:
             self._bases.write(self.read(), number)
@@ -64,9 +74,9 @@ class KeyedTable:
             rows = rows.unionByName(self._bases.read(base))
         if len(base) + len(changes) <= 1:
             return rows.drop("batch")
-        values = F.struct(*(name for name in self._columns if name not in self._key))
+        values = F.struct(*(name for name in self._schema.names if name not in self._key))
         latest = rows.groupBy(*self._key).agg(F.max_by(values, "batch").alias("_latest"))
-        return latest.select(*self._key, "_latest.*").select(*self._columns)
+        return latest.select(*self._key, "_latest.*").select(*self._schema.names)
 
 
 class _Batches:

@@ -116,8 +116,12 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
 
 def remember(spark: SparkSession, folder: str, text: str) -> str:
     """Store ``text`` in ``folder`` unless an earlier call did, and return what is stored there."""
-    if write_once(spark, folder, lambda draft: write_bytes(spark, f"{draft}/text", text.encode())):
-        return text
+    is_first = write_once(spark, folder, lambda draft: write_bytes(spark, f"{draft}/text", text.encode()))
+    return text if is_first else recall(spark, folder)
+
+
+def recall(spark: SparkSession, folder: str) -> str:
+    """The text that ``remember`` stored."""
     return read_bytes(spark, f"{folder}/text").decode()
 
 

@@ -37,7 +37,7 @@ def track_reply_delays(
 ) -> LiveTable:
     """A table of ``(message_id, uuid, delay_ms)`` per visit message: the wait for the first reply within the limit."""
     spark, limit = visit_messages.sparkSession, limit_seconds * _MICROS_PER_SECOND
-    log, table = f"{folder}/events", KeyedTable(spark, f"{folder}/delays", _DELAYS, ["message_id"])
+    log, table = f"{folder}/events", KeyedTable(spark, folder, _DELAYS, ["message_id"])
     visits = replies.identified(visit_messages, schemas.VISIT)
     both = replies.exchange(visits, replies.identified(reply_messages, schemas.REPLY))
     events = both.select("message_id", "uuid", times.epoch_micros(F.col("sent_at")).alias("micros"), "is_reply")

@@ -69,11 +69,12 @@ def score_with_current_version(
             versions = _in_effect(versions, batch.rows)
         loaded |= registry.networks(version for version in versions if version.model_path not in loaded)
         loaded = {version.model_path: loaded[version.model_path] for version in versions}
-        scored = _score_by_send_time(records.decode(batch.rows, schemas.VISIT), versions, loaded)
+        scored = _score_by_send_time(batch.rows, versions, loaded)
         replies.publish(as_replies(scored, F.col("message_id").alias("request_id"), "version_id"), batch.name)
 
     registry.await_model(name, wait_seconds)
-    return run.for_each_batch(visits.stream(spark, spread=True), answer)
+    decoded = records.decode(visits.stream(spark, spread=True), schemas.VISIT)
+    return run.for_each_batch(decoded.select("message_id", "sent_at", "uuid", "features"), answer)
 
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
