@@ -13,6 +13,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Tasks get a second attempt, so that tests can lose one on purpose.
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # A zone with a clock change in the data's month shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -43,11 +43,10 @@ def with_fields(rows: DataFrame, record: str, names: Sequence[str]) -> DataFrame
 
     Fields that the record lacks are null. A null record or broken quoting makes all of them and ``n_fields`` null.
     """
-    fields = F.col("_fields")
-    columns = {name: _unquoted(F.get(fields, place)) for place, name in enumerate(names)}
+    columns = {name: _unquoted(f"get(_fields, {place})") for place, name in enumerate(names)}
     return (
         with_column_once(rows, "_fields", _raw_fields(F.col(record)))
-        .withColumns({"n_fields": F.array_size(fields), **columns})
+        .withColumns({"n_fields": F.array_size("_fields"), **columns})
         .drop("_fields")
     )
 
@@ -88,9 +87,9 @@ def _raw_fields(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_SOUND_QUOTING), with_quotes)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(field: str) -> Column:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""if({field} IN ('', '""'), NULL, if(startswith({field}, '"'), {inner}, {field}))""")
 
 
 def _quoted(value: Column, special: str) -> Column:

@@ -50,8 +50,9 @@ def track_reply_delays(
         affected = [(first - limit, last) for first, last in touched]
         nearby = _read_log(spark, log, events.schema, [(first, last + limit) for first, last in affected])
         delays = replies.next_reply_delays(nearby, limit).where(_within(affected))
-        # A replayed micro-batch has logged its events twice.
-        table.commit(delays.distinct(), batch.number)
+        # A replayed micro-batch has logged its events twice. Without ``micros``, removing those copies does not rely on
+        # how the preceding join is partitioned, which leaves Spark free to split that join where it is skewed.
+        table.commit(delays.drop("micros").distinct(), batch.number)
 
     run.reserve(spark, folder)
     return LiveTable(table, run.for_each_batch(events, rematch))
