@@ -187,10 +187,10 @@ def test_copies_of_one_row_are_dealt_evenly_and_lost_tasks_change_no_total(spark
     def count_after_one_failure(shard):
         if TaskContext.get().attemptNumber() == 0 and shard.number % 20 == 0:
             raise OSError("this task is lost on purpose")
-        return {"rows": np.eye(70)[shard.number] * len(shard.labels)}
+        return {"rows": np.eye(9 * shards.TEAM_SIZE)[shard.number] * len(shard.labels)}
 
     with shards.dealt(copies, np.asarray, shard_rows=100, seed=0) as dealt:
         sizes = dealt.total(count_after_one_failure, ["train"])["rows"]
     assert sizes.sum() == 7000
-    assert sizes.max() < 150
+    assert 50 < sizes.min() <= sizes.max() < 150
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/shards-*"))

@@ -182,7 +182,11 @@ def _count_parts(examples: DataFrame) -> dict[str, int]:
 
 
 def _shard_count(n_rows: int, shard_rows: int) -> int:
-    return max(-(-n_rows // shard_rows), min(TEAM_SIZE, n_rows // _MIN_SHARD_ROWS))
+    """Whole teams of shards that stay within ``shard_rows``, or part of one team if there are very few rows."""
+    needed = -(-n_rows // shard_rows)
+    if needed > TEAM_SIZE:
+        return -(-needed // TEAM_SIZE) * TEAM_SIZE
+    return max(needed, min(TEAM_SIZE, n_rows // _MIN_SHARD_ROWS))
 
 
 def _packing_tasks(spark: SparkSession, parts: Collection[Part], shard_rows: int) -> int:
