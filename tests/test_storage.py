@@ -49,6 +49,15 @@ def test_a_keyed_table_keeps_the_last_value_across_compactions(spark, folder):
     assert {Path(file).parent.name for file in keyed.read().inputFiles()} == {"batch=5", "batch=6"}
 
 
+def test_a_keyed_table_copes_with_batches_that_were_skipped(spark, folder):
+    keyed = KeyedTable(spark, folder, schemas.REPLY, ["uuid"], compact_every=2)
+    for number in (2, 4):
+        keyed.commit(table(spark, schemas.REPLY, [("a", str(number))]), number)
+    reopened = KeyedTable.open(spark, folder).read()
+    assert reopened.collect() == [("a", "4")]
+    assert all("/base/" in file for file in reopened.inputFiles())
+
+
 def test_a_merge_is_repeatable_and_a_failed_one_changes_nothing(spark, folder):
     verdicts, moment = VerdictTable(spark, folder), datetime(2025, 3, 1)
     sent = [(2, moment, "a,0"), (1, moment, "a,1"), (3, moment, "b,1"), (4, moment, "c,1"), (5, moment, "c,maybe")]

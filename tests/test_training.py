@@ -107,6 +107,11 @@ def test_early_stopping_ends_after_the_patience_and_returns_the_best_epoch(examp
     assert metrics.summary(model.transform(examples.where("split = 'validation'"))).first().pr_auc == areas.max()
 
 
+def test_early_stopping_without_validation_rows_is_refused(examples):
+    with pytest.raises(ValueError, match="needs validation rows"):
+        fit(examples, replace(QUICK, patience=2))
+
+
 def test_a_resumed_fit_equals_an_unbroken_one_and_repeats_no_step(spark, examples, folder, legs):
     unbroken = fit(examples, splitCol="split", saveDir=f"{folder}/unbroken")
     assert Saves(spark, f"{folder}/unbroken", QUICK).steps() == [8, 16, 24]

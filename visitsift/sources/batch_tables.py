@@ -58,17 +58,16 @@ class KeyedTable:
 
     def commit(self, rows: DataFrame, number: int) -> bool:
         """Upsert ``rows``, which hold each key at most once. False if batch ``number`` was committed before."""
-        if number == 0:
-            layout = {"schema": self._schema.jsonValue(), "key": self._key}
-            storage.remember(rows.sparkSession, f"{self.folder}/_layout", json.dumps(layout))
+        layout = {"schema": self._schema.jsonValue(), "key": self._key}
+        storage.remember(rows.sparkSession, f"{self.folder}/_layout", json.dumps(layout))
         written = self._changes.write(rows, number)
-        if (number + 1) % self._compact_every == 0:
-            self._bases.write(self.read(), number)
+        _, changes = self._in_use()
+        if len(changes) >= self._compact_every:
+            self._bases.write(self.read(), changes[-1])
         return written
 
     def read(self) -> DataFrame:
-        base = self._bases.numbers()[-1:]
-        changes = [number for number in self._changes.numbers() if not base or number > base[0]]
+        base, changes = self._in_use()
         rows = self._changes.read(changes)
         if base:
             rows = rows.unionByName(self._bases.read(base))
@@ -78,6 +77,11 @@ class KeyedTable:
         latest = rows.groupBy(*self._key).agg(F.max_by(values, "batch").alias("_latest"))
         return latest.select(*self._key, "_latest.*").select(*self._schema.names)
 
+    def _in_use(self) -> tuple[list[int], list[int]]:
+        """The number of the last base, if there is one, and those of the changes after it."""
+        base = self._bases.numbers()[-1:]
+        return base, [number for number in self._changes.numbers() if not base or number > base[0]]
+
 
 class _Batches:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
