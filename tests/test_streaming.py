@@ -106,6 +106,17 @@ def test_scoring_with_the_version_of_the_send_time(spark, feed, monkeypatch, few
     feed.check(answers, serving_sql.SCORE_STREAM_LATEST_MODEL)
 
 
+def test_reading_visits_by_their_view_name(spark, feed):
+    messages_topic = feed.topic("visit_messages")
+
+    def start() -> StreamingQuery:
+        messages.register_visit_stream(spark, messages_topic, "incoming")
+        return feed.run.append(spark.sql("SELECT * EXCEPT (sent_at) FROM incoming"), feed.output)
+
+    feed.play(["visit_messages"], start)
+    feed.check(spark.read.parquet(feed.output, recursiveFileLookup=True), ingest_sql.STREAM_SOURCE_CSV)
+
+
 def test_publishing_verdicts(spark, feed):
     topic = FolderTopic(feed.output)
     feed.play(

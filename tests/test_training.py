@@ -144,6 +144,18 @@ def test_saves_and_reports_come_at_their_intervals_and_at_the_end(spark, example
     assert reports[-1]["loss"] < reports[0]["loss"]
 
 
+def test_epochs_and_reported_steps_are_logged(examples, caplog):
+    with caplog.at_level("INFO", "visitsift"):
+        fit(examples, replace(QUICK, epochs=2, report_every=10), splitCol="split")
+    for expected in (
+        "epoch=1 split=validation",
+        "epoch=2 split=validation",
+        "step=10 class_id=1",
+        "step=16 class_id=0",
+    ):
+        assert any(line.startswith(expected) and " loss=" in line for line in caplog.messages)
+
+
 def test_a_fit_can_start_from_another_model(examples):
     start = fit(examples)
     continued = fit(examples.where("id < 500"), replace(QUICK, learning_rate=1e-9), initialModel=start)
