@@ -22,17 +22,18 @@ def running_totals(
     by: Sequence[str] = (),
     *,
     descending: bool = False,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each amount ``a``, its sum ``a_through`` up to and including the row, and its group's ``a_total``.
 
-    ``order`` is a numeric column that is unique within each ``by`` group. The ``cuts`` divide its values into ranges
-    that are summed by different tasks; each range starts from one extra row that carries the total of the ranges
-    before it. The cuts only decide how evenly the work is spread, never the result.
+    ``order`` is a numeric column, and the ``ties`` columns order its equal values within a ``by`` group. The ``cuts``
+    divide its values into ranges that are summed by different tasks; each range starts from one extra row that carries
+    the total of the ranges before it. The cuts only decide how evenly the work is spread, never the result.
     """
     direction = F.desc if descending else F.asc
     if not cuts:
         group = Window.partitionBy(*by)
-        so_far = group.orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = group.orderBy(direction(order), *ties).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumns(
             {f"{a}_through": F.sum(a).over(so_far) for a in amounts}
             | {f"{a}_total": F.sum(a).over(group) for a in amounts}
@@ -55,7 +56,7 @@ def running_totals(
     )
     so_far = (
         Window.partitionBy(*by, "_range")
-        .orderBy(F.asc_nulls_last("_carry"), direction(order))
+        .orderBy(F.asc_nulls_last("_carry"), direction(order), *ties)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create the folder unless something is already there."""
     system, location = _locate(spark, path)
