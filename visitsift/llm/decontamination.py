@@ -36,7 +36,7 @@ class LeakRules:
     words, its answer included, cannot be told from chance and matches nothing.
     """
 
-    min_cosine: float = 0.4
+    min_cosine: float = 0.35
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.45
     answer_share: float = 0.6

@@ -41,9 +41,12 @@ class Passages(NamedTuple):
         starts = bounds_of(n_blocks)
         slots = np.full(starts[-1] * BLOCK_WORDS, _NO_WORD, np.int32)
         slots[np.repeat(starts[:-1] * BLOCK_WORDS, counts) + ramps(counts)] = slots_of(hashes)
+        slots = np.sort(slots.reshape(-1, BLOCK_WORDS), axis=1)
+        # A word counts once per block, or a stutter would drown its neighbours and claim a direction of its own.
+        slots[:, 1:][slots[:, 1:] == slots[:, :-1]] = _NO_WORD
         n_passages = np.maximum(n_blocks - 1, 0)
         text, place = np.repeat(np.arange(len(counts)), n_passages), ramps(n_passages)
-        return Passages(slots.reshape(-1, BLOCK_WORDS), starts[text] + place, text, place * BLOCK_WORDS)
+        return Passages(slots, starts[text] + place, text, place * BLOCK_WORDS)
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,8 @@ class LatentSpace:
     singular_values: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
-        """A unit vector per passage."""
-        blocks = _multiply(passages.slots, self.weights, self.basis)
+        """A unit vector per passage. Dividing by the singular values keeps a shared language from counting as close."""
+        blocks = _multiply(passages.slots, self.weights, self.basis / self.singular_values.astype(np.float32))
         vectors = blocks[passages.first_block] + blocks[passages.first_block + 1]
         return vectors / np.sqrt(np.maximum(np.vecdot(vectors, vectors), 1e-12))[:, None]
 
@@ -64,7 +67,7 @@ class LatentSpace:
         return np.abs(self.weights[slots_of(hashes)])
 
 
-def fit_latent_space(docs: DataFrame, rank: int = 128, passes: int = 1, seed: int = 42) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, rank: int = 160, passes: int = 1, seed: int = 42) -> LatentSpace:
     """Factor the matrix ``A`` of all passages of all texts without ever storing or shuffling it.
 
     One scan counts terms. Each of ``passes`` further scans has the tasks add up ``A'A`` times a thin test matrix,
@@ -101,8 +104,7 @@ def slots_of(hashes: np.ndarray) -> np.ndarray:
 
 def _count_blocks(total: np.ndarray, texts: pa.Array) -> None:
     """Count the blocks that hold each slot, and in the last cell all blocks."""
-    slots = np.sort(passages_of(texts).slots, axis=1)
-    slots[:, 1:][slots[:, 1:] == slots[:, :-1]] = _NO_WORD
+    slots = passages_of(texts).slots
     total[:_NO_WORD] += np.bincount(slots.ravel(), minlength=_SLOTS)[:_NO_WORD]
     total[_NO_WORD] += len(slots)
 
