@@ -37,7 +37,8 @@ _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 8
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _DIVERGENCE = "reference string, char_distance double, word_distance double, diverges boolean"
-_CLASS, _WORD, _ALL_WORDS = range(3)
+_WORD, _ALL_WORDS = N_CLASSES, N_CLASSES + 1
+_SHARE_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,8 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.22
-    max_word_distance: float = 0.2
+    max_char_distance: float = 0.19
+    max_word_distance: float = 0.17
     min_chars_to_compare: int = 80
     min_words_to_compare: int = 40
     chance_factor: float = 2.5
@@ -68,36 +69,39 @@ class References:
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 16, min_words: int = 1000, max_languages: int = 1000
+    docs: DataFrame, common_words: int = 16, min_words: int = 1000, max_languages: int = 500
 ) -> References:
     """Count all texts by their ``lang``. Null languages, and those with under ``min_words`` words, get no reference.
 
-    Pass trusted documents if there are any; otherwise the corpus itself will do, as long as most of it is sound.
+    A character class's share is its median over the documents, so the corpus can be its own reference as long as most
+    of it is sound. Ties between common words go to the first in sort order.
     """
     labelled = docs.where(F.isnotnull("lang")).select("text", "lang")
-    counts = frames.map_slices(labelled, _count_by_language, "lang string, kind int, key string, n long", 4 << 20)
+    counts = frames.map_slices(labelled, _count_by_language, "lang string, kind int, key string, n long", 8 << 20)
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key"))
     totals = counts.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).withColumn("place", place)
-    per_kind = max(common_words, N_CLASSES)
-    top = totals.where(F.col("place") <= per_kind)
-    rows = frames.collect_at_most(top, max_languages * (per_kind + N_CLASSES + 1), "languages").to_pylist()
+    per_kind = max(common_words, _SHARE_STEPS + 1)
+    top = totals.where(F.col("place") <= per_kind).where((F.col("kind") != _WORD) | (F.col("place") <= common_words))
+    rows = frames.collect_at_most(top, max_languages * per_kind * (N_CLASSES + 2), "languages").to_pylist()
 
     sizes = {row["lang"]: row["n"] for row in rows if row["kind"] == _ALL_WORDS and row["n"] >= max(min_words, 1)}
     languages = {lang: number for number, lang in enumerate(sorted(sizes))}
     words = {word: number for number, word in enumerate(sorted({row["key"] for row in rows if row["kind"] == _WORD}))}
-    classes, common = np.zeros((len(languages), N_CLASSES)), np.zeros((len(languages), common_words + 1))
+    docs_by_share = np.zeros((len(languages), N_CLASSES, _SHARE_STEPS + 1))
+    common = np.zeros((len(languages), common_words + 1))
     bins = np.full((len(languages), len(words) + 1), common_words, np.int16)
     for row in rows:
         if (lang := languages.get(row["lang"])) is None:
             continue
-        if row["kind"] == _CLASS:
-            classes[lang, int(row["key"])] = row["n"]
-        elif row["kind"] == _WORD and row["place"] <= common_words:
+        if row["kind"] < N_CLASSES:
+            docs_by_share[lang, row["kind"], int(row["key"])] = row["n"]
+        elif row["kind"] == _WORD:
             common[lang, row["place"] - 1] = row["n"]
             bins[lang, words[row["key"]]] = row["place"] - 1
     common[:, -1] = [sizes[lang] for lang in languages] - common.sum(axis=1)
+    medians = (2 * docs_by_share.cumsum(axis=2) < docs_by_share.sum(axis=2, keepdims=True)).sum(axis=2)
     names, spellings = (pa.array(list(keys), pa.string()) for keys in (languages, words))
-    return References(names, _shares(classes), _shares(common), spellings, bins)
+    return References(names, _shares(medians), _shares(common), spellings, bins)
 
 
 def judge_quality(docs: DataFrame, references: References, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -131,15 +135,22 @@ def jensen_shannon_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _count_by_language(texts: pa.Array, langs: pa.Array) -> frames.Arrays:
+    """``(lang, kind, key, n)``: documents by their share of each class, occurrences of each word, and all words."""
     names, lang_of_text = distinct(langs)
     parts = []
+
+    def add(lang: pa.Scalar, kind: int, keys: pa.Array, counts: np.ndarray) -> None:
+        parts.append((pa.repeat(lang, len(keys)), pa.repeat(kind, len(keys)), keys.cast(pa.string()), pa.array(counts)))
+
     for number, lang in enumerate(names):
         own = texts.filter(lang_of_text == number)
+        shares = _shares(_class_counts(own))
+        for kind, steps in enumerate(np.rint(shares[shares.any(axis=1)] * _SHARE_STEPS).astype(int).T):
+            steps, n_docs = np.unique(steps, return_counts=True)
+            add(lang, kind, pa.array(steps), n_docs)
         words, places = plain_words(own).distinct()
-        keys = pa.concat_arrays([pa.array([*map(str, range(N_CLASSES)), ""]), words])
-        kinds = np.repeat([_CLASS, _ALL_WORDS, _WORD], [N_CLASSES, 1, len(words)])
-        counts = np.concatenate([_class_counts(own).sum(axis=0), [len(places)], np.bincount(places)])
-        parts.append((pa.repeat(lang, len(keys)), pa.array(kinds), keys, pa.array(counts)))
+        add(lang, _WORD, words, np.bincount(places))
+        add(lang, _ALL_WORDS, pa.array([""]), np.array([len(places)]))
     return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
