@@ -51,7 +51,7 @@ class Units(NamedTuple):
 class ClassModel:
     """``vocabulary`` is the table ``(word, n)``; ``transitions[a, b]`` is ``log10 P(class b | class a)``.
 
-    ``P(word | class)`` is ``(n + 0.5) / emission_totals[class]``, which leaves each class the share of one unseen word.
+    ``P(word | class)`` is ``(n + 0.5) / emission_totals[class]``, which leaves a class of words room for one unseen.
     ``n_tokens`` and ``n_types`` count the training tokens and the distinct ones, end tokens included.
     """
 
@@ -144,7 +144,8 @@ def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18)
         )
     )
     unigram_totals = F.col("n_tokens") * float(np.log10(model.n_tokens + model.n_types + 1))
-    score = F.col("class_score") + F.col("word_score") + F.zeroifnull("rare_word_score")
+    unseen_score = (F.size("rare_words") - F.zeroifnull("rare_known")) * float(np.log10(_ADDED_COUNT))
+    score = F.col("class_score") + F.col("word_score") + F.zeroifnull("rare_word_score") + unseen_score
     return parts.join(rare, "row", "left").select(
         *(F.col(f"other_{place}").alias(name) for place, name in enumerate(others)),
         "n_tokens",
