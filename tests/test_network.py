@@ -1,11 +1,12 @@
 """The arithmetic inside a task, and the schedule that tasks follow."""
 
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from visitsift.ml.local_steps import Leg, Schedule
+from visitsift.ml.local_steps import Leg, Schedule, Turn
 from visitsift.ml.network import Adam, Network, cross_entropy
 from visitsift.ml.recipes import COMPACT, DEEP, SHALLOW, Recipe
 from visitsift.ml.shards import Part, Shard
@@ -85,25 +86,41 @@ def test_layers_that_do_not_fit_together_are_refused():
         Network.from_layers([(np.zeros((75, 4)), np.zeros(4)), (np.zeros((5, 1)), np.zeros(1))])
 
 
-def test_a_team_takes_as_many_steps_as_one_machine_and_more_teams_take_fewer():
-    assert Schedule.of(SHALLOW, Part(100_000, 8)).last_step == 3 * 49
-    assert Schedule.of(DEEP, Part(100_000, 8)).last_step == 4883
-    assert Schedule.of(SHALLOW, Part(10_000_000, 80)).last_step == 3 * 489
+@pytest.mark.parametrize("n_rows", [100, 100_000, 1_048_576, 1_048_577, 19_000_000, 10**9])
+def test_a_step_covers_one_batch_at_any_size(n_rows):
+    assert Schedule.of(SHALLOW, n_rows).last_step == 3 * -(-n_rows // 2048)
+    assert Schedule.of(DEEP, n_rows).last_step == -(-100 * n_rows // 2048)
+    part, one_epoch = Part.of(n_rows, SHALLOW), replace(SHALLOW, epochs=1)
+    turns = [Turn.after(0, one_epoch, part)]
+    while len(turns) < part.n_stripes:
+        turns.append(Turn.after(turns[-1].last_step, one_epoch, part))
+    assert turns[-1].last_step == -(-n_rows // 2048)
+    assert sorted(turn.stripe for turn in turns) == list(range(part.n_stripes))
+    assert part.stripe_rows().max() <= SHALLOW.workers * SHALLOW.shard_rows
 
 
 @pytest.mark.parametrize("cross", [False, True])
-@pytest.mark.parametrize("batch_size", [7, 50, 230])
-def test_a_shard_uses_every_row_once_per_epoch_wherever_legs_are_cut(cross, batch_size):
-    recipe = replace(SHALLOW, epochs=5, batch_size=batch_size, batches_cross_epochs=cross)
-    schedule, network = Schedule.of(recipe, Part(100, 3)), recipe.new_network()
-    shard = Shard("train", 1, np.zeros((37, 75)), np.zeros(37))
-
-    def rows(start, stop):
-        batches = Leg(recipe, schedule, network, Adam.start(network), start, stop).batches(shard)
-        return [row for _, batch in batches for row in batch]
-
-    whole = rows(0, schedule.last_step)
-    assert whole == rows(0, 2) + rows(2, schedule.last_step)
-    epochs = np.reshape(whole, (5, 37))
-    assert (np.sort(epochs) == np.arange(37)).all()
-    assert len({tuple(epoch) for epoch in epochs}) == 5
+@pytest.mark.parametrize(("batch_size", "shard_rows"), [(7, 10), (7, 50), (50, 50), (230, 50)])
+def test_workers_fill_each_batch_and_use_every_row_once_per_epoch_wherever_legs_are_cut(cross, batch_size, shard_rows):
+    settings = {"batch_size": batch_size, "shard_rows": shard_rows, "batches_cross_epochs": cross}
+    recipe = replace(SHALLOW, epochs=5, workers=3, **settings)
+    part, schedule, network = Part.of(100, recipe), Schedule.of(recipe, 100), recipe.new_network()
+
+    def rows_by_shard(leg_steps: int) -> dict[int, list[int]]:
+        start, used, sizes = 0, defaultdict(list), Counter()
+        while start < schedule.last_step:
+            turn = Turn.after(start, recipe, part)
+            leg = Leg(recipe, turn, network, Adam.start(network), start, min(start + leg_steps, turn.last_step))
+            for number, own in enumerate(np.array_split(np.zeros(turn.schedule.n_rows), 3), 3 * turn.stripe):
+                for step, rows in leg.batches(Shard("train", number, own, own)):
+                    used[number] += rows.tolist()
+                    sizes[step] += len(rows)
+            start = leg.stop
+        assert np.cumsum(list(sizes.values())).tolist() == list(map(schedule.rows_after, range(1, start + 1)))
+        return used
+
+    assert rows_by_shard(1000) == rows_by_shard(2)
+    for rows in rows_by_shard(2).values():
+        epochs = np.reshape(rows, (5, -1))
+        assert (np.sort(epochs) == np.arange(epochs.shape[1])).all()
+        assert len({tuple(epoch) for epoch in epochs}) == 5

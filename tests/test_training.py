@@ -60,8 +60,8 @@ def legs(monkeypatch) -> list[tuple[int, int]]:
     return seen
 
 
-def test_one_shard_equals_textbook_adam(examples, arrays):
-    recipe = replace(COMPACT, epochs=120, batches_cross_epochs=False, report_every=None, l2=0.01)
+def test_one_worker_equals_textbook_adam(examples, arrays):
+    recipe = replace(COMPACT, epochs=120, batches_cross_epochs=False, report_every=None, l2=0.01, workers=1)
     vectors, labels = arrays[0][:200], arrays[1][:200]
     network = recipe.new_network()
     weights, first, second = network.parameters, 0, 0
@@ -83,13 +83,42 @@ def test_the_fit_depends_on_the_seed_but_not_on_partitioning_or_unused_rows(exam
     assert not np.allclose(other_seed.network.parameters, first.network.parameters)
 
 
-def test_many_teams_learn_as_well_as_one(examples):
+def test_many_stripes_learn_as_well_as_one(examples):
     recipe = replace(QUICK, batch_size=64, epochs=12)
     one, many = (fit(examples.where("split != 'test'"), replace(recipe, shard_rows=rows)) for rows in (10_000, 60))
     assert held_out_area(one, examples) > 0.9
     assert held_out_area(many, examples) > 0.9
 
 
+def test_a_fit_over_many_stripes_takes_a_step_per_batch_and_reports_whole_batches(examples, legs):
+    recipe = replace(QUICK, epochs=2, batch_size=128, workers=3, shard_rows=300, report_every=10)
+    reports = fit(examples, recipe).summary.batch_reports
+    assert [step for first, last in legs for step in range(first, last + 1)] == list(range(1, 2 * 24 + 1))
+    assert dict(reports.select("step", "total").collect()) == dict.fromkeys((10, 20, 30, 40), 128) | {48: N_ROWS % 128}
+
+
+def test_a_report_grades_the_averaged_network(examples):
+    model = fit(examples, replace(QUICK, batch_size=N_ROWS, report_every=100))
+    loss = metrics.summary(model.transform(examples)).first().log_loss
+    assert model.summary.batch_reports.first().loss == pytest.approx(loss)
+
+
+def test_the_scaler_is_that_of_the_train_rows(examples, arrays):
+    odd = F.array(F.lit(0.1), F.col("features")[1] * 1e-200, F.col("features")[2] + 1e9)
+    rows = examples.withColumn("features", F.concat(odd, F.slice("features", 4, 72)))
+    scaler = fit(rows, replace(QUICK, epochs=1, shard_rows=100), splitCol="split").network.scaler
+    vectors = arrays[0][np.arange(N_ROWS) % 5 < 3]
+    assert (scaler.mean[0], scaler.scale[0]) == (0.1, 1)
+    np.testing.assert_allclose(scaler.mean[3:], vectors.mean(axis=0)[3:], rtol=1e-9)
+    np.testing.assert_allclose(scaler.scale[1:], vectors.std(axis=0)[1:] * [1e-200, *[1] * 73], rtol=1e-7)
+
+
+@pytest.mark.parametrize("validated", [{}, {"splitCol": "split"}])
+def test_writing_saves_does_not_change_the_model(examples, folder, validated):
+    plain, saved = fit(examples, **validated), fit(examples, saveDir=folder, **validated)
+    assert saved.network.parameters.tolist() == plain.network.parameters.tolist()
+
+
 def test_history_measures_each_epochs_network_on_whole_splits(examples):
     model = fit(examples, replace(QUICK, measure_train_rows=True), splitCol="split")
     history = {(row.pop("epoch"), row.pop("split")): row for row in rows_of(model.summary.history)}
@@ -140,7 +169,7 @@ def test_saves_and_reports_come_at_their_intervals_and_at_the_end(spark, example
     reports = rows_of(fit(examples, recipe, saveDir=folder).summary.batch_reports)
     assert Saves(spark, folder, recipe).steps() == [30, 60, 75]
     assert column(reports, "step").tolist() == np.repeat([20, 40, 60, 75], 10).tolist()
-    assert column(reports, "total") == pytest.approx(200, abs=shards.TEAM_SIZE)
+    assert set(column(reports, "total")) == {200}
     assert reports[-1]["loss"] < reports[0]["loss"]
 
 
@@ -204,10 +233,10 @@ def test_copies_of_one_row_are_dealt_evenly_and_lost_tasks_change_no_total(spark
     def count_after_one_failure(shard):
         if TaskContext.get().attemptNumber() == 0 and shard.number % 20 == 0:
             raise OSError("this task is lost on purpose")
-        return {"rows": np.eye(9 * shards.TEAM_SIZE)[shard.number] * len(shard.labels)}
+        return {"rows": np.eye(9 * 8)[shard.number] * len(shard.labels)}
 
-    with shards.dealt(copies, np.asarray, shard_rows=100, seed=0) as dealt:
+    with shards.dealt(copies, replace(QUICK, batch_size=8, shard_rows=100)) as dealt:
         sizes = dealt.total(count_after_one_failure, ["train"])["rows"]
     assert sizes.sum() == 7000
-    assert 50 < sizes.min() <= sizes.max() < 150
+    assert set(sizes) == {97, 98}
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/shards-*"))

@@ -1,13 +1,14 @@
 """The training queries end to end: the right rows, and good scores on data that the model has not seen."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, column, exact_average_precision, exact_roc_area, rows_of, run_sql
 from visitsift.jobs import training as jobs
-from visitsift.ml import local_steps
+from visitsift.ml import local_steps, shards
 from visitsift.ml.recipes import PRESETS, SHALLOW
 from visitsift.ml.registry import ModelRegistry
 from visitsift.operators import examples, splits
@@ -124,8 +125,12 @@ def test_early_stopping_delivers_the_best_epoch(spark, request, tables):
     assert best["restored_pr_auc"] == best["val_pr_auc"] >= 0.6
 
 
-def test_the_resumed_run_has_the_unbroken_runs_losses(spark, odd_tables):
-    rows = rows_of(training.resume_training(spark, odd_tables).orderBy("epoch"))
+def test_the_resumed_run_has_the_unbroken_runs_losses_from_one_dealing(spark, odd_tables):
+    with mock.patch.object(shards, "dealt", wraps=shards.dealt) as dealt:
+        rows = rows_of(training.resume_training(spark, odd_tables).orderBy("epoch"))
+    assert dealt.call_count == 1
+    history = rows_of(training.training_history(spark, odd_tables).where("split = 'validation'"))
+    assert column(rows, "resumed_loss") == pytest.approx(column(history, "loss"), rel=1e-12)
     assert column(rows, "after_restart").tolist() == [False, True, True]
     assert column(rows, "resumed_loss") == pytest.approx(column(rows, "unbroken_loss"), rel=1e-12)
     assert len(set(column(rows, "unbroken_loss"))) == 3

@@ -1,5 +1,6 @@
 """Adapt a trained network to new labels. Each function takes examples with ``features`` and a 0/1 ``label``."""
 
+import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
@@ -15,7 +16,7 @@ from visitsift.ml.network import Adam, Network, cross_entropy, sigmoid
 from visitsift.ml.progress import Progress
 from visitsift.ml.recipes import Recipe
 from visitsift.ml.scoring import check_shipment, shipments
-from visitsift.ml.shards import ALL_ROWS, Shard, Shards, Totals
+from visitsift.ml.shards import PackedRows, Shard, Shards, Totals
 from visitsift.ml.trainer import Trainer
 from visitsift.operators import splits
 from visitsift.schemas import struct
@@ -24,6 +25,7 @@ from visitsift.sources.tables import local_table
 
 _GRADIENT_ROWS = 512
 _MAX_NEWTON_PASSES = 200
+_NEVER = sys.maxsize
 
 # Once a Newton step promises less gain than this, the next one would be lost in floating-point noise.
 _NEGLIGIBLE_GAIN = 1e-13
@@ -50,9 +52,9 @@ def finetune(examples: DataFrame, network: Network, steps: int, rate: float, eps
     """
     check_shipment([network])
     with shards.packed(examples, network.inputs) as stored:
-        if not stored.parts:
+        if not stored.n_rows:
             return None
-        n_rows, adam, losses = stored.parts[ALL_ROWS].n_rows, Adam.start(network), []
+        n_rows, adam, losses = stored.n_rows, Adam.start(network), []
         for _ in range(steps):
             totals = stored.total(partial(_loss_and_gradient, network))
             losses.append(totals["loss"].item() / n_rows)
@@ -73,7 +75,7 @@ def refit_output_layer(examples: DataFrame, network: Network, l2: float) -> Netw
 
     check_shipment([network])
     with shards.packed(examples, hidden_and_one) as stored:
-        if not stored.parts:
+        if not stored.n_rows:
             return None
         solution = _minimise_logistic_loss(stored, network.widths[-2] + 1, l2)
     return Network.from_layers([*network.layers()[:-1], (solution[:-1, None], solution[-1:])], network.scaler)
@@ -82,13 +84,13 @@ def refit_output_layer(examples: DataFrame, network: Network, l2: float) -> Netw
 def daily_backtest(examples: DataFrame, network: Network, recipe: Recipe) -> DataFrame:
     """Per ``visit_date``, the loss of the unchanged network beside that of a copy trained on each earlier date in turn.
 
-    Every date is a part of its own, so a day's training reads only that day, on as many tasks as it needs.
+    Every date is a part of its own, so a day's training reads only that day.
     """
     spark, rows = examples.sparkSession, []
     by_day = examples.select(F.col("visit_date").cast("string").alias("part"), "features", "label")
     with (
         storage.temporary_folder(spark, "numbered") as folder,
-        shards.dealt(splits.with_row_ids(by_day, folder), network.inputs, recipe.shard_rows, recipe.seed) as days,
+        shards.dealt(splits.with_row_ids(by_day, folder), recipe) as days,
     ):
         retrained = _networks_at_dawn(days, network, recipe)
         for shipment in shipments(retrained, lambda day: [retrained[day]]):
@@ -101,7 +103,8 @@ def _networks_at_dawn(days: Shards, network: Network, recipe: Recipe) -> dict[st
     progress, networks, yesterday = Progress.start(network), {}, None
     for number, day in enumerate(sorted(days.parts)):
         if yesterday:
-            trainer = Trainer(days, replace(recipe, seed=recipe.seed + number), part=yesterday)
+            nightly = replace(recipe, seed=recipe.seed + number, save_every=_NEVER)
+            trainer = Trainer(days, nightly, part=yesterday)
             progress = trainer.finish(Progress(progress.network, progress.adam))
         networks[day], yesterday = progress.network, day
     return networks
@@ -111,7 +114,8 @@ def _compare(days: Shards, frozen: Network, retrained: Mapping[str, Network]) ->
     """The backtest's rows for the days in ``retrained``, from one pass."""
 
     def sums(shard: Shard) -> Totals:
-        losses = (_loss(network, shard)["loss"] for network in (frozen, retrained[shard.part]))
+        scaled = replace(shard, inputs=frozen.inputs(shard.inputs))
+        losses = (_loss(network, scaled)["loss"] for network in (frozen, retrained[shard.part]))
         return {shard.part: [len(shard.labels), shard.labels.sum(), *losses]}
 
     return [
@@ -146,9 +150,9 @@ def _logistic_terms(weights: np.ndarray, shard: Shard) -> Totals:
     }
 
 
-def _minimise_logistic_loss(stored: Shards, size: int, l2: float) -> np.ndarray:
+def _minimise_logistic_loss(stored: PackedRows, size: int, l2: float) -> np.ndarray:
     """Newton's method from zero, halving any step that does not lower the penalised mean loss."""
-    n_rows = stored.parts[ALL_ROWS].n_rows
+    n_rows = stored.n_rows
     weights, step, lowest = np.zeros(size), np.zeros(size), np.inf
     for _ in range(_MAX_NEWTON_PASSES):
         trial = weights - step

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from visitsift.ml.network import Network, cross_entropy, sigmoid
@@ -48,7 +49,7 @@ def measure_epochs(shards: Shards, networks: Mapping[int, Network], splits: Sequ
                     "epoch": np.full(n_rows, epoch, np.int32),
                     "split": pa.repeat(shard.part, n_rows),
                     "label": shard.labels,
-                    "score": sigmoid(network.logits(shard.inputs)),
+                    "score": sigmoid(network.logits(network.inputs(shard.inputs))),
                 }
             )
 
@@ -60,15 +61,12 @@ def measure_epochs(shards: Shards, networks: Mapping[int, Network], splits: Sequ
     return history
 
 
-def report_batches(spark: SparkSession, batches: Mapping[int, np.ndarray]) -> list[Measurement]:
-    """``BATCH_REPORT`` rows for the ``(label, logit)`` matrix of each step. A matrix is the size of one batch."""
-    labels, logits = np.concatenate(list(batches.values())).T
-    steps = np.repeat(list(batches), [len(batch) for batch in batches.values()])
-    losses = cross_entropy(logits, labels)
-    columns = {"step": steps, "label": labels.astype(np.int32), "score": sigmoid(logits)}
-    scores = spark.createDataFrame(pa.table(columns)).coalesce(1)
-    measured = _measurements(ranking.per_class_report(scores, ["step"], small_groups=True))
-    reports = [row | {"loss": float(losses[steps == row["step"]].mean())} for row in measured]
+def report_batch(spark: SparkSession, step: int, batch: np.ndarray) -> list[Measurement]:
+    """``BATCH_REPORT`` rows for the ``(label, logit)`` matrix of one step's batch."""
+    labels, logits = batch.T
+    scores = spark.createDataFrame(pa.table({"label": labels.astype(np.int32), "score": sigmoid(logits)})).coalesce(1)
+    measured = ranking.per_class_report(scores.withColumn("step", F.lit(step)), ["step"], small_groups=True)
+    reports = [row | {"loss": float(cross_entropy(logits, labels).mean())} for row in _measurements(measured)]
     for row in reports:
         logger.info("%s", _describe(row))
     return reports

@@ -39,7 +39,8 @@ class Recipe:
         outputs: 1 for a sigmoid output, 2 for a two-class softmax.
         standardize: Fit a scaler on the training rows and store it in the model.
         learning_rate, epsilon: Adam's step size and the constant in its denominator.
-        batch_size: Rows per step.
+        batch_size: Rows per step, at any size of data.
+        workers: Tasks that share each batch. For more throughput, raise this together with ``batch_size``.
         epochs: Passes over the training rows, which are reshuffled for each.
         batches_cross_epochs: Fill an epoch's last batch from the next epoch instead of leaving it short.
         initializer: ``glorot_uniform``, ``he_normal``, or ``truncated_normal`` with unit deviation.
@@ -49,7 +50,7 @@ class Recipe:
         measure_train_rows: After each epoch, measure on the training rows as well as on the validation rows.
         report_every: Steps between reports on the batch just trained. The last step is reported too.
         save_every: Steps between saves. None saves after every epoch. The end of a fit is always saved.
-        shard_rows: About the most rows that one task holds and trains on.
+        shard_rows: The most rows that a worker holds at a time, unless its share of one batch is more.
         seed: Fixes the starting weights, the order of rows and dropout.
     """
 
@@ -60,6 +61,7 @@ class Recipe:
     learning_rate: float = 0.001
     epsilon: float = 1e-7
     batch_size: int = 2048
+    workers: int = 8
     epochs: int = 3
     batches_cross_epochs: bool = False
     initializer: str = "glorot_uniform"
@@ -69,7 +71,7 @@ class Recipe:
     measure_train_rows: bool = False
     report_every: int | None = None
     save_every: int | None = None
-    shard_rows: int = 1 << 17
+    shard_rows: int = 1 << 16
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -80,7 +82,7 @@ class Recipe:
         if self.initializer not in _INITIALIZERS:
             raise ValueError(f"initializer must be one of {sorted(_INITIALIZERS)}")
         intervals = (count for count in (self.patience, self.report_every, self.save_every) if count is not None)
-        if min(*self.hidden, self.batch_size, self.epochs, self.shard_rows, *intervals) < 1:
+        if min(*self.hidden, self.batch_size, self.workers, self.epochs, self.shard_rows, *intervals) < 1:
             raise ValueError("widths, sizes and intervals must be at least 1")
 
     def new_network(self, scaler: Scaler | None = None) -> Network:

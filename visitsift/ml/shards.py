@@ -1,59 +1,73 @@
 """Examples packed for many passes.
 
-Iterative fitting reads the same rows again and again. They are therefore converted once into *shards*: dense matrices
-of bounded size, one per Parquet file on shared storage. A pass then costs no parsing and no shuffle, and a lost
-executor costs only a second read of its files. Shards belong to named *parts*, such as the training and the validation
-rows, and a pass reads only the parts it asks for.
+Iterative fitting reads the same rows again and again. They are therefore parsed once and stored on shared storage, one
+small Parquet row of raw doubles per example, which tasks stream in Arrow batches. A pass then costs no parsing and no
+shuffle, and a lost executor costs only a second read of its files.
+
+For stochastic training the rows are *dealt*. Each named *part*, such as the training or the validation rows, is put in
+a random order and cut into *stripes* of whole batches, and each stripe into one *shard* of bounded size per worker.
 """
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 from visitsift.functions import labels
 from visitsift.functions.columns import random_key
+from visitsift.ml.recipes import Recipe
 from visitsift.ml.scoring import feature_matrix
-from visitsift.schemas import struct
+from visitsift.operators import ordering
+from visitsift.operators.scaling import MAGNIFIER, Scaler
+from visitsift.schemas import N_FEATURES
 from visitsift.sources import storage
-from visitsift.sources.tables import local_table
-
-ALL_ROWS = "all"
 
-# Up to this many shards divide one batch among them, so each still gets enough rows for efficient matrix products.
-TEAM_SIZE = 8
-
-_MIN_SHARD_ROWS = 256
-_PACKED_SHARD_ROWS = 1 << 15
 _CONVERSION_ROWS = 2048
 _FULL_SHARDS_PER_PACKING_TASK = 4
 
-# Results are added up in groups of this many shard numbers, until so few are left that they can be collected.
+# Results are added up in groups of this many, until so few are left that they can be collected.
 _FAN_IN = 32
 
-_SHARD_SCHEMA = "part string, number int, n_rows int, dtype string, inputs binary, labels binary"
-_SHARD_COUNTS = struct(part=StringType(), n_shards=LongType())
+_ROW_SCHEMA = "inputs binary, label tinyint"
+_DEALT_SCHEMA = f"{_ROW_SCHEMA}, part int, number int"
 _PARTIAL_SCHEMA = "name string, number int, amounts binary"
+_MEMORY_ONLY = StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deserialized=True)
 
-Prepare = Callable[[np.ndarray], np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 Totals = Mapping[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Part:
+    """The size of a part and how it was dealt. Stripes differ by at most a batch; only the last has a short one."""
+
     n_rows: int
-    n_shards: int
+    batch_size: int
+    workers: int
+    n_stripes: int
+
+    @classmethod
+    def of(cls, n_rows: int, recipe: Recipe) -> "Part":
+        return cls(n_rows, recipe.batch_size, recipe.workers, -(-n_rows // _most_stripe_rows(recipe)))
+
+    def stripe_rows(self) -> np.ndarray:
+        n_batches = -(-self.n_rows // self.batch_size)
+        starts = np.arange(self.n_stripes) * n_batches // self.n_stripes * self.batch_size
+        return np.diff(starts, append=self.n_rows)
 
 
 @dataclass(frozen=True, eq=False)
 class Shard:
-    """What one task works on: a matrix with a row per example, and their 0/1 labels."""
+    """What a task works on at a time: a matrix with a row per example, and their 0/1 labels."""
 
     part: str
     number: int
@@ -62,7 +76,7 @@ class Shard:
 
 
 class Shards:
-    """Stored shards, and passes over them."""
+    """Dealt rows, and passes over them. Shard ``number`` is worker ``number % workers`` of its stripe."""
 
     def __init__(self, spark: SparkSession, folder: str, parts: Mapping[str, Part]):
         self.spark = spark
@@ -70,172 +84,209 @@ class Shards:
         self._folder = folder
         self._read_before: dict[tuple[str, ...], DataFrame] = {}
 
-    def map(self, work: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str, parts: Sequence[str]) -> DataFrame:
-        """The rows that ``work`` yields for each shard of the parts."""
+    def map(
+        self,
+        work: Callable[[Shard], Iterable[pa.RecordBatch]],
+        schema: str,
+        parts: Sequence[str],
+        stripe: int | None = None,
+    ) -> DataFrame:
+        """The rows that ``work`` yields for each shard of the parts, or of one stripe of them."""
+        names = list(self.parts)
 
-        def over_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_struct_array():
-                    yield from work(_unpack(row))
+        def over_shards(batches: Batches) -> Batches:
+            for (part, number), pieces in groupby(_shard_pieces(batches), itemgetter(0)):
+                yield from work(_unpack(names[part], number, pa.concat_batches([rows for _, rows in pieces])))
 
-        return self._read(tuple(parts)).mapInArrow(over_shards, schema)
+        return self._read(parts, stripe).mapInArrow(over_shards, schema)
 
-    def total(self, work: Callable[[Shard], Totals], parts: Sequence[str] = (ALL_ROWS,)) -> Totals:
-        """Add up, name by name, the vectors that ``work`` returns for each shard of the parts.
+    def total(self, work: Callable[[Shard], Totals], parts: Sequence[str], stripe: int | None = None) -> Totals:
+        """Add up, name by name, the vectors that ``work`` returns for each shard.
 
-        Many shards are added in a tree of shuffles. Additions follow the shards' numbers, so it makes no difference
-        which task finishes first or has to be repeated.
+        Additions follow the shards' numbers, so it makes no difference which task finishes first or is repeated.
         """
+        count = max(self.parts[name].workers * (self.parts[name].n_stripes if stripe is None else 1) for name in parts)
 
         def partials(shard: Shard) -> list[pa.RecordBatch]:
-            return [_partial(name, shard.number, amounts) for name, amounts in work(shard).items()]
+            return [_partial(name, shard.number % count, amounts) for name, amounts in work(shard).items()]
+
+        return _sum_partials(self.map(partials, _PARTIAL_SCHEMA, parts, stripe), count)
 
-        rows = self.map(partials, _PARTIAL_SCHEMA, parts)
-        remaining = max(self.parts[part].n_shards for part in parts)
-        while remaining > _FAN_IN:
-            branches = rows.withColumn("branch", F.floor(F.col("number") / _FAN_IN))
-            rows = branches.groupBy("name", "branch").applyInArrow(_merge_branch, _PARTIAL_SCHEMA)
-            remaining = -(-remaining // _FAN_IN)
-        return _add_up(rows.toArrow())
+    def scaler(self, part: str) -> Scaler:
+        """The mean and population deviation of each feature. A constant one has exactly its value, and scale 1."""
+        # Deviations from one of the rows are small enough not to cancel, and zero only if the feature is constant.
+        origin = np.frombuffer(self._scan([f"{self._path(part)}/stripe=0/number=0"]).first().inputs)
+
+        def sums(shard: Shard) -> Totals:
+            deviations = (shard.inputs - origin) * MAGNIFIER
+            return {"first": deviations.sum(axis=0), "second": np.square(deviations).sum(axis=0)}
+
+        totals = self.total(sums, [part])
+        first, second = (totals[name] / self.parts[part].n_rows for name in ("first", "second"))
+        deviation = np.maximum(np.sqrt(np.maximum(second - first**2, 0)) / MAGNIFIER, sys.float_info.min)
+        return Scaler(origin + first / MAGNIFIER, np.where(second > 0, deviation, 1.0))
 
     def close(self) -> None:
         for stored in self._read_before.values():
             stored.unpersist()
 
-    def _read(self, parts: tuple[str, ...]) -> DataFrame:
-        """Parts that are asked for again stay in memory as far as they fit. The rest is read from the files."""
-        stored = self._read_before.get(parts)
+    def _read(self, parts: Sequence[str], stripe: int | None) -> DataFrame:
+        """Whole parts that are asked for again stay in memory as far as they fit. A stripe lists only its own files."""
+        if stripe is not None and any(self.parts[name].n_stripes > 1 for name in parts):
+            return self._scan([f"{self._path(name)}/stripe={stripe}" for name in parts])
+        stored = self._read_before.get(tuple(parts))
         if stored is None:
-            folders = (f"{self._folder}/of={part}" for part in parts)
-            stored = self._read_before[parts] = self.spark.read.schema(_SHARD_SCHEMA).parquet(*folders)
+            stored = self._read_before[tuple(parts)] = self._scan(list(map(self._path, parts)))
         elif not stored.is_cached:
-            stored.persist(StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deserialized=True))
+            stored.persist(_MEMORY_ONLY)
         return stored
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{_DEALT_SCHEMA}, stripe int").option("basePath", self._folder)
+        return reader.parquet(*paths).drop("stripe")
+
+    def _path(self, part: str) -> str:
+        return f"{self._folder}/part={list(self.parts).index(part)}"
+
+
+class PackedRows:
+    """Rows in no particular order, for sums in which order plays no role."""
+
+    def __init__(self, rows: DataFrame):
+        self.n_rows = rows.count()
+        self._n_tasks = rows.rdd.getNumPartitions()
+        self._rows = rows.persist(_MEMORY_ONLY)
+
+    def total(self, work: Callable[[Shard], Totals]) -> Totals:
+        """Add up, name by name, the vectors that ``work`` returns for each block of rows. A task sends one sum."""
+
+        def add_up_task(batches: Batches) -> Batches:
+            task, sums = TaskContext.get().partitionId(), {}
+            for batch in filter(len, batches):
+                for name, amounts in work(_unpack("", task, batch)).items():
+                    sums[name] = sums.get(name, 0.0) + amounts
+            return (_partial(name, task, amounts) for name, amounts in sums.items())
+
+        return _sum_partials(self._rows.mapInArrow(add_up_task, _PARTIAL_SCHEMA), self._n_tasks)
+
+    def close(self) -> None:
+        self._rows.unpersist()
+
 
 @contextmanager
-def dealt(
-    examples: DataFrame, prepare: Prepare, shard_rows: int, seed: int, single_precision: Collection[str] = ()
-) -> Iterator[Shards]:
-    """Deal ``(row_id, part, features, label)`` rows at random into shards of ``prepare(vectors)``.
+def dealt(examples: DataFrame, recipe: Recipe) -> Iterator[Shards]:
+    """Deal ``(row_id, part, features, label)`` rows for the recipe's workers, in one shuffle.
 
-    Every shard is a fair sample of its part, as stochastic training needs. The unique ``row_id`` decides where a row
-    goes, so copies of one row are spread like any others. The number of shards follows from the data alone.
+    The unique ``row_id`` decides where a row goes, so every shard is a fair sample of its part and copies of one row
+    are spread like any others. The result serves any recipe with these workers whose batch size divides this one's.
     """
-    spark = examples.sparkSession
-    parts = {name: Part(n_rows, _shard_count(n_rows, shard_rows)) for name, n_rows in _count_parts(examples).items()}
-
-    def pack(rows: pa.Table) -> pa.Table:
-        part, number = rows["part"][0].as_py(), rows["number"][0].as_py()
-        dtype = np.float32 if part in single_precision else np.float64
-        shard = _convert(rows.sort_by("key"), part, number, prepare, dtype)
-        if len(shard.labels) < len(rows):
-            raise ValueError("some examples have unreadable features")
-        return pa.Table.from_batches([_pack(shard)])
+    spark, keyed = examples.sparkSession, examples.withColumn("key", random_key("row_id", "deal", recipe.seed))
+    parts, first_keys = _plan_shards(keyed, recipe)
+    names = pa.array(list(parts), pa.string())
+
+    def pack(batches: Batches) -> Batches:
+        for rows in _in_slices(batches):
+            vectors, readable = feature_matrix(rows["features"])
+            if not readable.all():
+                raise ValueError("some examples have unreadable features")
+            part, key = pc.index_in(rows["part"], names).to_numpy(), rows["key"].to_numpy()
+            number = np.empty(len(rows), np.int32)
+            for place in np.unique(part):
+                number[part == place] = np.searchsorted(first_keys[place], key[part == place], "right") - 1
+            yield pa.record_batch(_pack(vectors, rows["label"]) | {"part": part, "number": number, "key": key})
 
     with storage.temporary_folder(spark, "shards") as folder:
         if parts:
-            counts = [{"part": name, "n_shards": part.n_shards} for name, part in parts.items()]
-            tasks = _packing_tasks(spark, parts.values(), shard_rows)
-            shards = (
-                examples.join(F.broadcast(local_table(spark, counts, _SHARD_COUNTS)), "part")
-                .withColumn("key", random_key("row_id", "deal", seed))
-                .withColumn("number", F.pmod("key", "n_shards"))
-                .withColumn("task", F.pmod(F.hash("part") + F.col("number"), F.lit(tasks)).cast("int"))
-                .repartitionById(tasks, "task")
-                .groupBy("task", "part", "number")
-                .applyInArrow(pack, _SHARD_SCHEMA)
+            n_rows = sum(part.n_rows for part in parts.values())
+            tasks = n_rows // (recipe.shard_rows * _FULL_SHARDS_PER_PACKING_TASK)
+            tasks = min(max(tasks, spark.sparkContext.defaultParallelism), sum(map(len, first_keys)))
+            rows = (
+                keyed.select("features", "label", "part", "key")
+                .mapInArrow(pack, f"{_DEALT_SCHEMA}, key long")
+                .withColumn("stripe", F.floor(F.col("number") / recipe.workers))
+                .repartitionById(tasks, F.col("part") * recipe.workers + F.col("number"))
+                .sortWithinPartitions("part", "stripe", "number", "key")
             )
-            _write(shards, folder)
+            # A file of one row group is never divided between tasks.
+            group_bytes = 2 * 8 * N_FEATURES * _most_stripe_rows(recipe) // recipe.workers + (1 << 20)
+            options = {"parquet.enable.dictionary": False, "parquet.block.size": group_bytes, "maxRecordsPerFile": 0}
+            rows.write.partitionBy("part", "stripe", "number").options(**options).parquet(folder)
         with closing(Shards(spark, folder, parts)) as stored:
             yield stored
 
 
 @contextmanager
-def packed(examples: DataFrame, prepare: Prepare) -> Iterator[Shards]:
-    """Pack ``(features, label)`` rows where they are, without a shuffle, for sums in which order plays no role.
-
-    The rows with readable features form the part ``ALL_ROWS``, which is absent if there are none.
-    """
-    spark = examples.sparkSession
+def packed(examples: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) -> Iterator[PackedRows]:
+    """Store ``prepare(vectors)`` of the readable ``(features, label)`` rows where they are, without a shuffle."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _regroup(batches, _PACKED_SHARD_ROWS):
-            shard = _convert(rows, ALL_ROWS, TaskContext.get().partitionId(), prepare, np.float64)
-            if len(shard.labels):
-                yield _pack(shard)
+    def pack(batches: Batches) -> Batches:
+        for rows in _in_slices(batches):
+            vectors, readable = feature_matrix(rows["features"])
+            yield pa.record_batch(_pack(prepare(vectors), rows["label"].filter(readable)))
 
+    spark, rows = examples.sparkSession, examples.select("features", "label").mapInArrow(pack, _ROW_SCHEMA)
     with storage.temporary_folder(spark, "shards") as folder:
-        _write(examples.select("features", "label").mapInArrow(pack, _SHARD_SCHEMA), folder)
-        n_rows, last = spark.read.schema(_SHARD_SCHEMA).parquet(folder).agg(F.sum("n_rows"), F.max("number")).first()
-        with closing(Shards(spark, folder, {ALL_ROWS: Part(n_rows, last + 1)} if n_rows else {})) as stored:
+        rows.write.options(**{"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}).parquet(folder)
+        with closing(PackedRows(spark.read.schema(_ROW_SCHEMA).parquet(folder))) as stored:
             yield stored
 
 
-def _count_parts(examples: DataFrame) -> dict[str, int]:
-    """The size of each part. Parts are splits or calendar days, so their number does not grow with the rows."""
-    counts = examples.groupBy("part").agg(F.count("*"), F.count_if(labels.is_class(F.col("label"))))
-    found = sorted(counts.collect())
-    if unusable := sum(n_rows - n_labelled for _, n_rows, n_labelled in found):
+def _most_stripe_rows(recipe: Recipe) -> int:
+    return max(recipe.workers * recipe.shard_rows // recipe.batch_size, 1) * recipe.batch_size
+
+
+def _plan_shards(keyed: DataFrame, recipe: Recipe) -> tuple[dict[str, Part], list[np.ndarray]]:
+    """The parts, and for each the smallest key of every shard, from an exact ranking of the keys alone."""
+    batch, workers, most = recipe.batch_size, recipe.workers, _most_stripe_rows(recipe)
+    keys = keyed.select("part", "key", labels.is_class(F.col("label")).alias("labelled"), F.lit(1).alias("rows"))
+    ranked = ordering.running_totals(keys, "key", ["rows"], ordering.random_key_cuts(keyed.sparkSession), ["part"])
+    numbered = ranked.selectExpr(
+        "*",
+        f"(rows_total + {batch - 1}) div {batch} AS n_batches",
+        f"(rows_total + {most - 1}) div {most} AS n_stripes",
+        f"(((rows_through - 1) div {batch} + 1) * n_stripes - 1) div n_batches AS stripe",
+        f"stripe * n_batches div n_stripes * {batch} AS stripe_start",
+        f"least((stripe + 1) * n_batches div n_stripes * {batch}, rows_total) - stripe_start AS stripe_rows",
+        "rows_through - 1 - stripe_start AS place",
+        # The first ``stripe_rows % workers`` shards of a stripe have one row more than the others.
+        f"place div (stripe_rows div {workers} + 1) AS if_longer",
+        f"(place - stripe_rows % {workers}) div greatest(stripe_rows div {workers}, 1) AS if_shorter",
+        f"stripe * {workers} + greatest(if_longer, if_shorter) AS number",
+    )
+    figures = (F.min("key").alias("first_key"), F.count("*").alias("n_rows"), F.count_if("labelled").alias("labelled"))
+    found = numbered.groupBy("part", "number").agg(*figures).toArrow().to_pandas().sort_values("number")
+    if unusable := found["n_rows"].sum() - found["labelled"].sum():
         raise ValueError(f"{unusable} examples have a label other than 0 or 1")
-    return {part: n_rows for part, n_rows, _ in found}
+    by_part = list(found.groupby("part"))
+    parts = {name: Part.of(int(own["n_rows"].sum()), recipe) for name, own in by_part}
+    return parts, [own["first_key"].to_numpy() for _, own in by_part]
 
 
-def _shard_count(n_rows: int, shard_rows: int) -> int:
-    """Whole teams of shards that stay within ``shard_rows``, or part of one team if there are very few rows."""
-    needed = -(-n_rows // shard_rows)
-    if needed > TEAM_SIZE:
-        return -(-needed // TEAM_SIZE) * TEAM_SIZE
-    return max(needed, min(TEAM_SIZE, n_rows // _MIN_SHARD_ROWS))
+def _in_slices(batches: Batches) -> Batches:
+    """Converting a slice at a time keeps the intermediate results in the CPU cache."""
+    for batch in batches:
+        yield from (batch.slice(start, _CONVERSION_ROWS) for start in range(0, len(batch), _CONVERSION_ROWS))
 
 
-def _packing_tasks(spark: SparkSession, parts: Collection[Part], shard_rows: int) -> int:
-    for_size = sum(part.n_rows for part in parts) // (shard_rows * _FULL_SHARDS_PER_PACKING_TASK)
-    return min(sum(part.n_shards for part in parts), max(for_size, spark.sparkContext.defaultParallelism))
+def _shard_pieces(batches: Batches) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        shard = np.column_stack([batch["part"], batch["number"]])
+        changes = np.flatnonzero(np.diff(shard, axis=0).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield tuple(shard[start].tolist()), batch.slice(start, end - start)
 
 
-def _regroup(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    waiting = []
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= n_rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _write(shards: DataFrame, folder: str) -> None:
-    writer = shards.withColumn("of", F.col("part")).write.partitionBy("of")
-    writer.option("maxRecordsPerFile", 1).option("parquet.enable.dictionary", False).parquet(folder)
-
-
-def _convert(rows: pa.Table, part: str, number: int, prepare: Prepare, dtype: type) -> Shard:
-    """The readable rows as a shard. Going slice by slice keeps the intermediate results in the CPU cache."""
-    inputs, truths = [], []
-    for batch in rows.to_batches(_CONVERSION_ROWS):
-        vectors, readable = feature_matrix(batch["features"])
-        inputs.append(prepare(vectors).astype(dtype))
-        truths.append(batch["label"].to_numpy()[readable].astype(np.int8))
-    return Shard(part, number, np.concatenate(inputs), np.concatenate(truths))
-
-
-def _pack(shard: Shard) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "part": [shard.part],
-            "number": pa.array([shard.number], pa.int32()),
-            "n_rows": pa.array([len(shard.labels)], pa.int32()),
-            "dtype": [shard.inputs.dtype.str],
-            "inputs": [shard.inputs.tobytes()],
-            "labels": [shard.labels.tobytes()],
-        }
-    )
+def _pack(inputs: np.ndarray, truths: pa.Array) -> dict[str, pa.Array]:
+    row_type, content = pa.binary(8 * inputs.shape[1]), pa.py_buffer(np.ascontiguousarray(inputs, np.float64).ravel())
+    rows = pa.FixedSizeBinaryArray.from_buffers(row_type, len(inputs), [None, content])
+    return {"inputs": rows.cast(pa.binary()), "label": truths.cast(pa.int8())}
 
 
-def _unpack(row: pa.StructScalar) -> Shard:
-    inputs = np.frombuffer(row["inputs"].as_buffer(), row["dtype"].as_py()).reshape(row["n_rows"].as_py(), -1)
-    return Shard(row["part"].as_py(), row["number"].as_py(), inputs, np.frombuffer(row["labels"].as_buffer(), np.int8))
+def _unpack(part: str, number: int, rows: pa.RecordBatch) -> Shard:
+    column = rows["inputs"]
+    _, offsets, content = column.buffers()
+    start, end = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(column.type) else np.int32)[[0, len(rows)]]
+    return Shard(part, number, np.frombuffer(content[start:end]).reshape(len(rows), -1), rows["label"].to_numpy())
 
 
 def _partial(name: str, number: int, amounts: np.ndarray) -> pa.RecordBatch:
@@ -243,6 +294,15 @@ def _partial(name: str, number: int, amounts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"name": [name], "number": pa.array([number], pa.int32()), "amounts": [content]})
 
 
+def _sum_partials(partials: DataFrame, count: int) -> Totals:
+    """Many partial sums, numbered below ``count``, are added in a tree of shuffles."""
+    while count > _FAN_IN:
+        branches = partials.withColumn("branch", F.floor(F.col("number") / _FAN_IN))
+        partials = branches.groupBy("name", "branch").applyInArrow(_merge_branch, _PARTIAL_SCHEMA)
+        count = -(-count // _FAN_IN)
+    return _add_up(partials.toArrow())
+
+
 def _merge_branch(partials: pa.Table) -> pa.Table:
     ((name, amounts),) = _add_up(partials).items()
     return pa.Table.from_batches([_partial(name, partials["branch"][0].as_py(), amounts)])

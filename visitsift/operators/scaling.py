@@ -13,7 +13,7 @@ CLIP_BOUND = 5.0
 
 # Squares of deviations below 1e-154 vanish in a double. Magnifying by a power of two changes no digit, moves that limit
 # to 1e-259, and still leaves room to sum the squares of the largest readable values.
-_MAGNIFIER = 2.0**350
+MAGNIFIER = 2.0**350
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,7 +43,7 @@ def feature_statistics(rows: DataFrame, vector: str = "vector") -> DataFrame:
     The scale is the population standard deviation. A constant feature has exactly its value as mean, and scale 1.
     """
     value = F.col("value")
-    deviation = F.greatest(F.stddev_pop(value * _MAGNIFIER) / _MAGNIFIER, F.lit(sys.float_info.min))
+    deviation = F.greatest(F.stddev_pop(value * MAGNIFIER) / MAGNIFIER, F.lit(sys.float_info.min))
     scale = F.when(F.min(value) == F.max(value), 1.0).otherwise(deviation)
     return _by_position(rows, vector).agg(F.count("*").alias("n"), _mean(value).alias("mean"), scale.alias("scale"))
 

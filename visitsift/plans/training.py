@@ -1,5 +1,7 @@
 """Fit, adapt and choose networks."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +9,9 @@ from pyspark.sql import functions as F
 
 from visitsift.functions import times
 from visitsift.jobs import training
-from visitsift.ml import adaptation
-from visitsift.ml.classifier import SpamClassifier
-from visitsift.ml.model import SpamModel
-from visitsift.ml.recipes import PRESETS, SHALLOW, Recipe, model_name
+from visitsift.ml import adaptation, shards
+from visitsift.ml.classifier import fit_dealt
+from visitsift.ml.recipes import PRESETS, SHALLOW, model_name
 from visitsift.ml.registry import ModelRegistry
 from visitsift.operators import metrics, ranking, splits
 from visitsift.plans.inputs import labeled_examples, writable_registry
@@ -54,8 +55,8 @@ def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shallow network's loss and nine quality figures after each epoch, on all train and all validation rows."""
-    with splits.temporary_split(labeled_examples(spark, data_dir)) as examples:
-        return _fit(examples, replace(SHALLOW, measure_train_rows=True)).summary.history
+    with _split_and_dealt(spark, data_dir) as (_, dealt):
+        return fit_dealt(dealt, replace(SHALLOW, measure_train_rows=True)).summary.history
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +67,8 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     recipe, name = replace(SHALLOW, epochs=100, patience=10), model_name("shallow")
     registry = ModelRegistry(spark, storage.scratch_folder(spark, "registry"))
-    with splits.temporary_split(labeled_examples(spark, data_dir)) as examples:
-        model = _fit(examples, recipe)
+    with _split_and_dealt(spark, data_dir) as (examples, dealt):
+        model = fit_dealt(dealt, recipe)
         registry.publish(name, model.network)
         validation = registry.load(name).transform(examples.where(F.col("split") == splits.VALIDATION))
         restored = metrics.summary(validation, ["split"]).first().pr_auc
@@ -84,11 +85,11 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss per epoch of an unbroken fit, beside one that stops after epoch 1 and restarts from its save."""
     saves = storage.scratch_folder(spark, "saves")
-    with splits.temporary_split(labeled_examples(spark, data_dir)) as examples:
-        unbroken = _fit(examples, SHALLOW, f"{saves}/unbroken").summary.history
-        _fit(examples, replace(SHALLOW, epochs=1), f"{saves}/stopped")
-        resumed = _fit(examples, SHALLOW, f"{saves}/stopped").summary.history
-        n_train = splits.split_sizes(examples.count())[splits.TRAIN]
+    with _split_and_dealt(spark, data_dir) as (_, dealt):
+        unbroken = fit_dealt(dealt, SHALLOW).summary.history
+        fit_dealt(dealt, replace(SHALLOW, epochs=1), saves)
+        resumed = fit_dealt(dealt, SHALLOW, saves).summary.history
+        n_train = dealt.parts[splits.TRAIN].n_rows
     return unbroken.join(resumed, "epoch").select(
         "epoch",
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -130,5 +131,10 @@ def _train(spark: SparkSession, data_dir: str, preset: str) -> training.Trained:
     return training.train_from_file(train_path, registry, model_name(preset), PRESETS[preset], folder)
 
 
-def _fit(examples: DataFrame, recipe: Recipe, save_dir: str | None = None) -> SpamModel:
-    return SpamClassifier(recipe=recipe, idCol="row_id", splitCol="split", saveDir=save_dir).fit(examples)
+@contextmanager
+def _split_and_dealt(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, shards.Shards]]:
+    """The examples with their split, and their train and validation rows dealt for the shallow network."""
+    with splits.temporary_split(labeled_examples(spark, data_dir)) as examples:
+        used = examples.where(F.col("split") != splits.TEST).withColumnRenamed("split", "part")
+        with shards.dealt(used, SHALLOW) as dealt:
+            yield examples, dealt
