@@ -31,7 +31,7 @@ def train_and_serve(
     The topics are on the Kafka ``servers``, or are folders if there are none. The stream runs at the interval
     ``every``, or until the input is drained. A restart with the same arguments finds its state under
     ``model_folder/runs``: it finishes an interrupted fit, keeps a registered version and resumes the stream. If the
-    training file has changed in size, it trains a new version and resumes the stream with that.
+    training file has changed, it trains a new version and resumes the stream with that.
     """
     training = _run_folder(model_folder, "training", preset, storage.describe(spark, train_path))
     scoring = _run_folder(model_folder, "scoring", input_topic, output_topic)

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -144,9 +145,10 @@ def reserve(spark: SparkSession, folder: str, purpose: str) -> None:
 
 
 def describe(spark: SparkSession, path: str) -> str:
-    """An input's path and size, which tell a rerun from a run on new data."""
-    files, size = measure(spark, path)
-    return f"{path} ({files} files, {size} bytes)"
+    """An input's path and a digest of its files' names, lengths and times, which tell a rerun from a run on new data."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return f"{path} ({count} files, digest {digest})"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
