@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import column, rows_of, run_sql
+from visitsift.operators import sketches
 from visitsift.plans import evaluation, evaluation_sql, preparation, replies, scoring, shared_sql
 
 
@@ -57,6 +58,17 @@ def test_flagged_reach(spark, data_dir):
     assert all(found[day]["n_flagged"] == exact[day]["n_flagged"] for day in exact)
 
 
+def test_distinct_counts_do_not_change_with_copies_or_partitions(spark):
+    days = "explode(filter(array(100, 1600, 2000, 5000, 20000), size -> id < size)) AS day"
+    rows = spark.range(20_000, numPartitions=1).selectExpr("string(id) AS user_id", "string(id % 5000) AS item_id", days)
+    once, *others = (
+        sorted(sketches.distinct_counts(variant, {"users": "user_id", "items": "item_id"}, ["day"]).drop("n").collect())
+        for variant in (rows, rows.union(rows), rows.repartition(3), rows.repartition(40))
+    )
+    assert others == [once] * 3
+    assert once[-1] == pytest.approx((20_000, 20_000, 5000), rel=0.03)
+
+
 def test_reply_delay_percentiles(spark, data_dir):
     sql = f"""SELECT asked::DATE AS sent_date, floor((epoch_us(answered) - epoch_us(asked)) / 1000) AS delay_ms
         FROM (SELECT uuid, min(sent_at) AS asked FROM {shared_sql.SOUND_VISIT_MESSAGES} GROUP BY uuid)

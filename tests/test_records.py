@@ -57,7 +57,7 @@ def test_a_record_with_a_million_quotes_does_not_overflow_the_stack(spark):
 
 
 def test_odd_text_survives_messages_and_files(spark, folder):
-    pairs = list(product(ODD_TEXT, repeat=2))
+    pairs = list(product([*ODD_TEXT, 'a\0"b', '"\0', "\0\0,"], repeat=2))
     expected = [{"uuid": uuid or None, "data": data or None} for uuid, data in pairs]
     rows = table(spark, schemas.REPLY, pairs)
 

@@ -42,10 +42,14 @@ def distinct_counts(rows: DataFrame, counts: Mapping[str, str], by: Sequence[str
         # The sketch would skip empty text, so it is given a hash of the value.
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _HLL_REGISTER_BITS)
 
+    def estimate(name: str) -> Column:
+        # A sketch's estimate depends on the order of its input until it is united with another full one.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
     sketches = (sketch(column).alias(name) for name, column in counts.items())
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counts)
     lanes = _in_lanes(rows, by).agg(F.count("*").alias("n"), *sketches)
-    return lanes.groupBy(*by).agg(F.sum("n").alias("n"), *estimates)
+    return lanes.groupBy(*by).agg(F.sum("n").alias("n"), *map(estimate, counts))
 
 
 def _quantiles_of_each(

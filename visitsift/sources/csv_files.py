@@ -20,7 +20,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Such a file cannot be split between tasks. That suits the folders of ``write_csv``, which have a file per task.
     """
-    options = {"escape": '"', "multiLine": True, "lineSep": "\n", "columnNameOfCorruptRecord": _UNPARSED}
+    # Left unset, the character that escapes the escape is NUL, which would then vanish before a quote.
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    options = quoting | {"multiLine": True, "lineSep": "\n", "columnNameOfCorruptRecord": _UNPARSED}
     return spark.read.schema(schema).csv(path, recursiveFileLookup=True, **options)
 
 
