@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import physical_plan
 from visitsift.ml.model import SpamModel
 from visitsift.ml.recipes import SHALLOW
-from visitsift.operators import ranking, replies
+from visitsift.operators import ranking, replies, splits
 from visitsift.sources.topics import FolderTopic
 from visitsift.streaming import scorers
 from visitsift.streaming.runs import StreamRun
@@ -50,6 +50,13 @@ def test_a_burst_of_identical_messages_is_matched_by_many_tasks(rows):
     assert delays.groupBy("delay_ms").count().collect() == [(0, N_ROWS)]
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(rows, folder):
+    numbered = splits.with_row_ids(rows.selectExpr("if(hot, 'hot', string(id)) AS uuid"), f"{folder}/rows")
+    assert numbered.select("row_id").distinct().count() == N_ROWS
+    per_file = numbered.where("uuid = 'hot'").groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.sum("count"), F.max("count") < N_ROWS / 4).first() == (N_ROWS // 3, True)
+
+
 def test_copies_of_a_message_are_dropped_before_they_reach_the_state_store(spark, folder):
     visits, answers = FolderTopic(f"{folder}/visits"), FolderTopic(f"{folder}/replies")
     visits.publish(spark.range(N_ROWS, numPartitions=4).select(F.lit("v,t,u,i,f").alias("payload")))

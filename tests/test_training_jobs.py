@@ -12,7 +12,7 @@ from visitsift.ml import local_steps, shards
 from visitsift.ml.recipes import PRESETS, SHALLOW
 from visitsift.ml.registry import ModelRegistry
 from visitsift.operators import examples, splits
-from visitsift.plans import serving, shared_sql, training
+from visitsift.plans import preparation, serving, shared_sql, training
 from visitsift.sources.tables import read_table, table_path
 
 DEFAULTED_LINES = f"""SELECT coalesce(uuid, '-1') AS uuid, coalesce(label, 0) AS label
@@ -113,6 +113,12 @@ def test_the_train_loss_falls_every_epoch(spark, large_tables):
     assert (np.diff(column(rows[::2], "loss")) < 0).all()
 
 
+def test_splits_and_history_do_not_depend_on_how_rows_lie_in_files(spark, odd_tables, folder):
+    read_table(spark, odd_tables, "labeled_visits").repartition(2).write.parquet(table_path(folder, "labeled_visits"))
+    for query in (preparation.train_val_test_split, training.training_history):
+        assert_same_rows(rows_of(query(spark, folder)), rows_of(query(spark, odd_tables)))
+
+
 @pytest.mark.parametrize("tables", ["large_tables", "odd_tables"])
 def test_early_stopping_delivers_the_best_epoch(spark, request, tables):
     rows = rows_of(training.early_stopping(spark, request.getfixturevalue(tables)).orderBy("epoch"))

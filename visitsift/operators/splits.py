@@ -14,6 +14,8 @@ from visitsift.sources import storage
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 DEFAULT_SEED = 42
 
+_COPIES_PER_RUN = 1024
+
 
 def split_sizes(n_rows: int) -> dict[str, int]:
     """A fifth of the rows for testing, then a fifth of the rest for validation. Fractions go to the held-out sets."""
@@ -23,8 +25,20 @@ def split_sizes(n_rows: int) -> dict[str, int]:
 
 
 def with_row_ids(rows: DataFrame, folder: str) -> DataFrame:
-    """Give every row, copies included, a unique ``row_id``. Storing the result in ``folder`` makes the ids last."""
-    return storage.pinned(rows.withColumn("row_id", F.monotonically_increasing_id()), folder)
+    """Give every row, copies included, its own ``row_id``, and store the result in ``folder``.
+
+    The id is a hash of the row's content and its copy number, so it does not depend on files, cores or row order.
+    Copies are counted before the shuffle, and those of a very frequent row are written out again by many tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_first", F.explode(F.expr(f"sequence(0, _copies - 1, {_COPIES_PER_RUN})")))
+    is_frequent = F.col("_copies") > _COPIES_PER_RUN
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spread = runs.where(~is_frequent).union(runs.where(is_frequent).repartition(tasks, "_first", *rows.columns))
+    last = F.least(F.col("_first") + _COPIES_PER_RUN, "_copies") - 1
+    copies = spread.withColumn("_copy", F.explode(F.sequence("_first", last)))
+    row_id = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns), "_copy")
+    return storage.pinned(copies.select(*rows.columns, row_id.alias("row_id")), folder)
 
 
 @contextmanager
