@@ -1,5 +1,6 @@
 """Write-once folders, batch tables and topics."""
 
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -58,6 +59,26 @@ def test_a_keyed_table_copes_with_batches_that_were_skipped(spark, folder):
     assert all("/base/" in file for file in reopened.inputFiles())
 
 
+@pytest.mark.parametrize("sectioned", [False, True])
+def test_compaction_leaves_untouched_sections_alone_and_superseded_folders_can_go(spark, folder, sectioned):
+    keyed = KeyedTable(spark, folder, schemas.REPLY, ["uuid"], compact_every=2, sectioned=sectioned)
+    batches = [[("old", "0", -1), ("new", "0", 5)], *([("new", str(number), 5)] for number in range(1, 7))]
+    batches = [table(spark, "uuid string, data string, section long", rows) for rows in batches]
+    assert keyed.superseded() == []
+    for number, rows in enumerate(batches):
+        keyed.commit(rows, number)
+    if sectioned:
+        assert [path.parent.name for path in Path(folder).glob("base/*/section=-1")] == ["batch=1"]
+
+    spent = ["base/batch=1" + "/section=5" * sectioned, *(f"changes/batch={number}" for number in range(4))]
+    assert keyed.superseded() == [f"{folder}/{path}" for path in spent]
+    for path in spent:
+        shutil.rmtree(f"{folder}/{path}")
+    assert not keyed.commit(batches[2], 2)
+    assert sorted(KeyedTable.open(spark, folder).read().collect()) == [("new", "6"), ("old", "0")]
+    assert keyed.superseded() == []
+
+
 def test_a_merge_is_repeatable_and_a_failed_one_changes_nothing(spark, folder):
     verdicts, moment = VerdictTable(spark, folder), datetime(2025, 3, 1)
     sent = [(2, moment, "a,0"), (1, moment, "a,1"), (3, moment, "b,1"), (4, moment, "c,1"), (5, moment, "c,maybe")]

@@ -184,6 +184,35 @@ def test_replies_are_matched_across_midnight_and_over_many_days(spark, folder):
         assert [row.delay_ms for row in sorted(delays.collect())] == expected
 
 
+def test_a_batch_of_replies_writes_only_the_delays_that_it_changes(spark, folder):
+    def send(name: str, sent: list[tuple[int, str]]) -> list[tuple]:
+        """Deliver ``(second, payload)`` messages, and return what their batch writes."""
+        rows = [(second, (np.datetime64("2025-03-01T00:00:00") + second).item(), payload) for second, payload in sent]
+        table(spark, schemas.MESSAGE, rows).write.mode("append").parquet(table_path(folder, name))
+        streams = [stream_table(spark, folder, side) for side in sides]
+        reply_delays.track_reply_delays(*streams, f"{folder}/out", StreamRun(f"{folder}/checkpoint")).final()
+        written = spark.read.parquet(str(max(Path(folder).glob("out/changes/batch=*"))))
+        return sorted(written.select("message_id", "delay_ms").collect())
+
+    for side in (sides := ["visit_messages", "reply_messages"]):
+        Path(table_path(folder, side)).mkdir()
+    assert len(send("visit_messages", [(second, VISIT) for second in range(0, 86_400, 50)])) == 1728
+    assert send("reply_messages", [(1, "stranger,1"), (86_399, "other,0")]) == []
+    assert send("reply_messages", [(155, "v,1")]) == [(100, 55_000), (150, 5000)]
+    assert send("reply_messages", [(158, "v,1"), (120, "v,0")]) == [(100, 20_000)]
+    assert send("visit_messages", [(156, VISIT)]) == [(156, 2000)]
+
+
+def test_a_topic_archives_only_what_its_reader_has_committed(spark, folder):
+    visits = FolderTopic(f"{folder}/visits", batch_bytes=1, archive=f"{folder}/archive")
+    for _ in range(3):
+        visits.publish(table(spark, "payload string", [(VISIT,)]).coalesce(1))
+    query = StreamRun(f"{folder}/run").for_each_batch(visits.stream(spark), lambda batch: 1 / (2 - batch.number))
+    with pytest.raises(Exception, match="division by zero"):
+        query.awaitTermination()
+    assert [FolderTopic(path).read(spark).count() for path in (visits.archive, visits.path)] in ([1, 2], [2, 1])
+
+
 def test_the_sql_function_works_on_a_stream_and_on_literals(spark, odd_tables, folder):
     scoring.register_verdict_function(spark, "is_spam", ModelRegistry(spark, odd_tables).load("spam_compact").network)
     visits = stream_table(spark, odd_tables, "predict_visits")

@@ -5,7 +5,7 @@ table at any moment, a failed write leaves the earlier state, and writing a numb
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +33,28 @@ class KeyedTable:
     """A table with one row per key, in which a batch inserts or replaces some rows.
 
     A batch stores only its own rows, so it costs as much as the change and not as the table. Every ``compact_every``
-    batches are folded into a new base, which bounds the work of a read. Older folders are then no longer read and are
-    left to the storage's retention policy.
+    batches are folded into a new base, which bounds the work of a read.
+
+    A table that keeps growing should be ``sectioned``. Its batches then carry a BIGINT column ``section``, such as a
+    day, that never changes for a key. A new base holds only the sections that changed and refers to older bases for
+    the rest.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        compact_every: int = 32,
+        sectioned: bool = False,
     ):
         self.folder = folder
-        self._bases = _Batches(spark, f"{folder}/base", schema)
-        self._changes = _Batches(spark, f"{folder}/changes", schema)
+        self._spark = spark
+        self._sections = ["section"] if sectioned else []
+        stored = StructType([*schema, *(StructField(name, LongType()) for name in self._sections)])
+        self._bases = _Batches(spark, f"{folder}/base", stored)
+        self._changes = _Batches(spark, f"{folder}/changes", stored)
         self._schema = schema
         self._key = list(key)
         self._compact_every = compact_every
@@ -51,36 +63,70 @@ class KeyedTable:
     def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
         """A table to which some job has committed."""
         layout = json.loads(storage.recall(spark, f"{folder}/_layout"))
-        return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["key"])
+        return cls(spark, folder, **layout | {"schema": StructType.fromJson(layout["schema"])})
 
     def next_number(self) -> int:
         return max(self._bases.numbers() + self._changes.numbers(), default=-1) + 1
 
     def commit(self, rows: DataFrame, number: int) -> bool:
         """Upsert ``rows``, which hold each key at most once. False if batch ``number`` was committed before."""
-        layout = {"schema": self._schema.jsonValue(), "key": self._key}
-        storage.remember(rows.sparkSession, f"{self.folder}/_layout", json.dumps(layout))
-        written = self._changes.write(rows, number)
-        _, changes = self._in_use()
+        layout = {"schema": self._schema.jsonValue(), "key": self._key, "sectioned": bool(self._sections)}
+        storage.remember(self._spark, f"{self.folder}/_layout", json.dumps(layout))
+        written = number > max(self._bases.numbers(), default=-1) and self._changes.write(rows, number)
+        base, changes = self._in_use()
         if len(changes) >= self._compact_every:
-            self._bases.write(self.read(), changes[-1])
+            self._compact(base, changes)
         return written
 
     def read(self) -> DataFrame:
         base, changes = self._in_use()
+        return self._latest(list(base.values()), changes).drop(*self._sections)
+
+    def superseded(self) -> list[str]:
+        """The folders that a retention job may delete: no read begun since the last compaction but one needs them."""
+        *older, previous, _ = [-1, -1, *self._bases.numbers()]
+        needed = set(self._base_folders(previous).values()) if previous >= 0 else set()
+        bases = {folder for number in older if number >= 0 for folder in self._base_folders(number).values()} - needed
+        changes = [f"changes/batch={number}" for number in self._changes.numbers() if number <= previous]
+        paths = (f"{self.folder}/{folder}" for folder in (*sorted(bases), *changes))
+        return [path for path in paths if storage.exists(self._spark, path)]
+
+    def _in_use(self) -> tuple[dict[str, str], list[int]]:
+        """The folders of the last base, if there is one, and the numbers of the changes after it."""
+        last = max(self._bases.numbers(), default=-1)
+        changes = [number for number in self._changes.numbers() if number > last]
+        return self._base_folders(last) if last >= 0 else {}, changes
+
+    def _base_folders(self, number: int) -> dict[str, str]:
+        """Where each section lies as of a base, relative to the table."""
+        if not self._sections:
+            return {"all": f"base/batch={number}"}
+        return json.loads(storage.read_bytes(self._spark, f"{self.folder}/base/batch={number}/_sections"))
+
+    def _latest(self, base_folders: Sequence[str], changes: Sequence[int]) -> DataFrame:
         rows = self._changes.read(changes)
-        if base:
-            rows = rows.unionByName(self._bases.read(base))
-        if len(base) + len(changes) <= 1:
+        if base_folders:
+            rows = rows.unionByName(self._bases.read_paths([f"{self.folder}/{folder}" for folder in base_folders]))
+        if bool(base_folders) + len(changes) <= 1:
             return rows.drop("batch")
-        values = F.struct(*(name for name in self._schema.names if name not in self._key))
+        values = F.struct(*(name for name in self._schema.names if name not in self._key), *self._sections)
         latest = rows.groupBy(*self._key).agg(F.max_by(values, "batch").alias("_latest"))
-        return latest.select(*self._key, "_latest.*").select(*self._schema.names)
+        return latest.select(*self._key, "_latest.*").select(*self._schema.names, *self._sections)
 
-    def _in_use(self) -> tuple[list[int], list[int]]:
-        """The number of the last base, if there is one, and those of the changes after it."""
-        base = self._bases.numbers()[-1:]
-        return base, [number for number in self._changes.numbers() if not base or number > base[0]]
+    def _compact(self, base: Mapping[str, str], changes: Sequence[int]) -> None:
+        if not self._sections:
+            self._bases.write(self._latest(list(base.values()), changes), changes[-1])
+            return
+        folder = f"base/batch={changes[-1]}"
+        touched = [str(row.section) for row in self._changes.read(changes).select("section").distinct().collect()]
+        rows = self._latest([base[section] for section in touched if section in base], changes)
+        folders = {**base, **{section: f"{folder}/section={section}" for section in touched}}
+
+        def write(draft: str) -> None:
+            rows.hint("rebalance", "section").write.partitionBy("section").parquet(draft)
+            storage.write_bytes(self._spark, f"{draft}/_sections", json.dumps(folders).encode())
+
+        storage.write_once(self._spark, f"{self.folder}/{folder}", write)
 
 
 class _Batches:
@@ -96,10 +142,13 @@ class _Batches:
         return storage.write_once(self._spark, self._path(number), rows.select(*self._schema.names).write.parquet)
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
+        return self.read_paths(list(map(self._path, numbers)))
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType([*self._schema, StructField("batch", LongType())])
-        if not numbers:
+        if not paths:
             return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*map(self._path, numbers))
+        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths)
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/batch={number}"

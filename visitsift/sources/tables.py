@@ -45,11 +45,21 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, *, spread:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, *, spread: bool = False, batch_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    spread: bool = False,
+    batch_bytes: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
-    """The same as a stream. A backlog is worked off in micro-batches of ``batch_bytes``, two row groups per core."""
+    """The same as a stream. A backlog is worked off in micro-batches of ``batch_bytes``, two row groups per core.
+
+    With an ``archive``, Spark moves each file there once the micro-batch that read it is committed.
+    """
     batch_bytes = batch_bytes or 2 * _ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
-    rows = arriving_files(spark).option("maxBytesPerTrigger", batch_bytes).schema(schema).parquet(path)
+    archiving = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
+    rows = arriving_files(spark).options(maxBytesPerTrigger=batch_bytes, **archiving).schema(schema).parquet(path)
     return spread_over_cores(rows, path) if spread else rows
 
 

@@ -42,13 +42,20 @@ def open_topic(address: str, servers: str | None = None) -> Topic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. Each delivery appears whole and exactly once, in a subfolder of its own."""
+    """Messages in Parquet files. Each delivery appears whole and exactly once, in a subfolder of its own.
+
+    A stream lists all files of its topic at every trigger. If it is the topic's only reader, give it an ``archive``
+    folder, to which it moves the files that it has committed. Unread files always stay, however old they are.
+    """
 
     path: str
     batch_bytes: int | None = None
+    archive: str | None = None
 
     def stream(self, spark: SparkSession, *, spread: bool = False) -> DataFrame:
-        return tables.stream_parquet(spark, self.path, schemas.MESSAGE, spread=spread, batch_bytes=self.batch_bytes)
+        return tables.stream_parquet(
+            spark, self.path, schemas.MESSAGE, spread=spread, batch_bytes=self.batch_bytes, archive=self.archive
+        )
 
     def read(self, spark: SparkSession, headers: StructType = NO_HEADERS) -> DataFrame:
         return tables.read_parquet(spark, self.path, StructType([*schemas.MESSAGE, *headers]))

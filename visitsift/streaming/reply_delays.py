@@ -2,8 +2,9 @@
 
 A stream-stream join would pair every repeat of a visit with every repeat of its reply, drop whatever arrives behind
 the watermark, and hold back the last unanswered visits until more input comes. Instead, both streams are appended to a
-narrow event log. Each micro-batch then re-matches just the stretches of time it touches and upserts those visits. A
-visit appears at once, with a null delay until its reply is seen, and the order of arrival makes no difference.
+narrow event log. Each micro-batch is matched with the logged events of the same uuids at about the same times, and
+upserts only the visits that are new or now have another delay. A visit appears at once, with a null delay until its
+reply is seen, and the order of arrival makes no difference. The result is kept by day, so old days are never rewritten.
 """
 
 from collections.abc import Sequence
@@ -24,7 +25,8 @@ from visitsift.streaming.live_tables import LiveTable
 from visitsift.streaming.runs import MicroBatch, StreamRun
 
 _MICROS_PER_SECOND = 1_000_000
-_MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
+_MICROS_PER_HOUR = 3600 * _MICROS_PER_SECOND
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 _MAX_STRETCHES = 16
 
 _DELAYS = schemas.struct(message_id=LongType(), uuid=StringType(), delay_ms=LongType())
@@ -37,37 +39,58 @@ def track_reply_delays(
 ) -> LiveTable:
     """A table of ``(message_id, uuid, delay_ms)`` per visit message: the wait for the first reply within the limit."""
     spark, limit = visit_messages.sparkSession, limit_seconds * _MICROS_PER_SECOND
-    log, table = f"{folder}/events", KeyedTable(spark, folder, _DELAYS, ["message_id"])
+    log, table = f"{folder}/events", KeyedTable(spark, folder, _DELAYS, ["message_id"], sectioned=True)
     visits = replies.identified(visit_messages, schemas.VISIT)
     both = replies.exchange(visits, replies.identified(reply_messages, schemas.REPLY))
     events = both.select("message_id", "uuid", times.epoch_micros(F.col("sent_at")).alias("micros"), "is_reply")
 
     def rematch(batch: MicroBatch) -> None:
-        touched = _append_to_log(batch.rows, log)
+        numbered = batch.rows.withColumn("batch", F.lit(batch.number).cast("bigint"))
+        touched = _append_to_log(numbered, log)
         if not touched:
             return
-        # A new reply can answer visits up to one limit before it, and those can be answered up to one limit later.
-        affected = [(first - limit, last) for first, last in touched]
-        nearby = _read_log(spark, log, events.schema, [(first, last + limit) for first, last in affected])
-        delays = replies.next_reply_delays(nearby, limit).where(_within(affected))
-        # A replayed micro-batch has logged its events twice. Without ``micros``, removing those copies does not rely on
-        # how the preceding join is partitioned, which leaves Spark free to split that join where it is skewed.
-        table.commit(delays.drop("micros").distinct(), batch.number)
+        logged = _read_log(spark, log, numbered.schema, [(first - limit, last + limit) for first, last in touched])
+        new = logged.where(F.col("batch") == batch.number)
+        earlier = _near(logged.where(F.col("batch") < batch.number), new, limit).persist()
+        try:
+            table.commit(_changed_delays(earlier, new, limit), batch.number)
+        finally:
+            earlier.unpersist()
 
     run.reserve(spark, folder)
     return LiveTable(table, run.for_each_batch(events, rematch))
 
 
+def _near(events: DataFrame, others: DataFrame, limit: int) -> DataFrame:
+    """The events that share a uuid with one of the others, in the same cell of time or a neighbouring one."""
+    cell = floor_divide(F.col("micros"), limit)
+    wanted = others.select("uuid", F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
+    return events.withColumn("cell", cell).join(wanted, ["uuid", "cell"], "left_semi").select(events.columns)
+
+
+def _changed_delays(earlier: DataFrame, new: DataFrame, limit: int) -> DataFrame:
+    """The new visits, and the earlier ones to which a new reply is now the first."""
+
+    def delays(events: DataFrame) -> DataFrame:
+        day = floor_divide(F.col("micros"), _MICROS_PER_DAY)
+        return replies.next_reply_delays(events, limit).select(*_DELAYS.names, day.alias("section"))
+
+    # A replayed micro-batch has logged its events twice. Without ``micros``, removing those copies does not rely on
+    # how the preceding join is partitioned, which leaves Spark free to split that join where it is skewed.
+    return delays(new).distinct() if earlier.isEmpty() else delays(new.union(earlier)).subtract(delays(earlier))
+
+
 def _append_to_log(events: DataFrame, log: str) -> list[Stretch]:
     """Log the events by day, and return a few stretches of time that cover them all."""
     dated = events.withColumn("day", floor_divide(F.col("micros"), _MICROS_PER_DAY)).persist()
     try:
         in_time_order = dated.hint("rebalance", "day").sortWithinPartitions("day", "micros")
         in_time_order.write.mode("append").partitionBy("day").parquet(log)
-        days = sorted(dated.groupBy("day").agg(F.min("micros"), F.max("micros")).collect())
+        hour = floor_divide(F.col("micros"), _MICROS_PER_HOUR)
+        hours = sorted(dated.groupBy(hour).agg(F.min("micros"), F.max("micros")).collect())
     finally:
         dated.unpersist()
-    return _bridge_small_gaps([(first, last) for _, first, last in days])
+    return _bridge_small_gaps([(first, last) for _, first, last in hours])
 
 
 def _bridge_small_gaps(stretches: Sequence[Stretch]) -> list[Stretch]:
