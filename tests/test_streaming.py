@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+import threading
 from collections.abc import Callable
 from pathlib import Path
 
@@ -17,8 +18,9 @@ from tests.awkward_tables import plain_features
 from tests.support import assert_same_rows, rows_of, run_sql, table
 from visitsift import schemas
 from visitsift.ml import scoring
+from visitsift.ml.classifier import SpamClassifier
 from visitsift.ml.network import Network
-from visitsift.ml.registry import ModelRegistry
+from visitsift.ml.registry import ModelRegistry, UnknownModelError
 from visitsift.plans import ingest_sql, scoring_sql, serving_sql
 from visitsift.sources.tables import read_parquet, stream_table, table_path
 from visitsift.sources.topics import FolderTopic
@@ -67,6 +69,11 @@ def forget_commit(run: StreamRun, batch: int) -> None:
         file.unlink()
 
 
+def labelled_file(seed: int) -> str:
+    rng = random.Random(seed)
+    return "\n".join(f"v,t,u,i,{plain_features(rng, number % 2)},{number % 2}" for number in range(50))
+
+
 def always(verdict: int) -> Network:
     return Network.from_layers([(np.zeros((75, 1)), np.array([verdict - 0.5]))])
 
@@ -270,7 +277,7 @@ def test_a_replayed_message_keeps_its_version(spark, folder):
 
 
 def test_each_arrival_of_usable_lines_yields_one_version(spark, folder):
-    registry, run, rng = ModelRegistry(spark, f"{folder}/registry"), StreamRun(f"{folder}/run"), random.Random(0)
+    registry, run = ModelRegistry(spark, f"{folder}/registry"), StreamRun(f"{folder}/run")
     inbox = Path(folder, "inbox")
     inbox.mkdir()
 
@@ -278,17 +285,54 @@ def test_each_arrival_of_usable_lines_yields_one_version(spark, folder):
         retraining.train_on_arrival(str(inbox), registry, "model", f"{folder}/intake", run).awaitTermination()
         return len(registry.versions())
 
-    def labelled_file() -> str:
-        return "\n".join(f"v,t,u,i,{plain_features(rng, number % 2)},{number % 2}" for number in range(50))
-
-    (inbox / "monday.csv").write_text(labelled_file())
+    (inbox / "monday.csv").write_text(labelled_file(0))
     assert versions_after_training() == 1
     forget_commit(run, 0)
     assert versions_after_training() == 1
     (inbox / "tuesday.csv").write_text("nothing,usable")
     assert versions_after_training() == 1
-    (inbox / "wednesday.csv").write_text(labelled_file())
+    (inbox / "wednesday.csv").write_text(labelled_file(1))
     assert versions_after_training() == 2
     first, second = (registry.load("model", version_id).network for version_id in (1, 2))
     assert second.scaler.mean.tolist() == first.scaler.mean.tolist()
     assert 0 < np.abs(second.parameters - first.parameters).max() < 0.01
+
+
+def test_messages_wait_for_the_first_model_and_are_answered_during_later_fits(spark, folder, monkeypatch):
+    registry, inbox = ModelRegistry(spark, f"{folder}/registry"), Path(folder, "inbox")
+    visits, replies = FolderTopic.create(spark, f"{folder}/visits"), FolderTopic.create(spark, f"{folder}/replies")
+    fitting, released, fit = threading.Event(), threading.Event(), SpamClassifier.fit
+
+    def held_fit(*args):
+        fitting.set()
+        released.wait(300)
+        return fit(*args)
+
+    def deliver(name: str, text: str) -> None:
+        Path(folder, name).write_text(text)
+        Path(folder, name).rename(inbox / name)
+
+    def versions_after_a_visit(wait: Callable[[], None]) -> list[int]:
+        visits.publish(table(spark, "payload string", [(VISIT,)]))
+        wait()
+        return sorted(row.version_id for row in messages.read_replies(spark, replies, version_id=LongType()).collect())
+
+    inbox.mkdir()
+    deliver("junk.csv", "nothing,usable")
+    with retraining.retrain_while_scoring(str(inbox), visits, replies, registry, "model", folder, "0.1 seconds") as job:
+        with pytest.raises(UnknownModelError, match="usable line"):
+            versions_after_a_visit(job.catch_up)
+        with pytest.raises(TimeoutError):
+            job.scorer(timeout=0)
+        deliver("monday.csv", labelled_file(0))
+        assert versions_after_a_visit(job.catch_up) == [1, 1]
+
+        monkeypatch.setattr(SpamClassifier, "fit", held_fit)
+        deliver("tuesday.csv", labelled_file(1))
+        try:
+            assert fitting.wait(60)
+            assert versions_after_a_visit(job.scorer(timeout=0).processAllAvailable) == [1, 1, 1]
+        finally:
+            released.set()
+        job.catch_up()
+        assert versions_after_a_visit(job.catch_up) == [1, 1, 1, 2]

@@ -1,13 +1,16 @@
 """Train on labelled files as they arrive, while a scorer keeps answering with the newest version."""
 
 import logging
-from dataclasses import dataclass
+import threading
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql.streaming import StreamingQuery
 
 from visitsift.ml.classifier import SpamClassifier
 from visitsift.ml.recipes import SHALLOW, Recipe
-from visitsift.ml.registry import ModelRegistry
+from visitsift.ml.registry import ModelRegistry, UnknownModelError
 from visitsift.sources import tables, training_file
 from visitsift.sources.topics import Topic
 from visitsift.streaming import scorers
@@ -18,19 +21,49 @@ logger = logging.getLogger(__name__)
 _POLL_SECONDS = 0.25
 
 
-@dataclass(frozen=True)
 class TrainerAndScorer:
-    """Two streams that share nothing but the registry. Leaving a ``with`` block stops both."""
+    """Two streams that share nothing but the registry. Leaving a ``with`` block stops both.
 
-    trainer: StreamingQuery
-    scorer: StreamingQuery
+    The scorer starts by itself as soon as ``has_version`` holds.
+    """
+
+    def __init__(
+        self, trainer: StreamingQuery, has_version: Callable[[], bool], start_scorer: Callable[[], StreamingQuery]
+    ):
+        self.trainer = trainer
+        self._has_version = has_version
+        waiting = ThreadPoolExecutor(1)
+        self._scorer = waiting.submit(self._start_when_possible, start_scorer)
+        waiting.shutdown(wait=False)
 
     def __enter__(self) -> "TrainerAndScorer":
         return self
 
     def __exit__(self, *failure: object) -> None:
         self.trainer.stop()
-        self.scorer.stop()
+        if scorer := self._scorer.result():
+            scorer.stop()
+
+    def scorer(self, timeout: float | None) -> StreamingQuery:
+        """The scorer once it runs. Raises if that takes over ``timeout`` seconds or the trainer ends without a model."""
+        scorer = self._scorer.result(timeout)
+        if scorer is None:
+            raise self.trainer.exception() or UnknownModelError("the trainer stopped before it had made a model")
+        return scorer
+
+    def catch_up(self) -> None:
+        """Wait until both have worked off all that has arrived. Raises if that gave no model to score with."""
+        self.trainer.processAllAvailable()
+        if not self._has_version():
+            raise UnknownModelError("none of the labelled files so far holds a usable line, so there is no model")
+        self.scorer(timeout=None).processAllAvailable()
+
+    def _start_when_possible(self, start_scorer: Callable[[], StreamingQuery]) -> StreamingQuery | None:
+        while not self._has_version():
+            if not (self.trainer.isActive and threading.main_thread().is_alive()):
+                return None
+            time.sleep(_POLL_SECONDS)
+        return start_scorer()
 
 
 def train_on_arrival(
@@ -67,16 +100,10 @@ def retrain_while_scoring(
     every: str = "10 seconds",
     recipe: Recipe = SHALLOW,
 ) -> TrainerAndScorer:
-    """Start the trainer, and the scorer as soon as the model has a version. Until then, messages wait."""
+    """Start the trainer and return at once. The scorer follows when the model has a version; messages wait for it."""
     training, scoring = StreamRun(f"{folder}/trainer", every), StreamRun(f"{folder}/scorer", every)
-    trainer = train_on_arrival(inbox, registry, name, f"{folder}/intake", training, recipe)
-    try:
-        while trainer.isActive and not registry.versions(name):
-            trainer.awaitTermination(_POLL_SECONDS)
-        if failure := trainer.exception():
-            raise failure
-        scorer = scorers.score_with_current_version(visits, replies, registry, name, scoring)
-    except BaseException:
-        trainer.stop()
-        raise
-    return TrainerAndScorer(trainer, scorer)
+    return TrainerAndScorer(
+        train_on_arrival(inbox, registry, name, f"{folder}/intake", training, recipe),
+        lambda: bool(registry.versions(name)),
+        lambda: scorers.score_with_current_version(visits, replies, registry, name, scoring),
+    )
