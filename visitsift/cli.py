@@ -12,7 +12,7 @@ from visitsift.jobs import datasets, serving, training
 from visitsift.ml.recipes import PRESETS, model_name
 from visitsift.ml.registry import ModelRegistry
 from visitsift.plans.catalog import named_queries
-from visitsift.sources.topics import open_topic
+from visitsift.sources.topics import FolderTopic, Topic, open_topic
 from visitsift.streaming import live_tables, messages, reply_delays, retraining, scorers
 from visitsift.streaming.runs import StreamRun
 
@@ -26,11 +26,22 @@ _OPTIONS = {
     "output": {"required": True, "help": "topic of replies"},
     "folder": {"required": True, "help": "this run's own folder; pass it again to resume the run"},
     "servers": {"help": "Kafka bootstrap servers, separated by commas"},
+    "kafka": {
+        "type": lambda setting: tuple(setting.partition("=")[::2]),
+        "action": "append",
+        "metavar": "KEY=VALUE",
+        "help": "an option for Spark's Kafka connector, such as kafka.linger.ms=1; may be repeated",
+    },
+    "archive": {"help": "move answered files of a folder topic here; only if nothing else reads that topic"},
     "every": {"help": "keep running at this interval, such as '10 seconds', instead of ending when drained"},
     "preset": {"choices": sorted(PRESETS), "default": "shallow", "help": "which network (default: shallow)"},
     "hidden": {"type": int, "nargs": "+", "help": "other hidden widths than the preset's"},
     "keep": {"type": float, "nargs": "*", "help": "other dropout keep rates, one per hidden layer or none"},
     "epochs": {"type": int, "help": "another number of epochs than the preset's"},
+    "batch-size": {"type": int, "help": "another number of rows per step than the preset's"},
+    "learning-rate": {"type": float, "help": "another step size than the preset's"},
+    "workers": {"type": int, "help": "how many tasks share each batch (default: 8)"},
+    "start-version": {"type": int, "help": "start from this registered version's weights instead of random ones"},
     "patience": {"type": int, "help": "stop after this many epochs without a better validation result"},
     "output-bias": {"type": float, "help": "starting bias of the output, usually the log odds of spam"},
     "version": {"type": int, "required": True, "help": "version id to return to"},
@@ -39,12 +50,14 @@ _OPTIONS = {
     "data": {"required": True, "help": "folder of tables"},
     "save": {"help": "write the whole result to this new folder instead of showing its first rows"},
 }
+_BROKER_OPTIONS = ("servers", "kafka")
+_RECIPE_OPTIONS = ("hidden", "keep", "epochs", "batch-size", "learning-rate", "workers", "patience", "output-bias")
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, register the model, then answer the input topic with it."""
     places = (args.train, args.models, args.input, args.output, args.servers)
-    _await_all(serving.train_and_serve(spark, *places, preset=args.preset, every=args.every))
+    _await_all(serving.train_and_serve(spark, *places, preset=args.preset, every=args.every, kafka_options=_kafka(args)))
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,10 +67,10 @@ def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a network and register it as a new version."""
-    given = {name: getattr(args, name) for name in ("hidden", "keep", "epochs", "patience", "output_bias")}
+    given = {name: getattr(args, name) for name in (option.replace("-", "_") for option in _RECIPE_OPTIONS)}
     recipe = replace(PRESETS[args.preset], **{name: value for name, value in given.items() if value is not None})
     registry = ModelRegistry(spark, args.models)
-    training.train_from_file(args.train, registry, model_name(args.preset), recipe, args.folder)
+    training.train_from_file(args.train, registry, model_name(args.preset), recipe, args.folder, args.start_version)
 
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,12 +87,15 @@ def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a file of visits to the input topic."""
-    messages.publish_visits(spark, args.visits, open_topic(args.input, args.servers), multiline=args.multiline)
+    messages.publish_visits(spark, args.visits, _topic(args.input, args), multiline=args.multiline)
 
 
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the input topic, switching to each new version as it is registered."""
-    visits, replies = open_topic(args.input, args.servers), open_topic(args.output, args.servers)
+    if args.archive and args.servers:
+        raise ValueError("only folder topics are archived; Kafka has its own retention")
+    visits = FolderTopic(args.input, archive=args.archive) if args.archive else _topic(args.input, args)
+    replies = _topic(args.output, args)
     registry, name = ModelRegistry(spark, args.models), model_name(args.preset)
     wait_seconds = float("inf") if args.every else 0
     _await_all(scorers.score_with_current_version(visits, replies, registry, name, _stream_run(args), wait_seconds))
@@ -87,7 +103,7 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drain the output topic into CSV files in FOLDER/results."""
-    topic, folder = open_topic(args.output, args.servers), args.folder
+    topic, folder = _topic(args.output, args), args.folder
     _await_all(messages.collect_replies(spark, topic, f"{folder}/results", f"{folder}/quarantine", _stream_run(args)))
 
 
@@ -99,7 +115,7 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep live tables of spam per hour, verdicts per user and reply delays in FOLDER."""
-    visits, replies = (open_topic(address, args.servers).stream(spark) for address in (args.input, args.output))
+    visits, replies = (_topic(address, args).stream(spark) for address in (args.input, args.output))
     model = ModelRegistry(spark, args.models).load(model_name(args.preset))
 
     def place(table: str) -> tuple[str, StreamRun]:
@@ -122,16 +138,16 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[Command, Sequence[str]] = {
-    run: ("train", "models", "input", "output", "servers", "preset", "every"),
+    run: ("train", "models", "input", "output", *_BROKER_OPTIONS, "preset", "every"),
     prepare: ("train", "folder"),
-    train: ("train", "models", "folder", "preset", "hidden", "keep", "epochs", "patience", "output-bias"),
+    train: ("train", "models", "folder", "preset", "start-version", *_RECIPE_OPTIONS),
     retrain: ("train", "models", "folder", "preset", "every"),
     rollback: ("models", "preset", "version"),
-    publish: ("visits", "input", "servers", "multiline"),
-    serve: ("models", "input", "output", "folder", "servers", "preset", "every"),
-    collect: ("output", "folder", "servers", "every"),
+    publish: ("visits", "input", *_BROKER_OPTIONS, "multiline"),
+    serve: ("models", "input", "output", "folder", *_BROKER_OPTIONS, "archive", "preset", "every"),
+    collect: ("output", "folder", *_BROKER_OPTIONS, "every"),
     score: ("visits", "models", "folder", "preset", "multiline"),
-    watch: ("models", "input", "output", "folder", "servers", "preset", "every"),
+    watch: ("models", "input", "output", "folder", *_BROKER_OPTIONS, "preset", "every"),
     query: ("name", "data", "save"),
 }
 
@@ -151,6 +167,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(SparkSession.builder.appName(f"visitsift {args.command.__name__}").getOrCreate(), args)
 
 
+def _kafka(args: argparse.Namespace) -> dict[str, str]:
+    return dict(args.kafka or ())
+
+
+def _topic(address: str, args: argparse.Namespace) -> Topic:
+    return open_topic(address, args.servers, _kafka(args))
+
+
 def _stream_run(args: argparse.Namespace) -> StreamRun:
     return StreamRun(f"{args.folder}/checkpoint", args.every)
 

@@ -1,6 +1,7 @@
 """Jobs that end in verdicts."""
 
 import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,14 +26,17 @@ def train_and_serve(
     *,
     preset: str = "shallow",
     every: str | None = None,
+    kafka_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Train on the labelled file, register the model, and only then start answering the input topic from its beginning.
 
     The topics are on the Kafka ``servers``, or are folders if there are none. The stream runs at the interval
     ``every``, or until the input is drained. A restart with the same arguments finds its state under
     ``model_folder/runs``: it finishes an interrupted fit, keeps a registered version and resumes the stream. If the
-    training file has changed, it trains a new version and resumes the stream with that.
+    training file has changed, it trains a new version and resumes the stream with that. ``kafka_options``, such as
+    credentials or a consumer group, go to the connector of both topics.
     """
+    visits, replies = (open_topic(address, servers, kafka_options) for address in (input_topic, output_topic))
     training = _run_folder(model_folder, "training", preset, storage.describe(spark, train_path))
     scoring = _run_folder(model_folder, "scoring", input_topic, output_topic)
     registry, name = ModelRegistry(spark, model_folder), model_name(preset)
@@ -40,7 +44,6 @@ def train_and_serve(
         registry.published(name, storage.folder_token(spark, training))
         or train_from_file(train_path, registry, name, PRESETS[preset], training).version
     )
-    visits, replies = open_topic(input_topic, servers), open_topic(output_topic, servers)
     model = registry.load(name, version.version_id)
     return scorers.score_every_message(spark, visits, replies, model, StreamRun(scoring, every))
 

@@ -35,9 +35,11 @@ class Topic(Protocol):
         """Append one message per row. False if the topic knows the named ``delivery`` already and so ignores it."""
 
 
-def open_topic(address: str, servers: str | None = None) -> Topic:
+def open_topic(address: str, servers: str | None = None, kafka_options: Mapping[str, str] | None = None) -> Topic:
     """The Kafka topic of that name if there are ``servers``, else the folder at that path."""
-    return KafkaTopic(address, servers) if servers else FolderTopic(address)
+    if kafka_options and not servers:
+        raise ValueError("Kafka options need Kafka servers")
+    return KafkaTopic(address, servers, kafka_options or {}) if servers else FolderTopic(address)
 
 
 @dataclass(frozen=True)
