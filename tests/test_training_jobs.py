@@ -1,6 +1,7 @@
 """The training queries end to end: the right rows, and good scores on data that the model has not seen."""
 
 from collections import Counter
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, column, exact_average_precision, exact_roc_area, rows_of, run_sql
 from visitsift.jobs import training as jobs
-from visitsift.ml import local_steps, shards
+from visitsift.ml import cross_validation, local_steps, shards
 from visitsift.ml.recipes import PRESETS, SHALLOW
 from visitsift.ml.registry import ModelRegistry
 from visitsift.operators import examples, splits
@@ -93,6 +94,50 @@ def test_train_then_score_answers_every_message(spark, odd_tables):
     assert_same_rows(rows, run_sql(sql, odd_tables))
 
 
+def test_train_then_score_ranks_unseen_labelled_visits_well(spark, large_tables, folder):
+    lines = read_table(spark, large_tables, "train_lines").selectExpr("*", "explode(sequence(0, 8)) AS copy")
+    lines.selectExpr("9 * line_id + copy AS line_id", "line").write.parquet(table_path(folder, "train_lines"))
+    read_table(spark, large_tables, "visit_messages").write.parquet(table_path(folder, "visit_messages"))
+    assert 9 * len(run_sql(f"SELECT line_id FROM {shared_sql.STRICT_LINES}", large_tables)) >= 150_000
+    truths = examples.classified(read_table(spark, large_tables, "labeled_visits")).select("uuid", "label")
+    rows = rows_of(serving.train_then_score(spark, folder).dropna().join(truths, "uuid"))
+    assert exact_roc_area(column(rows, "label"), column(rows, "score")) > 0.75
+
+
+def test_training_from_a_version_lowers_its_loss_and_takes_the_next_id(spark, small_tables):
+    rows = rows_of(training.train_from_version(spark, small_tables))
+    train, test = ([row for row in rows if row["split"] == split] for split in ("train", "test"))
+    before, after = (-np.log(abs(1 - column(train, "label") - column(train, name))) for name in ("start_score", "score"))
+    assert after.mean() < before.mean()
+    assert exact_roc_area(column(test, "label"), column(test, "score")) > 0.8
+    assert Counter(row.pop("split") for row in rows) == splits.split_sizes(len(rows))
+    assert all(0 <= row.pop("score") <= 1 for row in rows)
+    sql = f"""SELECT line_id, uuid, label, (SELECT max(version_id) + 1 FROM model_versions) AS version_id,
+        score AS start_score FROM {shared_sql.scored(shared_sql.STRICT_LINES, "spam_shallow")}"""
+    assert_same_rows(rows, run_sql(sql, small_tables))
+
+
+def test_cross_validation_scores_every_example_and_keeps_users_together(spark, odd_tables, caplog):
+    with caplog.at_level("INFO", "visitsift"):
+        rows = rows_of(training.cross_validate_by_user(spark, odd_tables))
+    folds = {(row["user_id"], row.pop("fold")) for row in rows}
+    assert len(folds) == len(dict(folds))
+    assert sum("average_precision=" in line for line in caplog.messages) == len(set(dict(folds).values())) == 5
+    assert all(0 <= row.pop("score") <= 1 for row in rows)
+    assert_same_rows(rows, run_sql(f"SELECT uuid, user_id, label FROM {shared_sql.EXAMPLES}", odd_tables))
+
+
+def test_no_fold_teaches_the_network_that_scores_it(spark):
+    recipe = replace(SHALLOW, learning_rate=1.0)
+    visits = spark.range(40).selectExpr("string(id) AS user_id", "array_repeat(0D, 75) AS features", "0 AS label")
+    folds = cross_validation.held_out_scores(visits, recipe, n_folds=2).select("user_id", "fold")
+    # With spam in one fold only, a network that has seen just the other fold is wrong about every row.
+    visits = visits.join(folds, "user_id").selectExpr("user_id", "features", "fold - 1 AS label")
+    rows = cross_validation.held_out_scores(visits, recipe, n_folds=2).collect()
+    assert all(abs(row.score - row.label) > 0.9 for row in rows)
+    assert cross_validation.held_out_scores(visits.where("user_id = '0'"), recipe).first().score is None
+
+
 def test_the_step_report_covers_both_classes_of_the_last_batch(spark, odd_tables):
     n_lines = len(run_sql(DEFAULTED_LINES, odd_tables))
     rows = rows_of(training.training_step_report(spark, odd_tables))

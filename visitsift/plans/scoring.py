@@ -58,6 +58,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.masking_importance(network, _labeled_visits(spark, data_dir))
 
 
+def explain_flagged_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reasons for each of the newest shallow model's spam verdicts: the three features that count most."""
+    return inspection.explain_flags(newest_model(spark, data_dir, "shallow").network, _visits(spark, data_dir))
+
+
 def item_spam_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spam that the newest shallow model finds on each item."""
     return reports.spam_by_item(_scored_visits(spark, data_dir, "shallow"))

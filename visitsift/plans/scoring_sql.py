@@ -72,6 +72,19 @@ FROM scores masked JOIN scores base ON base.example_no = masked.example_no
 WHERE base.pos = -1 AND masked.pos >= 0 GROUP BY masked.pos
 """
 
+_MASKED_FLAGS = f"""(SELECT visit_no, uuid, own_score, own_z, pos, vector[pos + 1] AS value,
+        list_transform(vector, lambda x, i: CASE WHEN i = pos + 1 THEN feature_mean[i] ELSE x END) AS vector
+    FROM (SELECT row_number() OVER () AS visit_no, uuid, vector, score AS own_score, z AS own_z
+            FROM {scored(VISITS, "spam_shallow")} WHERE flag = 1),
+        range(75) positions(pos),
+        (SELECT feature_mean FROM model_files JOIN {newest("spam_shallow")} USING (model_path)))"""
+
+EXPLAIN_FLAGGED_VISITS = f"""
+SELECT uuid, own_score AS score, (row_number() OVER (PARTITION BY visit_no ORDER BY z - own_z, pos))::INTEGER AS place,
+    pos::INTEGER AS pos, value, own_z - z AS effect
+FROM {scored(_MASKED_FLAGS, "spam_shallow")} QUALIFY place <= 3
+"""
+
 ITEM_SPAM_REPORT = f"""
 SELECT item_id, count(*) AS n_visits, count(score) AS n_scored, count(*) FILTER (flag = 1) AS n_flagged,
     count(DISTINCT user_id) FILTER (flag = 1) AS flagged_users, avg(score) AS mean_score

@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitsift.functions import times
+from visitsift.functions import labels, times
 from visitsift.jobs import training
-from visitsift.ml import adaptation, shards
+from visitsift.ml import adaptation, cross_validation, scoring, shards
 from visitsift.ml.classifier import fit_dealt
 from visitsift.ml.recipes import PRESETS, SHALLOW, model_name
 from visitsift.ml.registry import ModelRegistry
@@ -37,6 +37,29 @@ def train_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.model.transform(trained.examples).select("uuid", "label", "score", "pred_label")
 
 
+def train_from_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the shallow training job from the newest version's weights. Returns each kept line's old and new score."""
+    registry, name = writable_registry(spark, data_dir), model_name("shallow")
+    start, folder = registry.newest(name).version_id, storage.scratch_folder(spark, "training")
+    trained = training.train_from_file(table_path(data_dir, "train_lines"), registry, name, SHALLOW, folder, start)
+    logits = scoring.all_logits([registry.load(name, start).network, trained.model.network], F.col("features"))
+    return trained.examples.withColumn("scores", F.transform(logits, labels.sigmoid)).select(
+        "line_id",
+        "uuid",
+        "label",
+        "split",
+        F.lit(trained.version.version_id).cast("bigint").alias("version_id"),
+        F.col("scores")[0].alias("start_score"),
+        F.col("scores")[1].alias("score"),
+    )
+
+
+def cross_validate_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every example's fold of five and its score under a shallow network that saw none of its user's visits."""
+    examples = labeled_examples(spark, data_dir).select("uuid", "user_id", "label", "features")
+    return cross_validation.held_out_scores(examples, SHALLOW)
+
+
 def training_step_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the deep network and return its reports on the batch of every 500th step and of the last.
 
