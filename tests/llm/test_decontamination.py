@@ -74,10 +74,10 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark, space):
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, space):
     items = [(1, ITEMS[1]), (1, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, ""), (5, "the of and"), (6, ITEMS[1])]
     leaky = inside(CLEAN[0], f"{ITEMS[1]} the of and {ITEMS[2]}")
-    docs = with_clashes(documents(spark, [leaky, leaky, leaky], [1, 1, None]), "leaks", "found", "contaminated")
+    docs = with_clashes(documents(spark, [leaky, leaky, leaky], [1, 1, None]), "leaks", "key", "more", "contaminated")
     rows = by_id(find_leaks(docs, table(spark, "item_id long, text string", items), space=space, block_bytes=200))
     assert kinds(rows) == [[(None, "copy"), (1, "copy"), (6, "copy")]] * 3
-    assert {row["found"] for row in rows} == {"theirs"}
+    assert {(row["key"], row["more"]) for row in rows} == {("theirs", "theirs")}
 
 
 def test_empty_tables_and_a_corpus_without_words(spark, space):

@@ -4,12 +4,12 @@ Items are cut into probes of 16 words, and every passage of every document is co
 the corpus's latent space. A close passage only nominates a place. The words around it are then checked against the
 whole item, by their longest common subsequence and by the presence of the item's answer.
 
-The benchmark travels to the documents in blocks of bounded size, so no text or passage of the corpus is shuffled.
+The benchmark travels to the documents in blocks of bounded size, so no passage or vector is ever shuffled.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -63,15 +63,23 @@ def find_leaks(
     documents are judged alike, and null ids are reported as they are.
     """
     space = space or fit_latent_space(docs)
-    found = frames.unused_name(docs, "found")
-    result = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, items in enumerate(_item_blocks(benchmark, answer, block_bytes)):
+
+    def with_leaks(rows: DataFrame, items: Sequence[Row]) -> DataFrame:
         search = partial(_search, index=_ProbeIndex.of(items, space, rules), space=space, rules=rules)
-        # Storing keeps a task at one block and one Python worker, however many blocks there are.
-        result = frames.stored(result, "leaks") if number else result
-        result = frames.add_columns(result, ["text"], search, f"{found} {_LEAKS}")
-        result = result.withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
-    return result.withColumn("contaminated", F.size("leaks") > 0)
+        return frames.add_columns(rows, ["text"], search, f"leaks {_LEAKS}")
+
+    # The first block is searched as the documents pass by. Further blocks store only their finds, to be joined in.
+    key, more = (frames.unused_name(docs, name) for name in ("key", "more"))
+    blocks = _item_blocks(benchmark, answer, block_bytes)
+    first = next(blocks, None)
+    result = with_leaks(docs, first) if first else docs.withColumn("leaks", F.array().cast(_LEAKS))
+    keyed = docs.select("text", frames.document_key().alias(key))
+    finds = [frames.stored(with_leaks(keyed, items).select(key, F.explode("leaks")), "leaks") for items in blocks]
+    if finds:
+        by_document = reduce(DataFrame.union, finds).groupBy(key).agg(F.collect_set("col").alias(more))
+        joined = result.withColumn(key, frames.document_key()).join(by_document, key, "left")
+        result = joined.withColumn("leaks", F.coalesce(F.concat("leaks", more), "leaks")).drop(key, more)
+    return result.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 def common_subsequence_length(left: Sequence[int], right: Sequence[int]) -> int:
