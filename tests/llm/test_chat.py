@@ -56,10 +56,9 @@ def test_odd_records_give_empty_texts_or_are_set_aside(spark):
 
 def test_the_template_and_its_mask(spark):
     turns = [(None, None, 0, None, None), (None, 2, 0, "assistant", "🙂 </turn>\\"), (None, 1, 0, "user", "Hi")]
-    (row,) = format_conversations(with_clashes(table(spark, TURNS, turns), "head", "offset")).collect()
-    assert row.formatted == (
-        "<turn>user<text>Hi</turn>\n<turn>assistant<text>🙂 <\\/turn>\\\\</turn>\n<turn><text></turn>\n"
-    )
+    row, last = sorted(format_conversations(with_clashes(table(spark, TURNS, turns), "head", "offset")).collect())
+    assert row.formatted == "<turn>user<text>Hi</turn>\n<turn>assistant<text>🙂 <\\/turn>\\\\</turn>\n"
+    assert (last.formatted, last.loss_spans) == ("<turn><text></turn>\n", [])
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["🙂 <\\/turn>\\\\"]
 
 
@@ -72,7 +71,7 @@ def test_hostile_text_survives_the_round_trip_in_any_segments(spark):
     talks = [[(rng.choice(["user", "assistant", hostile()]), hostile()) for _ in range(n + 1)] for n in range(30)]
     talks.append([("assistant", "long " * 300_000), ("assistant", "twice"), ("assistant", "twice")])
     turns = table(spark, TURNS, [(n, at, 0, *turn) for n, talk in enumerate(talks) for at, turn in enumerate(talk)])
-    segments = format_conversations(turns.repartition(3), segment_chars=200)
+    segments = format_conversations(turns.repartition(3), segment_chars=200, segment_positions=16)
     parsed = rows_of(segments.withColumn("turns", parse_turns(F.col("formatted"))).orderBy("conv_id", "segment"))
     assert len(parsed) > 2 * len(talks)
     assert [tuple(turn.values()) for row in parsed for turn in row["turns"]] == sum(talks, [])

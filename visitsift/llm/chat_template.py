@@ -5,6 +5,7 @@ string gets a backslash after its ``<``. So no control string survives in the co
 """
 
 import hashlib
+import sys
 from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from visitsift.functions.columns import floor_divide
 from visitsift.llm.chat_layouts import ASSISTANT
 from visitsift.llm.frames import SLICE_BYTES, Batches, slices
 
@@ -24,30 +26,33 @@ _CONTROL_START = "<(?=" + "|".join(control[1:] for control in (TURN, TEXT, END))
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
-def format_conversations(turns: DataFrame, segment_chars: int = 1 << 20) -> DataFrame:
+def format_conversations(turns: DataFrame, segment_chars: int = 1 << 20, segment_positions: int = 4096) -> DataFrame:
     """``(conv_id, segment, formatted, loss_spans)`` from the turns that ``canonical_turns`` gives.
 
     ``loss_spans`` are the ranges of code points, from 0 and without the end, that hold what the assistant says.
-    A conversation is one row unless it runs past ``segment_chars``; then it continues between two turns in a row with a
-    higher ``segment``, so that no conversation has to fit in memory. Null ids form one conversation, null positions
-    come last, ties are ordered by role and text, and null roles and texts are empty. Other columns are ignored.
+    A conversation is one row unless it runs past ``segment_chars`` or a multiple of ``segment_positions``. It then
+    continues between two turns in a row with a higher ``segment``, so that none has to fit in memory or in one task.
+
+    Null ids form one conversation, null positions come in a last segment, ties are ordered by role and text, and null
+    roles and texts are empty. Other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     parts = turns.select(
         "conv_id",
         "position",
         "index",
+        F.coalesce(floor_divide(F.col("position"), segment_positions), F.lit(sys.maxsize)).alias("stretch"),
         F.concat(F.lit(TURN), escape(role), F.lit(TEXT)).alias("head"),
         escape(text).alias("body"),
         role.alias("role"),
     )
     ending = f"{END}\n"
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("position"), "index", "role", "body")
+    in_order = Window.partitionBy("conv_id", "stretch").orderBy("position", "index", "role", "body")
     length = F.length("head") + F.length("body") + len(ending)
     offset = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - length
     segments = (
         parts.withColumn("offset", offset)
-        .groupBy("conv_id", F.floor(F.col("offset") / segment_chars).alias("segment"))
+        .groupBy("conv_id", "stretch", F.floor(F.col("offset") / segment_chars).alias("piece"))
         .agg(F.sort_array(F.collect_list(F.struct("offset", "head", "body", "role"))).alias("turns"))
     )
 
@@ -57,8 +62,8 @@ def format_conversations(turns: DataFrame, segment_chars: int = 1 << 20) -> Data
 
     rendered = F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit(ending)))
     loss_spans = F.transform(F.filter("turns", lambda turn: turn.role == ASSISTANT), loss_span)
-    formatted = F.array_join(rendered, "")
-    return segments.select("conv_id", "segment", formatted.alias("formatted"), loss_spans.alias("loss_spans"))
+    segment, formatted = F.struct("stretch", "piece").alias("segment"), F.array_join(rendered, "").alias("formatted")
+    return segments.select("conv_id", segment, formatted, loss_spans.alias("loss_spans"))
 
 
 def escape(text: Column) -> Column:
