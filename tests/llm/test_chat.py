@@ -18,7 +18,10 @@ TURNS = "conv_id long, position long, index int, role string, text string"
 SAME_EXCHANGE = {
     "messages": {"prompt": "Q", "messages": [{"role": "user", "content": "Q"}, {"content": "A", "role": "assistant"}]},
     "content_parts": {
-        "messages": [{"role": "user", "content": [{"type": "text", "text": "Q"}]}, {"role": "assistant", "content": "A"}]
+        "messages": [
+            {"role": "user", "content": [{"type": "text", "text": "Q"}]},
+            {"role": "assistant", "content": "A"},
+        ]
     },
     "speakers": {"id": 4, "conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
     "instruction": {"instruction": "Q", "input": "", "output": "A"},
@@ -45,7 +48,8 @@ def test_a_fingerprint_ignores_values_key_order_and_list_lengths(spark):
 
 def test_odd_records_give_empty_texts_or_are_set_aside(spark):
     unreadable = [None, "", "{broken", "[1]", "7", '{"messages": []}', '{"text": "alone"}', "[" * 100_000]
-    readable = ['{"role": null, "text": null}'] * 2 + ['{"system": "S", "instruction": "Add", "input": 2, "output": null}']
+    readable = ['{"role": null, "text": null}'] * 2
+    readable.append('{"system": "S", "instruction": "Add", "input": 2, "output": null}')
     records = table(spark, RECORDS, ((None, None, record) for record in unreadable + readable))
     turns, unread = canonical_turns(records)
     assert sorted((row.record for row in unread.collect()), key=str) == sorted(unreadable, key=str)

@@ -15,7 +15,8 @@ def run(spark, folder):
         docs = labelled(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
         docs = with_clashes(docs.union(docs.where("doc_id = 3")), "score", "rejected", "key", "removed", "leaks", "ids")
         docs.write.parquet(f"{folder}/documents.parquet")
-        table(spark, "item_id long, text string", [(1, ITEM), (None, None)]).write.parquet(f"{folder}/benchmark.parquet")
+        benchmark = table(spark, "item_id long, text string", [(1, ITEM), (None, None)])
+        benchmark.write.parquet(f"{folder}/benchmark.parquet")
         return corpus_pipeline.run(spark, folder)
 
     return run_on

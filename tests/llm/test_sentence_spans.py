@@ -35,8 +35,8 @@ def plain_removal(texts: list[str | None], rules: SpanRules) -> list[str | None]
 def test_removal_equals_a_plain_scan_in_id_order(spark, rules):
     rng = random.Random(0)
     endings = [". ", "!  ", "?\n", '." ', "\r\n\n", "。", " . "]
-    stock = [prose(n, rng.choice([1, 2, 7, 7, 13, 31]), "southern").replace(".", "").replace("\n", " ") for n in range(9)]
-    stock = [sentence + rng.choice(endings) for sentence in stock]
+    stock = [prose(n, rng.choice([1, 2, 7, 7, 13, 31]), "southern") for n in range(9)]
+    stock = [sentence.replace(".", "").replace("\n", " ") + rng.choice(endings) for sentence in stock]
     texts = [rng.choice(["", " \n"]) + "".join(rng.choices(stock, k=rng.randrange(14))) for _ in range(120)]
     texts += ODD_TEXTS * 2
     rows, expected = by_id(remove_repeated_spans(documents(spark, texts), rules)), plain_removal(texts, rules)
@@ -56,8 +56,8 @@ def test_a_passage_that_many_share_stays_only_in_the_first(spark):
 
 def test_odd_ids_and_columns(spark):
     text = prose(0, 40)
-    docs = with_clashes(documents(spark, [text, text, text, text.replace(" ", "\t")], [None, 5, 5, 6]), "key", "removed")
-    rows = by_id(remove_repeated_spans(docs))
+    docs = documents(spark, [text, text, text, text.replace(" ", "\t")], [None, 5, 5, 6])
+    rows = by_id(remove_repeated_spans(with_clashes(docs, "key", "removed")))
     assert [(row["doc_id"], row["text"]) for row in rows] == [(5, text), (5, text), (6, ""), (None, "")]
     assert {row["key"] for row in rows} == {"theirs"}
     assert remove_repeated_spans(documents(spark, [])).collect() == []

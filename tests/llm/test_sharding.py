@@ -55,7 +55,7 @@ def test_files_hold_each_shards_slots_in_order(assigned, folder):
 
 
 def test_repeated_and_null_rows_each_get_a_place(spark):
-    given = [(1, "a", "x")] * 3 + [(1, "b", "x"), (None, None, None), (None, None, None), (2, None, "y"), (2, "y", None)]
+    given = [(1, "a", "x")] * 3 + [(None, None, None)] * 2 + [(1, "b", "x"), (2, None, "y"), (2, "y", None)]
     rows = rows_of(assign_shards(with_clashes(table(spark, SCHEMA, given), "key", "shard", "rows", "place"), 11))
     assert Counter((row["doc_id"], row["text"], row["source"]) for row in rows) == Counter(given)
     assert {(row["key"], row["rows"], row["place"]) for row in rows} == {("theirs",) * 3}
@@ -65,7 +65,8 @@ def test_repeated_and_null_rows_each_get_a_place(spark):
 
 def test_the_query_measures_the_texts_that_were_placed(spark, folder):
     texts = [*ODD_TEXTS * 5, "long " * 300_000]
-    table(spark, SCHEMA, ((n, text, "only") for n, text in enumerate(texts))).write.parquet(f"{folder}/documents.parquet")
+    docs = table(spark, SCHEMA, ((n, text, "only") for n, text in enumerate(texts)))
+    docs.write.parquet(f"{folder}/documents.parquet")
     rows, contents = by_id(queries.shard_assignments(spark, folder)), [(text or "").encode() for text in texts]
     assert [(row["size"], row["text_crc32"]) for row in rows] == [(len(own) + 8, zlib.crc32(own)) for own in contents]
     assert_equal_gapless_shards(rows, 24)

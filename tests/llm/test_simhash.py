@@ -65,7 +65,8 @@ def test_one_whole_row_of_each_group_stays_whatever_the_ids(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     found = sorted(((row.doc_id, row.text, row.key, row.place) for row in kept.collect()), key=repr)
-    assert found == sorted(((*row, "theirs", "theirs") for row in [(7, a), (7, b), (None, c), (3, d), (1, "")]), key=repr)
+    expected = [(7, a), (7, b), (None, c), (3, d), (1, "")]
+    assert found == sorted(((*row, "theirs", "theirs") for row in expected), key=repr)
 
 
 def test_no_documents_give_no_groups(spark):

@@ -83,7 +83,7 @@ LAYOUTS = (
 
 
 def with_schema_fingerprints(records: DataFrame) -> DataFrame:
-    """Add the sorted leaf ``paths`` of each ``record`` and their ``fingerprint``. Null and broken JSON have no paths."""
+    """Add the sorted leaf ``paths`` of each ``record`` and their ``fingerprint``. Null and broken JSON have none."""
     with_paths = frames.add_columns(records, ["record"], _leaf_paths, "paths array<string>")
     return with_paths.withColumn("fingerprint", F.xxhash64("paths"))
 
@@ -143,7 +143,8 @@ def _string_at(value: Column, path: str) -> Column:
     plain = F.try_variant_get(value, f"$.{outer}", "string")
     if not is_list:
         return plain
-    return F.coalesce(F.array_join(F.transform(_list_at(value, outer), lambda part: _string_at(part, inner)), ""), plain)
+    parts = F.transform(_list_at(value, outer), lambda part: _string_at(part, inner))
+    return F.coalesce(F.array_join(parts, ""), plain)
 
 
 def _leaf_paths(records: pa.Array) -> frames.Arrays:

@@ -159,7 +159,7 @@ def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18)
 def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
     """The class of each unit, given how often each follows each. The last unit keeps the last class to itself.
 
-    Units are taken in turn, commonest first, and moved to the class that makes the corpus most likely, until none moves.
+    Each unit in turn, commonest first, goes to the class that makes the corpus most likely, until none moves.
     """
     totals = bigrams.sum(axis=1)
     movable = [unit for unit in np.argsort(-totals[:-1], kind="stable") if totals[unit]]

@@ -107,7 +107,8 @@ def _spans(rules: SpanRules, texts: pa.Array, doc_ids: pa.Array, text_hashes: pa
     word_bounds = words.starts.searchsorted(bounds)
 
     last, before_last = data[words.ends - 1], data[np.maximum(words.ends - 2, words.starts)]
-    opens_sentence = np.append(True, is_any_of(last, _STOPS) | is_any_of(last, _CLOSERS) & is_any_of(before_last, _STOPS))
+    closes_sentence = is_any_of(last, _STOPS) | is_any_of(last, _CLOSERS) & is_any_of(before_last, _STOPS)
+    opens_sentence = np.append(True, closes_sentence)
     opens_sentence[words.starts.searchsorted(np.append(np.flatnonzero(data == ord("\n")), wide_ends))] = True
     opens_sentence[word_bounds] = True
     first_words = np.flatnonzero(opens_sentence)

@@ -35,7 +35,7 @@ def assign_shards(docs: DataFrame, n_shards: int, source: str = "source", seed:
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` as a folder per shard, whose files in name order hold its slots in order."""
+    """Write the result of ``assign_shards`` as a folder per shard. Its files, by name, hold its slots in order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

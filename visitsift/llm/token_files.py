@@ -1,9 +1,9 @@
 """Token ids in compressed files from which a trainer can read any document without touching the others.
 
 Each file is in the Zstandard seekable format. A document is one frame of little-endian ids, 16 bits wide if the
-vocabulary allows and otherwise 32, and a skippable frame lists the document ids. ``zstd -d`` on the files in order
-gives the plain token stream. The Parquet table ``manifest`` names the files and is written last. Files that it does
-not name were left by lost task attempts and are never read.
+vocabulary allows and otherwise 32, and a skippable frame lists the document ids. The Parquet table ``manifest`` is
+written last and names the files; ``zstd -d`` on those, in order, gives the plain token stream. Any other file was left
+by a lost task attempt and is never read.
 
 Tasks open the files through PyArrow, so the folder must be one that all executors share and PyArrow can reach.
 """
