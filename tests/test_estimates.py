@@ -60,7 +60,8 @@ def test_flagged_reach(spark, data_dir):
 
 def test_distinct_counts_do_not_change_with_copies_or_partitions(spark):
     days = "explode(filter(array(100, 1600, 2000, 5000, 20000), size -> id < size)) AS day"
-    rows = spark.range(20_000, numPartitions=1).selectExpr("string(id) AS user_id", "string(id % 5000) AS item_id", days)
+    numbers = spark.range(20_000, numPartitions=1)
+    rows = numbers.selectExpr("string(id) AS user_id", "string(id % 5000) AS item_id", days)
     once, *others = (
         sorted(sketches.distinct_counts(variant, {"users": "user_id", "items": "item_id"}, ["day"]).drop("n").collect())
         for variant in (rows, rows.union(rows), rows.repartition(3), rows.repartition(40))

@@ -1,6 +1,6 @@
 """Reports on a few rows, against results worked out by hand. All visits and messages are made up for the test."""
 
-from datetime import date, datetime
+from datetime import datetime
 from math import exp, log
 
 import numpy as np
@@ -23,7 +23,8 @@ def features(*first: object) -> str:
 def network(*weights: float) -> Network:
     """The logit is the weighted sum of the first features, or 0 if that is negative, minus 1."""
     hidden = np.array([*weights, *[0] * (75 - len(weights))], float)[:, None]
-    return Network.from_layers([(hidden, np.zeros(1)), (np.ones((1, 1)), -np.ones(1))], Scaler(np.zeros(75), np.ones(75)))
+    layers = [(hidden, np.zeros(1)), (np.ones((1, 1)), -np.ones(1))]
+    return Network.from_layers(layers, Scaler(np.zeros(75), np.ones(75)))
 
 
 def score(logit: float) -> float:

@@ -107,7 +107,8 @@ def test_train_then_score_ranks_unseen_labelled_visits_well(spark, large_tables,
 def test_training_from_a_version_lowers_its_loss_and_takes_the_next_id(spark, small_tables):
     rows = rows_of(training.train_from_version(spark, small_tables))
     train, test = ([row for row in rows if row["split"] == split] for split in ("train", "test"))
-    before, after = (-np.log(abs(1 - column(train, "label") - column(train, name))) for name in ("start_score", "score"))
+    is_clean = 1 - column(train, "label")
+    before, after = (-np.log(abs(is_clean - column(train, name))) for name in ("start_score", "score"))
     assert after.mean() < before.mean()
     assert exact_roc_area(column(test, "label"), column(test, "score")) > 0.8
     assert Counter(row.pop("split") for row in rows) == splits.split_sizes(len(rows))

@@ -57,7 +57,8 @@ _RECIPE_OPTIONS = ("hidden", "keep", "epochs", "batch-size", "learning-rate", "w
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, register the model, then answer the input topic with it."""
     places = (args.train, args.models, args.input, args.output, args.servers)
-    _await_all(serving.train_and_serve(spark, *places, preset=args.preset, every=args.every, kafka_options=_kafka(args)))
+    stream = serving.train_and_serve(spark, *places, preset=args.preset, every=args.every, kafka_options=_kafka(args))
+    _await_all(stream)
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -145,7 +145,7 @@ def reserve(spark: SparkSession, folder: str, purpose: str) -> None:
 
 
 def describe(spark: SparkSession, path: str) -> str:
-    """An input's path and a digest of its files' names, lengths and times, which tell a rerun from a run on new data."""
+    """An input's path and a digest of its files' names, lengths and times, to tell a rerun from new data."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
     return f"{path} ({count} files, digest {digest})"

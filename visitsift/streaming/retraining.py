@@ -45,7 +45,7 @@ class TrainerAndScorer:
             scorer.stop()
 
     def scorer(self, timeout: float | None) -> StreamingQuery:
-        """The scorer once it runs. Raises if that takes over ``timeout`` seconds or the trainer ends without a model."""
+        """The scorer once it runs. Raises after ``timeout`` seconds, or if the trainer ends without a model."""
         scorer = self._scorer.result(timeout)
         if scorer is None:
             raise self.trainer.exception() or UnknownModelError("the trainer stopped before it had made a model")
