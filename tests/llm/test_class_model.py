@@ -1,5 +1,6 @@
 from collections import Counter
-from itertools import pairwise
+from dataclasses import replace
+from functools import cache
 from math import log10
 from zlib import crc32
 
@@ -9,9 +10,11 @@ import pytest
 
 from tests.llm.corpus import LANGUAGES, ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from visitsift.llm import queries
-from visitsift.llm.class_model import exchange_clustering, fit_class_model, score_texts
+from visitsift.llm.class_model import fit_class_model, score_texts
+from visitsift.llm.word_classes import Clustering, WordClasses, exchange_in_turn
 
 END = " "
+SMALL = Clustering(n_classes=8, n_endings=100, seed_words=20, min_count=4)
 TRAINING = [*(prose(number, 120, language) for number in range(15) for language in LANGUAGES), *ODD_TEXTS]
 
 
@@ -19,6 +22,16 @@ def tokens_of(text: str | None) -> list[str]:
     return [*words_of(text, lower=True), END]
 
 
+def trigrams_of(text: str | None) -> list[tuple[str, ...]]:
+    tokens = [END, END, *tokens_of(text)]
+    return list(zip(tokens, tokens[1:], tokens[2:]))
+
+
+def classes_of(found: WordClasses, texts: list[str | None]) -> dict[str, int]:
+    words = sorted({word for text in texts for word in words_of(text, lower=True)})
+    return dict(zip(words, found.classes[found.units_of(pa.array(words))].tolist())) | {END: found.n_classes - 1}
+
+
 def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
     members = np.eye(classes.max() + 1)[classes]
     pairs = members.T @ bigrams @ members
@@ -28,7 +41,7 @@ def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_class_model(documents(spark, TRAINING), n_classes=8, common_words=40, n_endings=100)
+    return fit_class_model(documents(spark, TRAINING), clustering=SMALL)
 
 
 def test_exchange_finds_hidden_classes_and_stops_where_no_move_helps():
@@ -38,41 +51,57 @@ def test_exchange_finds_hidden_classes_and_stops_where_no_move_helps():
         sequence.append(4 * hidden + rng.integers(4))
     bigrams = np.zeros((13, 13))
     np.add.at(bigrams, (sequence, np.roll(sequence, -1)), 1)
-    classes = exchange_clustering(bigrams, 4, 20)
+    classes = exchange_in_turn(bigrams, 4, 20)
     assert sorted(tuple(set(group)) for group in classes[:12].reshape(3, 4)) == [(0,), (1,), (2,)]
 
-    classes = exchange_clustering(bigrams, 7, 50)
+    classes = exchange_in_turn(bigrams, 7, 50)
     for unit, other in np.ndindex(12, 6):
         moved = np.where(np.arange(13) == unit, other, classes)
         assert likelihood(bigrams, moved) <= likelihood(bigrams, classes) + 1e-6
 
 
+def test_a_distributed_sweep_gives_each_word_the_class_that_is_best_for_it_alone(spark, model):
+    unswept = fit_class_model(documents(spark, TRAINING), clustering=replace(SMALL, sweeps=0)).classes
+    before, after = (classes_of(found, TRAINING) for found in (unswept, model.classes))
+    number, bigrams = {word: place for place, word in enumerate(before)}, np.zeros((len(before),) * 2)
+    for _, first, second in (trigram for text in TRAINING for trigram in trigrams_of(text)):
+        bigrams[number[first], number[second]] += 1
+    assert before != after
+    for word in model.classes.words[SMALL.seed_words :].to_pylist()[::20]:
+        options = [likelihood(bigrams, np.array(list((before | {word: other}).values()))) for other in range(7)]
+        assert options[after[word]] == pytest.approx(max(options), abs=1e-6)
+
+
 @pytest.mark.parametrize("lookup_words", [5, 100_000])
 def test_scores_equal_a_plain_model_with_the_same_classes(spark, model, lookup_words):
     texts = [*TRAINING[:3], *ODD_TEXTS, prose(99, 60_000), "Never SEEN the THE", "one", "one"]
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
-    words = sorted({word for text in TRAINING + texts for word in words_of(text, lower=True)})
-    class_of = dict(zip(words, model.unit_classes[model.units.of(pa.array(words))])) | {END: 7}
-    pairs = np.zeros((8, 8))
-    for before, after in (pair for text in TRAINING for pair in pairwise([END, *tokens_of(text)])):
-        pairs[class_of[before], class_of[after]] += 1
-    sizes, followers, types = pairs.sum(axis=0), (pairs > 0).sum(axis=1), Counter(map(class_of.get, counts))
-
-    def chance(before: str, token: str) -> float:
-        a, b = class_of[before], class_of[token]
-        transition = (pairs[a, b] + followers[a] * (sizes[b] + 1) / (counts_total + 8)) / (sizes[a] + followers[a])
-        return transition * (1 if token == END else (counts[token] + 0.5) / (sizes[b] + 0.5 * (types[b] + 1)))
-
-    counts_total = counts.total()
+    class_of, counts_total = classes_of(model.classes, TRAINING + texts), counts.total()
+    seen = [tuple(map(class_of.get, trigram)) for text in TRAINING for trigram in trigrams_of(text)]
+    sizes, types = Counter(classes[-1] for classes in seen), Counter(map(class_of.get, counts))
+
+    @cache
+    def transition(*classes: int) -> float:
+        if len(classes) == 1:
+            return (sizes[classes[0]] + 1) / (counts_total + 8)
+        followers = Counter(other[-1] for other in seen if other[-len(classes) : -1] == classes[:-1])
+        kinds = max(len(followers), 1)
+        return (followers[classes[-1]] + kinds * transition(*classes[1:])) / (followers.total() + kinds)
+
+    def chance(*trigram: str) -> float:
+        token, home = trigram[-1], class_of[trigram[-1]]
+        emission = 1 if token == END else (counts[token] + 0.5) / (sizes[home] + 0.5 * (types[home] + 1))
+        return transition(*map(class_of.get, trigram)) * emission
+
     docs = with_clashes(documents(spark, texts, [*range(len(texts) - 2), None, None]), "score", "row", "word", "n")
     for row, text in zip(by_id(score_texts(docs, model, lookup_words)), texts, strict=True):
         tokens = tokens_of(text)
         base = sum(log10((counts[token] + 1) / (counts_total + len(counts) + 1)) for token in tokens)
         assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(token in counts for token in tokens))
         assert row["base_score"] == pytest.approx(base, rel=1e-9)
-        assert row["score"] == pytest.approx(sum(log10(chance(*pair)) for pair in pairwise([END, *tokens])), rel=1e-9)
+        assert row["score"] == pytest.approx(sum(log10(chance(*trigram)) for trigram in trigrams_of(text)), rel=1e-9)
         assert row["row"] == row["word"] == "theirs"
-    assert (10**model.transitions).sum(axis=1) == pytest.approx(1)
+    assert (10**model.transitions).sum(axis=-1) == pytest.approx(1)
 
 
 def test_held_out_texts_teach_nothing_and_beat_the_unigram_model(spark, folder):
@@ -86,7 +115,7 @@ def test_held_out_texts_teach_nothing_and_beat_the_unigram_model(spark, folder):
 
 
 def test_a_model_of_nothing_is_uniform(spark):
-    model = fit_class_model(documents(spark, []), n_classes=10, common_words=5, n_endings=5)
+    model = fit_class_model(documents(spark, []), clustering=Clustering(n_classes=10))
     assert score_texts(documents(spark, []), model).collect() == []
     (row,) = by_id(score_texts(documents(spark, ["two words"]), model))
     assert list(row.values()) == pytest.approx([0, 3, 0, 0, -3, 10])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from visitsift.llm import frames
 from visitsift.llm.frames import LARGE_SLICE_BYTES
 from visitsift.llm.pieces import SPLIT_PATTERN, concatenate, flatten, ids_type, independent_pieces, pack
-from visitsift.llm.words import distinct, places_in, utf8
+from visitsift.llm.words import distinct, from_bytes, places_in, utf8
 from visitsift.sources import storage
 
 _NONE = -1
@@ -180,8 +180,7 @@ def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
 def _decode(column: pa.Array, vocabulary: Vocabulary) -> frames.Arrays:
     ids, bounds = flatten(column)
     data, offsets = utf8(vocabulary.tokens.take(ids))
-    buffers = [None, pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(data)]
-    return [pa.Array.from_buffers(pa.binary(), len(column), buffers)]
+    return [from_bytes(data, offsets[bounds])]
 
 
 def _split(pieces: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

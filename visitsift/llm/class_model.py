@@ -1,63 +1,46 @@
-"""A class-based bigram language model (Brown et al., Computational Linguistics 1992) for scoring documents.
+"""A class-based n-gram language model (Brown et al., Computational Linguistics 1992) for scoring documents.
 
-``P(word | previous) = P(class | previous class) * P(word | class)``. Tokens are blank-separated words with A-Z in lower
-case, followed by an end token that has a class to itself and also stands before the first word.
-
-Classes come from exchange clustering (Martin, Liermann and Ney, Speech Communication 1998) of units. Each common word
-is a unit. A rarer word is seen too seldom to be placed alone and moves with the words that end alike, as do words never
-seen. So all tokens of the corpus are counted, yet the table that is clustered has a fixed size. Emissions use every
-word's own count from a vocabulary table that stays distributed and has no size limit.
+``P(word | history) = P(class | classes of the history) * P(word | class)``. Tokens are blank-separated words with A-Z
+in lower case, followed by an end token that has a class to itself. Transitions come from a table of fixed size.
+Emissions use every word's own count, from a vocabulary table that stays distributed and has no size limit.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitsift.llm import frames
-from visitsift.llm.frames import LARGE_SLICE_BYTES
-from visitsift.llm.words import Spans, blank_separated, bounds_of, owners, places_in, utf8
+from visitsift.llm.word_classes import (
+    LOOKUP_SLICE_BYTES,
+    Clustering,
+    Tokens,
+    WordClasses,
+    cluster_words,
+    commonest,
+    count_ngrams,
+)
+from visitsift.llm.words import bounds_of, owners, places_in
 
-_ENDING_BYTES = 3
-_LONGEST_LOOKUP_WORD = 64
 _ADDED_COUNT = 0.5
+_MAX_TRANSITIONS = 1 << 23
 _PARTS = (
     "n_tokens long, class_score double, n_known long, word_score double, unigram_score double, rare_words array<string>"
 )
 
 
-class Units(NamedTuple):
-    """Units are numbered: the common words, the groups of other words by hashed ending, and last the end token."""
-
-    common: pa.Array
-    n_endings: int
-
-    @property
-    def end(self) -> int:
-        return len(self.common) + self.n_endings
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        data, bounds = utf8(words)
-        endings = Spans(data, np.maximum(bounds[:-1], bounds[1:] - _ENDING_BYTES), bounds[1:], bounds)
-        places = places_in(words, self.common)
-        return np.where(places >= 0, places, len(self.common) + (endings.hashes() % self.n_endings).astype(np.int32))
-
-
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` is the table ``(word, n)``; ``transitions[a, b]`` is ``log10 P(class b | class a)``.
+    """``vocabulary`` is the table ``(word, n)``; ``transitions[a, b, c]`` is ``log10 P(class c | classes a, b)``.
 
     ``P(word | class)`` is ``(n + 0.5) / emission_totals[class]``, which leaves a class of words room for one unseen.
     ``n_tokens`` and ``n_types`` count the training tokens and the distinct ones, end tokens included.
     """
 
     vocabulary: DataFrame
-    units: Units
-    unit_classes: np.ndarray
+    classes: WordClasses
     transitions: np.ndarray
     emission_totals: np.ndarray
     n_texts: int
@@ -65,38 +48,24 @@ class ClassModel:
     n_types: int
 
 
-def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, common_words: int = 1500, n_endings: int = 1000, max_sweeps: int = 8
-) -> ClassModel:
+def fit_class_model(docs: DataFrame, order: int = 3, clustering: Clustering = Clustering()) -> ClassModel:
     """Learn from every whole text; repeated rows count each time. Without rows, all probabilities are uniform."""
-    if n_classes < 2 or n_endings < 1:
-        raise ValueError("there must be at least two classes and one group of endings")
+    if order < 1 or clustering.n_classes**order > _MAX_TRANSITIONS:
+        raise ValueError(f"the order must be at least 1 and give at most {_MAX_TRANSITIONS} sequences of classes")
     texts = docs.select("text")
-    counts = frames.map_slices(texts, _count_words, "word string, n long", LARGE_SLICE_BYTES)
+    counts = frames.map_slices(texts, _count_words, "word string, n long", frames.LARGE_SLICE_BYTES)
     vocabulary = frames.stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    units = Units(_commonest(vocabulary, common_words)[0], n_endings)
-    size = units.end + 1
-
-    def count_bigrams(total: np.ndarray, texts: pa.Array) -> None:
-        words, places, bounds = _tokens(texts)
-        sequence = np.insert(units.of(words)[places], bounds, units.end)
-        np.add.at(total.reshape(-1), sequence[:-1] * np.int64(size) + sequence[1:], 1.0)
+    classes = cluster_words(texts, vocabulary, clustering)
 
     def count_types(total: np.ndarray, words: pa.Array) -> None:
-        total += np.bincount(units.of(words), minlength=size)
-
-    bigrams = frames.sum_over_slices(texts, count_bigrams, [size, size])
-    types = frames.sum_over_slices(vocabulary.select("word"), count_types, [size])
-    classes = exchange_clustering(bigrams, n_classes, max_sweeps)
+        total += np.bincount(classes.classes[classes.units_of(words)], minlength=len(total))
 
-    pairs = _class_bigrams(bigrams, classes, n_classes)
-    tokens, class_types = pairs.sum(axis=0), np.bincount(classes, types, n_classes)
-    # Witten-Bell: the more kinds of followers a class has had, the more it leans on their overall shares.
-    overall, followers = (tokens + 1) / (tokens + 1).sum(), np.maximum((pairs > 0).sum(axis=1, keepdims=True), 1)
-    transitions = np.log10((pairs + followers * overall) / (pairs.sum(axis=1, keepdims=True) + followers))
-    emission_totals, n_texts = tokens + _ADDED_COUNT * (class_types + 1), int(tokens[-1])
-    n_types = int(types.sum()) + (n_texts > 0)
-    return ClassModel(vocabulary, units, classes, transitions, emission_totals, n_texts, int(tokens.sum()), n_types)
+    types = frames.sum_over_slices(vocabulary.select("word"), count_types, [classes.n_classes], LOOKUP_SLICE_BYTES)
+    ngrams = count_ngrams(texts, classes, order)
+    tokens = ngrams.reshape(-1, classes.n_classes).sum(axis=0)
+    emission_totals, n_texts = tokens + _ADDED_COUNT * (types + 1), int(tokens[-1])
+    sizes = (n_texts, int(tokens.sum()), int(types.sum()) + (n_texts > 0))
+    return ClassModel(vocabulary, classes, np.log10(_smoothed(ngrams)), emission_totals, *sizes)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18) -> DataFrame:
@@ -109,14 +78,13 @@ def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18)
     The counts of the ``lookup_words`` commonest words travel to the texts, and all other words to their counts, in a
     join. The number changes the cost, never the result.
     """
-    units, classes, transitions, n_texts = model.units, model.unit_classes, model.transitions, model.n_texts
-    steps = transitions - np.log10(model.emission_totals)
-    known, known_counts = _commonest(model.vocabulary, lookup_words)
+    classes, n_texts, steps = model.classes, model.n_texts, model.transitions - np.log10(model.emission_totals)
+    known, known_counts = commonest(model.vocabulary, lookup_words)
 
     def score_parts(texts: pa.Array) -> frames.Arrays:
-        words, places, bounds = _tokens(texts)
-        sequence = np.insert(classes[units.of(words)][places], bounds, classes[units.end])
-        class_score = np.add.reduceat(steps[sequence[:-1], sequence[1:]], bounds[:-1] + np.arange(len(texts)))
+        words, places, bounds = tokens = Tokens.of(texts)
+        per_token = steps.take(classes.ngrams(tokens, steps.ndim))
+        class_score = np.add.reduceat(per_token, bounds[:-1] + np.arange(len(texts)))
         counts, text = np.append(known_counts, 0)[places_in(words, known)], owners(bounds)
         rare = np.flatnonzero((counts == 0)[places])
         n_rare = np.bincount(text[rare], minlength=len(texts))
@@ -131,7 +99,8 @@ def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18)
 
     others = docs.drop("text", "n_tokens", "n_known", "base_score", "score", "perplexity").columns
     carried = [frames.column_named(name).alias(f"other_{place}") for place, name in enumerate(others)]
-    parts = frames.add_columns(docs.select("text", *carried), ["text"], score_parts, _PARTS, 4 << 20, drop=["text"])
+    renamed = docs.select("text", *carried)
+    parts = frames.add_columns(renamed, ["text"], score_parts, _PARTS, LOOKUP_SLICE_BYTES, drop=["text"])
     parts = frames.stored(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
         parts.select("row", F.explode("rare_words").alias("word"))
@@ -156,62 +125,14 @@ def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18)
     )
 
 
-def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
-    """The class of each unit, given how often each follows each. The last unit keeps the last class to itself.
-
-    Each unit in turn, commonest first, goes to the class that makes the corpus most likely, until none moves.
-    """
-    totals = bigrams.sum(axis=1)
-    movable = [unit for unit in np.argsort(-totals[:-1], kind="stable") if totals[unit]]
-    classes = np.zeros(len(totals), np.intp)
-    classes[movable], classes[-1] = np.arange(len(movable)) % (n_classes - 1), n_classes - 1
-    pairs, sizes = _class_bigrams(bigrams, classes, n_classes), np.bincount(classes, totals, n_classes)
-
-    def shift(unit: int, ahead: np.ndarray, behind: np.ndarray, sign: int) -> None:
-        home = classes[unit]
-        pairs[home] += sign * ahead
-        pairs[:, home] += sign * behind
-        pairs[home, home] += sign * bigrams[unit, unit]
-        sizes[home] += sign * totals[unit]
-
-    for _ in range(max_sweeps):
-        earlier = classes.copy()
-        for unit in movable:
-            ahead, behind = (np.bincount(classes, line, n_classes) for line in (bigrams[unit], bigrams[:, unit]))
-            for neighbours in (ahead, behind):
-                neighbours[classes[unit]] -= bigrams[unit, unit]
-            shift(unit, ahead, behind, -1)
-            before, within = _n_log_n(pairs), pairs.diagonal()
-            changes = _n_log_n(pairs + ahead) + _n_log_n(pairs.T + behind) - before - before.T
-            np.fill_diagonal(changes, _n_log_n(within + ahead + behind + bigrams[unit, unit]) - before.diagonal())
-            gains = changes.sum(axis=1) - 2 * (_n_log_n(sizes + totals[unit]) - _n_log_n(sizes))
-            classes[unit] = gains[:-1].argmax()
-            shift(unit, ahead, behind, +1)
-        if np.array_equal(classes, earlier):
-            break
-    return classes
-
-
-def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def _class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    membership = np.eye(n_classes)[classes]
-    return membership.T @ bigrams @ membership
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, the place of every word among them, and the bounds of the texts."""
-    words = blank_separated(pc.ascii_lower(texts))
-    return *words.distinct(), words.bounds
+def _smoothed(ngrams: np.ndarray) -> np.ndarray:
+    """Witten-Bell: the more kinds of followers a history has had, the more it leans on the next shorter history."""
+    if ngrams.ndim == 1:
+        return (ngrams + 1) / (ngrams + 1).sum()
+    followers = np.maximum((ngrams > 0).sum(axis=-1, keepdims=True), 1)
+    return (ngrams + followers * _smoothed(ngrams.sum(axis=0))) / (ngrams.sum(axis=-1, keepdims=True) + followers)
 
 
 def _count_words(texts: pa.Array) -> frames.Arrays:
-    words, places, _ = _tokens(texts)
+    words, places, _ = Tokens.of(texts)
     return words, np.bincount(places)
-
-
-def _commonest(vocabulary: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    table = frames.most_frequent(vocabulary.where(F.octet_length("word") <= _LONGEST_LOOKUP_WORD), limit).toArrow()
-    return table["word"].combine_chunks(), table["n"].to_numpy()

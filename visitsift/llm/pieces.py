@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from visitsift.llm.words import SYMBOL, UNCASED, Spans, character_classes, is_blank, utf8
+from visitsift.llm.words import SYMBOL, UNCASED, Spans, character_classes, from_bytes, is_blank, utf8
 
 # The usual split pattern of byte-level BPE vocabularies. Every match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,9 +33,7 @@ def concatenate(lists: pa.ListArray, places: np.ndarray, bounds: np.ndarray) ->
 
 def pack(ids: pa.ListArray) -> pa.BinaryArray:
     """Each list as little-endian unsigned 32-bit integers."""
-    values = ids.values.to_numpy().astype("<i4", copy=False)
-    buffers = [None, pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+    return from_bytes(ids.values.to_numpy().astype("<i4", copy=False), 4 * ids.offsets.to_numpy())
 
 
 def flatten(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:

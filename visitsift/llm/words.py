@@ -33,7 +33,7 @@ class Spans(NamedTuple):
 
     def strings(self) -> pa.Array:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        return from_utf8(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
+        return from_bytes(self.data, edges, pa.string()).take(np.arange(0, len(edges) - 1, 2))
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different strings, and the place of each span's string among them."""
@@ -62,8 +62,9 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def from_utf8(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+def from_bytes(data: np.ndarray | bytes, bounds: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """The values between consecutive byte offsets, without a copy."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype(np.int32), data))])
 
 
 def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
