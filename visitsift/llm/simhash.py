@@ -51,7 +51,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked. ``component_id`` is the smallest id that
     links lead to, and is null only if all ids in the group are. Texts without words form a group like any other.
     """
-    groups = _groups(docs, shingle_words, max_distance)
+    rows, keepers = _groups(docs, shingle_words, max_distance)
+    groups = rows.join(keepers, "fingerprint")
     return groups.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
@@ -60,10 +61,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest id. Content decides a tie."""
     key = frames.unused_name(docs, "key")
-    groups = _groups(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("key") == F.col("keeper")).select(F.col("key").alias(key)).distinct()
+    _, keepers = _groups(docs, shingle_words, max_distance)
     candidates = frames.one_per_key(docs.withColumn(key, frames.document_key()), key, frames.content_hash(docs))
-    return candidates.join(keepers, key, "left_semi").drop(key)
+    return candidates.join(keepers.select(F.col("keeper").alias(key)).distinct(), key, "left_semi").drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -96,8 +96,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     return met.mapInArrow(lambda batches: merge_links(collide(batches)), LINKS)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``(fingerprint, key, keeper)`` per row: its document key and that of its group's first document."""
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """``(key, fingerprint)`` per row, and per ``fingerprint`` the key of its group's first document, ``keeper``."""
     keyed = with_fingerprints(docs.select("text", frames.document_key().alias("key")), shingle_words)
     rows = frames.stored(keyed.drop("text"), "fingerprints")
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
@@ -108,8 +108,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         members = storage.pinned(members, f"{folder}/members")
         # Spark splits the hot keys of a join only between plain inputs, so aggregates are stored before they join.
         firsts = storage.pinned(members.groupBy("root").agg(first.alias("keeper")), f"{folder}/firsts")
-        keepers = frames.stored(members.join(firsts, "root").select("fingerprint", "keeper"), "keepers")
-    return rows.join(keepers, "fingerprint")
+        return rows, frames.stored(members.join(firsts, "root").select("fingerprint", "keeper"), "keepers")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
