@@ -74,7 +74,7 @@ def fit_references(
     """Count all texts by their ``lang``. Null languages, and those with under ``min_words`` words, get no reference.
 
     A character class's share is its median over the documents, so the corpus can be its own reference as long as most
-    of it is sound. Ties between common words go to the first in sort order.
+    of it is sound. Ties between common words go to the first in sort order. Raises beyond ``max_languages``.
     """
     labelled = docs.where(F.isnotnull("lang")).select("text", "lang")
     counts = frames.map_slices(labelled, _count_by_language, "lang string, kind int, key string, n long", 8 << 20)
@@ -85,14 +85,16 @@ def fit_references(
     rows = frames.collect_at_most(top, max_languages * per_kind * (N_CLASSES + 2), "languages").to_pylist()
 
     sizes = {row["lang"]: row["n"] for row in rows if row["kind"] == _ALL_WORDS and row["n"] >= max(min_words, 1)}
+    if len(sizes) > max_languages:
+        raise ValueError("too many languages")
+    rows = [row for row in rows if row["lang"] in sizes]
     languages = {lang: number for number, lang in enumerate(sorted(sizes))}
     words = {word: number for number, word in enumerate(sorted({row["key"] for row in rows if row["kind"] == _WORD}))}
     docs_by_share = np.zeros((len(languages), N_CLASSES, _SHARE_STEPS + 1))
     common = np.zeros((len(languages), common_words + 1))
     bins = np.full((len(languages), len(words) + 1), common_words, np.int16)
     for row in rows:
-        if (lang := languages.get(row["lang"])) is None:
-            continue
+        lang = languages[row["lang"]]
         if row["kind"] < N_CLASSES:
             docs_by_share[lang, row["kind"], int(row["key"])] = row["n"]
         elif row["kind"] == _WORD:
