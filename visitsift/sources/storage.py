@@ -4,7 +4,9 @@ Nothing is ever overwritten. Output is written under a hidden name and renamed o
 rename folders atomically, as it must for Spark's streaming checkpoints.
 """
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -179,7 +181,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitsift-"))
+    own = tempfile.mkdtemp(prefix="visitsift-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
