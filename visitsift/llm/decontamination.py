@@ -10,6 +10,7 @@ The benchmark travels to the documents in blocks of bounded size, so no passage
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -167,7 +168,7 @@ def _search(texts: pa.Array, index: _ProbeIndex, space: LatentSpace, rules: Leak
         places[place] = max(cosine, places.get(place, cosine))
 
     best = [{} for _ in range(len(texts))]
-    for (text, number, start, step), cosine in places.items():
+    for (text, number, start, step), cosine in sorted(places.items(), key=itemgetter(1), reverse=True):
         item = index.items[number]
         own = hashes[words.bounds[text] : words.bounds[text + 1]]
         leak = _check(item, own[max(start - step, 0) : start + item.extent + 3 * step].tolist(), rules)
