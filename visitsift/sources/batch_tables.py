@@ -83,7 +83,7 @@ class KeyedTable:
         return self._latest(list(base.values()), changes).drop(*self._sections)
 
     def superseded(self) -> list[str]:
-        """The folders that a retention job may delete: no read begun since the last compaction but one needs them."""
+        """The folders that a retention job may delete. The base before the last is kept for reads under way."""
         *older, previous, _ = [-1, -1, *self._bases.numbers()]
         needed = set(self._base_folders(previous).values()) if previous >= 0 else set()
         bases = {folder for number in older if number >= 0 for folder in self._base_folders(number).values()} - needed
