@@ -26,6 +26,7 @@ from visitsift.sources import storage
 
 _NONE = -1
 _LONGEST_LEXICON_WORD = 64
+_REPLAY_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def encode(
         return pack(ids) if packed else ids, ids.value_lengths(), *(_decode(ids, vocabulary) if with_decoded else [])
 
     schema = f"ids {ids_type(packed)}, n_tokens long" + (", decoded binary" if with_decoded else "")
-    return frames.add_columns(docs, ["text"], encode_slice, schema, LARGE_SLICE_BYTES)
+    return frames.add_columns(docs, ["text"], encode_slice, schema, _REPLAY_SLICE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -119,7 +120,7 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa
         common = frames.most_frequent(storage.pinned(counts, folder), max_words).select("word")
         spread = common.repartition(spark.sparkContext.defaultParallelism)
         replay = partial(_with_ids, vocabulary=vocabulary)
-        return frames.map_slices(spread, replay, "word string, ids array<int>", LARGE_SLICE_BYTES).toArrow()
+        return frames.map_slices(spread, replay, "word string, ids array<int>", _REPLAY_SLICE_BYTES).toArrow()
 
 
 def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

@@ -34,6 +34,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: int, slice_bytes: int) ->
         cuts = [0, *(np.flatnonzero(np.diff(marks)) + 1), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    # The worker outlives its task, and would otherwise keep the memory of the most demanding task it ever ran.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(

@@ -66,9 +66,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the decoded bytes."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents", "doc_id", "text"), vocabulary, packed=True)
-    decoded = bpe.decode(encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids"), vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return bpe.encode(docs, vocabulary, packed=True, with_decoded=True).select("doc_id", "n_tokens", *digests)
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
