@@ -141,9 +141,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
-def document_key() -> Column:
-    """What tells documents apart even if ids are null or reused. Structs compare nulls as equal, also in joins."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+def document_key(content: Column | None = None) -> Column:
+    """The id and a hash, by default of the text, which tell documents apart even if ids are null or reused.
+
+    Structs compare nulls as equal, also in joins. The cast gives the key the type that it has when read from Parquet;
+    a join with stored keys would otherwise add one, and shuffle rows again that are already dealt by the key.
+    """
+    content = F.xxhash64("text") if content is None else content
+    return F.struct("doc_id", content).cast("struct<doc_id: long, text_hash: long>")
 
 
 def content_hash(rows: DataFrame) -> Column:

@@ -27,7 +27,7 @@ def assign_shards(docs: DataFrame, n_shards: int, source: str = "source", seed:
         raise ValueError("there must be at least one shard")
     docs = docs.drop("shard", "slot")
     key = frames.unused_name(docs, "key")
-    keyed = docs.withColumn(key, F.struct("doc_id", frames.content_hash(docs).alias("content")))
+    keyed = docs.withColumn(key, frames.document_key(frames.content_hash(docs)))
     keys = keyed.select(F.col(key).alias("key"), frames.column_named(source).alias("source"))
     places = _places(keys, n_shards, seed).withColumnRenamed("key", key)
     # Copies cannot be told apart, so one of them is joined to the places of all.
