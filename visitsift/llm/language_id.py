@@ -25,6 +25,7 @@ _FEATURE_BITS = 13
 _FEATURES = 1 << _FEATURE_BITS
 _SLICE_BYTES = 128 << 10
 _K_MEANS_STEPS = 20
+_BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -92,13 +93,18 @@ def _predict(model: LanguageModel, tolerance: float, texts: pa.Array) -> frames.
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """The distinct texts with the ``size`` smallest hashes of each language. Only those are ever shuffled."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    smallest = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= size)
-    limits = smallest.groupBy("lang").agg(F.max("draw").alias("last_draw"))
+    """Close to ``size`` distinct texts of each language: those with the smallest hashes. Only they are ever shuffled.
+
+    The cut is found from counts per band of hash values, so that no task sees all the hashes of a language.
+    """
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    band = F.floor(F.log2(F.col("draw") + 1.0) * _BANDS_PER_DOUBLING)
+    counts = drawn.select("lang", "draw").distinct().groupBy("lang", band.alias("band")).count()
+    reached = counts.withColumn("reached", F.sum("count").over(Window.partitionBy("lang").orderBy("band")))
+    fitting = reached.where(F.col("reached") <= F.greatest(F.lit(size), "count"))
+    limits = fitting.groupBy("lang").agg(F.max("band").alias("last"))
     limits = labelled.sparkSession.createDataFrame(frames.collect_at_most(limits, max_languages, "languages"))
-    return drawn.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("last_draw")).distinct()
+    return drawn.join(F.broadcast(limits), "lang").where(band <= F.col("last")).distinct()
 
 
 def _fit_language(rows: pa.Table, n_centroids: int) -> pa.Table:
