@@ -32,6 +32,7 @@ from visitsift.llm.words import (
     sequence_hashes,
     utf8,
 )
+from visitsift.sources import storage
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 8
@@ -78,11 +79,14 @@ def fit_references(
     """
     labelled = docs.where(F.isnotnull("lang")).select("text", "lang")
     counts = frames.map_slices(labelled, _count_by_language, "lang string, kind int, key string, n long", 8 << 20)
-    place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key"))
-    totals = counts.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).withColumn("place", place)
-    per_kind = max(common_words, _SHARE_STEPS + 1)
-    top = totals.where(F.col("place") <= per_kind).where((F.col("kind") != _WORD) | (F.col("place") <= common_words))
-    rows = frames.collect_at_most(top, max_languages * per_kind * (N_CLASSES + 2), "languages").to_pylist()
+    totals = counts.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+    most_rows = max_languages * (common_words + N_CLASSES * (_SHARE_STEPS + 1) + 1)
+    with storage.temporary_folder(docs.sparkSession, "histograms") as folder:
+        totals = storage.pinned(totals, folder)
+        top = totals.where(F.col("kind") == _WORD).withColumn("place", place).where(F.col("place") <= common_words)
+        kept = top.unionByName(totals.where(F.col("kind") != _WORD), allowMissingColumns=True)
+        rows = frames.collect_at_most(kept, most_rows, "languages").to_pylist()
 
     sizes = {row["lang"]: row["n"] for row in rows if row["kind"] == _ALL_WORDS and row["n"] >= max(min_words, 1)}
     if len(sizes) > max_languages:
