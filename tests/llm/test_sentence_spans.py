@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -9,6 +10,18 @@ from visitsift.llm.sentence_spans import SpanRules, remove_repeated_spans
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?:\s+|\Z)|[。！？]\s*|\n\s*|\Z)""", re.ASCII | re.DOTALL)
 
 
+def clauses_of(sentence: str, rules: SpanRules) -> list[str]:
+    words = list(re.finditer(r"\S+", sentence, re.ASCII))
+    windows = range(len(words) - 9) if len(words) > rules.longest_sentence else []
+    shortest = (min(range(first, first + 10), key=lambda at: len(words[at][0].encode())) for first in windows)
+    cuts = sorted({0, *(words[at].start() for at in shortest if words[at][0] != words[at - 1][0]), len(sentence)})
+    return [sentence[start:end] for start, end in pairwise(cuts)]
+
+
+def unpunctuated(seed: int, n_words: int) -> str:
+    return " ".join(words_of(prose(seed, n_words, "southern").replace(".", "")))
+
+
 def plain_removal(texts: list[str | None], rules: SpanRules) -> list[str | None]:
     def is_full(run: list[str]) -> bool:
         n_words = sum(len(words_of(sentence)) for sentence in run)
@@ -16,7 +29,7 @@ def plain_removal(texts: list[str | None], rules: SpanRules) -> list[str | None]
 
     seen, results = set(), []
     for text in texts:
-        sentences = SENTENCE.findall(text or "")
+        sentences = [clause for sentence in SENTENCE.findall(text or "") for clause in clauses_of(sentence, rules)]
         full = [(a, b) for b in range(len(sentences) + 1) for a in range(max(b - 40, 0), b) if is_full(sentences[a:b])]
         spans = {(a, b) for a, b in full if (a, b - 1) not in full or (a + 1, b) not in full}
         if not full and sum(len(words_of(sentence)) for sentence in sentences) >= rules.min_words:
@@ -31,12 +44,14 @@ def plain_removal(texts: list[str | None], rules: SpanRules) -> list[str | None]
     return results
 
 
-@pytest.mark.parametrize("rules", [SpanRules(), SpanRules(sentences=2, min_words=1, enough_words=1000)])
+@pytest.mark.parametrize(
+    "rules", [SpanRules(), SpanRules(sentences=2, min_words=1, enough_words=1000), SpanRules(longest_sentence=12)]
+)
 def test_removal_equals_a_plain_scan_in_id_order(spark, rules):
     rng = random.Random(0)
     endings = [". ", "!  ", "?\n", '." ', "\r\n\n", "。", " . "]
-    stock = [prose(n, rng.choice([1, 2, 7, 7, 13, 31]), "southern") for n in range(9)]
-    stock = [sentence.replace(".", "").replace("\n", " ") + rng.choice(endings) for sentence in stock]
+    stock = [unpunctuated(n, rng.choice([1, 2, 7, 7, 13, 31])) for n in range(9)]
+    stock = [sentence + rng.choice(endings) for sentence in stock]
     texts = [rng.choice(["", " \n"]) + "".join(rng.choices(stock, k=rng.randrange(14))) for _ in range(120)]
     texts += ODD_TEXTS * 2
     rows, expected = by_id(remove_repeated_spans(documents(spark, texts), rules)), plain_removal(texts, rules)
@@ -54,6 +69,20 @@ def test_a_passage_that_many_share_stays_only_in_the_first(spark):
     assert rows[1]["removed"] == [{"start": len(hosts[1]) + 1, "end": len(hosts[1]) + len(passage) + 2}]
 
 
+def test_a_passage_is_cut_from_text_without_punctuation_at_every_offset(spark):
+    def unshared(seed: int, n_words: int) -> str:
+        return " ".join(f"{word}{seed}" for word in words_of(unpunctuated(seed, n_words)))
+
+    passage, stuttering = unpunctuated(300, 51), unpunctuated(301, 100_000) + " again" * 200
+    hosts = [(unshared(offset, offset), unshared(100 + offset, 60 - offset)) for offset in range(61)]
+    texts = [*(f"{before} {passage} {after}" for before, after in hosts), stuttering]
+    first, *repeats, clean = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert (first["text"], clean["text"]) == (texts[0], texts[-1])
+    for row, (before, after) in zip(repeats, hosts[1:], strict=True):
+        assert row["text"].startswith(before) and row["text"].endswith(after)
+        assert len(words_of(row["text"])) < 60 + 20
+
+
 def test_odd_ids_and_columns(spark):
     text = prose(0, 40)
     docs = documents(spark, [text, text, text, text.replace(" ", "\t")], [None, 5, 5, 6])
@@ -63,6 +92,7 @@ def test_odd_ids_and_columns(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
 
-def test_impossible_rules_are_refused():
+@pytest.mark.parametrize("settings", [{"min_words": 40}, {"longest_sentence": 9}])
+def test_impossible_rules_are_refused(settings):
     with pytest.raises(ValueError):
-        SpanRules(min_words=40)
+        SpanRules(**settings)

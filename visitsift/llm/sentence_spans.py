@@ -3,6 +3,11 @@
 A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?`` (perhaps inside a closing quote or
 bracket), or at the full-width form of one of these marks. Runs compare by their words as written; the white space
 between words does not matter. Only a 64-bit hash and a position per run are shuffled to find the repeats.
+
+Text without punctuation, such as a transcript, would be one sentence that repeats only as a whole. So an overlong
+sentence is divided into clauses, which then count as sentences: one opens at the shortest of every ten consecutive
+words, the first on a tie, unless it repeats the word before it. That depends on nearby words alone, so a passage is
+divided alike wherever it stands, and a stutter stays in one piece.
 """
 
 from dataclasses import dataclass
@@ -10,14 +15,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitsift.llm import frames
-from visitsift.llm.words import is_any_of, is_blank, owners, runs, sequence_hashes, utf8
+from visitsift.llm.words import is_any_of, is_blank, owners, ramps, runs, sequence_hashes, utf8
 from visitsift.sources import storage
 
 _STOPS, _CLOSERS, _WIDE_STOPS = b".!?", b"\"')]", "。！？"
+_CLAUSE_WORDS = 10
 _SPANS = "span_hash long, doc_id long, text_hash long, start int, end int"
 _CUTS = "array<struct<start: int, end: int>>"
 
@@ -27,16 +34,21 @@ class SpanRules:
     """A span starts at every sentence, and one ends at every sentence.
 
     It has ``sentences`` sentences, but takes in more until it has ``min_words`` words, since a few very short sentences
-    repeat by chance, and stops early at ``enough_words`` words, since a few very long ones never do.
+    repeat by chance, and stops early at ``enough_words`` words, since a few very long ones never do. A sentence of more
+    than ``longest_sentence`` words is divided into clauses. With the defaults, a repeat of over 50 words of prose
+    inside one sentence is cut, but for up to about ten words at either end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    longest_sentence: int = 50
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
+        if self.longest_sentence < _CLAUSE_WORDS:
+            raise ValueError(f"longest_sentence must be at least {_CLAUSE_WORDS}")
 
 
 def remove_repeated_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
@@ -104,13 +116,15 @@ def _spans(rules: SpanRules, texts: pa.Array, doc_ids: pa.Array, text_hashes: pa
     data, bounds = utf8(texts)
     wide_ends = _wide_stop_ends(data)
     words = runs(data, np.append(bounds, wide_ends), ~is_blank(data))
-    word_bounds = words.starts.searchsorted(bounds)
+    word_bounds, word_hashes = words.starts.searchsorted(bounds), words.hashes()
 
     last, before_last = data[words.ends - 1], data[np.maximum(words.ends - 2, words.starts)]
     closes_sentence = is_any_of(last, _STOPS) | is_any_of(last, _CLOSERS) & is_any_of(before_last, _STOPS)
     opens_sentence = np.append(True, closes_sentence)
     opens_sentence[words.starts.searchsorted(np.append(np.flatnonzero(data == ord("\n")), wide_ends))] = True
     opens_sentence[word_bounds] = True
+    shortest = _shortest_words(np.flatnonzero(opens_sentence), words.ends - words.starts, rules)
+    opens_sentence[shortest[word_hashes[shortest] != word_hashes[shortest - 1]]] = True
     first_words = np.flatnonzero(opens_sentence)
     sentence_bounds = first_words.searchsorted(word_bounds)
     text_of_sentence = owners(sentence_bounds)
@@ -119,10 +133,20 @@ def _spans(rules: SpanRules, texts: pa.Array, doc_ids: pa.Array, text_hashes: pa
     text = text_of_sentence[first]
     start_bytes = words.starts[first_words[first]] - bounds[text]
     end_bytes = np.minimum(np.append(words.starts, len(data))[first_words[end]], bounds[text + 1]) - bounds[text]
-    hashes = sequence_hashes(words.hashes(), first_words[first], first_words[end]).view(np.int64)
+    hashes = sequence_hashes(word_hashes, first_words[first], first_words[end]).view(np.int64)
     return hashes, doc_ids.take(text), text_hashes.take(text), start_bytes, end_bytes
 
 
+def _shortest_words(first_words: np.ndarray, word_bytes: np.ndarray, rules: SpanRules) -> np.ndarray:
+    """The place of the shortest word in each window of an overlong sentence."""
+    lengths = np.diff(first_words)
+    n_windows = np.where(lengths > rules.longest_sentence, lengths - _CLAUSE_WORDS + 1, 0)
+    windows = np.repeat(first_words[:-1], n_windows) + ramps(n_windows)
+    if not len(windows):
+        return windows
+    return windows + sliding_window_view(word_bytes.astype(np.int32), _CLAUSE_WORDS)[windows].argmin(axis=1)
+
+
 def _sentence_ranges(
     first_words: np.ndarray, bounds: np.ndarray, text: np.ndarray, rules: SpanRules
 ) -> tuple[np.ndarray, np.ndarray]:
