@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from tests.support import table
 from visitsift.llm import latent
-from visitsift.llm.decontamination import common_subsequence_length, find_leaks
+from visitsift.llm.decontamination import LeakRules, common_subsequence_length, find_leaks
 
 ITEMS = [prose(1000 + number, 15 + 5 * number) for number in range(10)]
 CLEAN = [prose(number, 200) for number in range(80)]
@@ -71,6 +73,26 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark, space):
     assert kinds(rows) == [[(1, "copy")], [(1, "paraphrase")], [], [], [(1, "excerpt")], []]
 
 
+def test_the_cosine_search_finds_nine_in_ten_of_the_rewordings_that_checking_every_place_finds(spark, space):
+    rng, fillers = random.Random(0), words_of(prose(2000, 500))
+
+    def edited(item: str) -> str:
+        edits = [[word, "", rng.choice(fillers), f"{word} {rng.choice(fillers)}"] for word in words_of(item)]
+        return " ".join(rng.choices(choices, weights=[7, 1, 1, 1])[0] for choices in edits)
+
+    def pairs(rules: LeakRules) -> set[tuple[int, int]]:
+        rows = by_id(find_leaks(docs, benchmark, space=space, rules=rules))
+        return {(row["doc_id"], leak["item_id"]) for row in rows for leak in row["leaks"]}
+
+    docs = documents(spark, [inside(host, edited(ITEMS[at % 10]), at) for at, host in enumerate(CLEAN)])
+    benchmark = table(spark, "item_id long, text string", enumerate(ITEMS))
+    searched, everywhere = pairs(LeakRules()), pairs(LeakRules(min_cosine=-2))
+    assert len(everywhere) >= 65
+    assert all(doc_id % 10 == item_id for doc_id, item_id in everywhere)
+    assert searched <= everywhere
+    assert len(searched) >= 0.9 * len(everywhere)
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, space):
     items = [(1, ITEMS[1]), (1, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, ""), (5, "the of and"), (6, ITEMS[1])]
     leaky = inside(CLEAN[0], f"{ITEMS[1]} the of and {ITEMS[2]}")

@@ -95,7 +95,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a class bigram model learned from all but a held-out seventh."""
+    """Score every document with a class trigram model learned from all but a held-out seventh."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text").withColumn("held_out", _in_fold(2, of=7))
     model = class_model.fit_class_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
