@@ -1,9 +1,12 @@
 """Exact running totals and order statistics that never sort a whole table, or a whole group, in one task."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,13 +76,17 @@ def running_totals(
 def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
     """Cuts that leave about equally many rows in every range, however bunched the values.
 
-    Like Spark's own range partitioning, this places them by a few random values per range.
+    Like Spark's own range partitioning, this places them by a few random values per range, drawn in one scan.
     """
     ranges, values = _range_count(rows.sparkSession), rows.select(F.col(column).cast("double"))
-    fraction = min(1.0, ranges * _DRAWS_PER_RANGE / max(values.count(), 1))
-    drawn = np.sort(values.sample(fraction, seed=0).toArrow()[0].to_numpy())
+    per_task = math.ceil(ranges * _DRAWS_PER_RANGE / max(values.rdd.getNumPartitions(), 1))
+    drawn = values.mapInArrow(partial(_draw, size=per_task), "value double, weight double").toArrow()
+    if not len(drawn):
+        return []
+    shares, weights = np.arange(ranges) / ranges, drawn["weight"].to_numpy()
+    cuts = np.quantile(drawn["value"].to_numpy(), shares, weights=weights, method="inverted_cdf")
     # Adding zero turns -0.0 into 0.0, as grouping does.
-    return np.unique(drawn[:: max(len(drawn) // ranges, 1)] + 0.0).tolist()
+    return np.unique(cuts + 0.0).tolist()
 
 
 def random_key_cuts(spark: SparkSession) -> list[float]:
@@ -113,6 +120,20 @@ def keys_at_ranks(rows: DataFrame, key: str, ranks_for: Callable[[int], Sequence
     return [value for value, _ in targets]
 
 
+def _draw(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """At most ``size`` random values of a task, each weighted with the number of rows that it stands for."""
+    rng = np.random.default_rng(TaskContext.get().partitionId())
+    values, lots, n_rows = np.empty(0), np.empty(0), 0
+    for batch in batches:
+        more = batch[0].drop_null().to_numpy()
+        values, lots, n_rows = np.append(values, more), np.append(lots, rng.random(len(more))), n_rows + len(more)
+        if len(lots) > size:
+            lowest = np.argpartition(lots, size)[:size]
+            values, lots = values[lowest], lots[lowest]
+    if n_rows:
+        yield pa.record_batch({"value": values, "weight": np.full(len(values), n_rows / len(values))})
+
+
 def _count_prefixes(rows: DataFrame, key: str, shift: int) -> dict[int, int]:
     return dict(rows.groupBy(F.shiftright(key, shift)).count().collect())
 
