@@ -146,6 +146,10 @@ def write(folder: Path, n_rows: int = 700) -> str:
         "eval_scores": [logged_score() for _ in range(2 * n_rows)],
         **_registry(),
     }
+    # Two files come together, one holds no line, one is not listed, and the last line is in no file.
+    minutes = {0: 6, 1: 2, 2: 6, 9: 1}
+    contents["train_files"] = [(file_id, START + timedelta(minutes=minute)) for file_id, minute in minutes.items()]
+    contents["train_file_lines"] = [(row[0], place % 4) for place, row in enumerate(contents["train_lines"][:-1])]
     shapes = TABLES | {"model_versions": schemas.MODEL_VERSION, "model_files": schemas.MODEL_FILE}
     for name, rows in contents.items():
         records = [dict(zip(shapes[name].names, row, strict=True)) for row in rows]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from visitsift.jobs import serving
+from visitsift.jobs import replay, serving
 from visitsift.ml.recipes import model_name
 from visitsift.ml.registry import ModelRegistry
 from visitsift.plans.inputs import newest_model
@@ -24,6 +24,13 @@ def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.read_replies(spark, replies, score=DoubleType()).select("uuid", "score", "data")
 
 
+def replay_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit message's reply, had a new shallow model been trained further on each labelled file as it came."""
+    lines = read_table(spark, data_dir, "train_lines").join(read_table(spark, data_dir, "train_file_lines"), "line_id")
+    files, sent = read_table(spark, data_dir, "train_files"), read_table(spark, data_dir, "visit_messages")
+    return replay.replay_history(lines, files, sent, model_name("shallow"), storage.scratch_folder(spark, "replay"))
+
+
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest deep model's reply to every visit message, bad and repeated ones included."""
     visits, replies, run = _topics(spark, data_dir)

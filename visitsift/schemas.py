@@ -32,6 +32,8 @@ LABELED_VISIT = StructType([*VISIT, StructField("label", IntegerType())])
 REPLY = struct(uuid=_TEXT, data=_TEXT)
 
 LINE = struct(line_id=LongType(), line=_TEXT)
+DELIVERED_FILE = struct(file_id=LongType(), arrived_at=TimestampNTZType())
+DELIVERED_LINE = struct(line_id=LongType(), file_id=LongType())
 MESSAGE = struct(message_id=LongType(), sent_at=TimestampNTZType(), payload=_TEXT)
 LOGGED_SCORE = struct(
     uuid=_TEXT, run_name=_TEXT, visit_time=_TEXT, item_id=_TEXT, label=IntegerType(), score=DoubleType()

@@ -14,6 +14,8 @@ TABLES = {
     "labeled_visits": schemas.LABELED_VISIT,
     "predict_visits": schemas.VISIT,
     "train_lines": schemas.LINE,
+    "train_files": schemas.DELIVERED_FILE,
+    "train_file_lines": schemas.DELIVERED_LINE,
     "visit_messages": schemas.MESSAGE,
     "reply_messages": schemas.MESSAGE,
     "eval_scores": schemas.LOGGED_SCORE,
