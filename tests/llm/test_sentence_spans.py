@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -8,6 +8,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, w
 from visitsift.llm.sentence_spans import SpanRules, remove_repeated_spans
 
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?:\s+|\Z)|[。！？]\s*|\n\s*|\Z)""", re.ASCII | re.DOTALL)
+WORD = re.compile(r"(?=\S)\S*?(?:[。！？]\s*|\s+|\Z)", re.ASCII)
 
 
 def clauses_of(sentence: str, rules: SpanRules) -> list[str]:
@@ -22,6 +23,17 @@ def unpunctuated(seed: int, n_words: int) -> str:
     return " ".join(words_of(prose(seed, n_words, "southern").replace(".", "")))
 
 
+def stutter_spans(words: list[str], rules: SpanRules) -> list[tuple[int, int, int]]:
+    length, spans = rules.enough_words + 21, []
+    for first in range(len(words) - length + 1):
+        end = first + length
+        if first and len(set(words[first - 1 : end])) == 1:
+            spans[-1] = (*spans[-1][:2], end)
+        elif words[first] == words[first + 1] or words[end - 11] == words[end - 10]:
+            spans.append((first, end, end))
+    return spans
+
+
 def plain_removal(texts: list[str | None], rules: SpanRules) -> list[str | None]:
     def is_full(run: list[str]) -> bool:
         n_words = sum(len(words_of(sentence)) for sentence in run)
@@ -34,12 +46,14 @@ def plain_removal(texts: list[str | None], rules: SpanRules) -> list[str | None]
         spans = {(a, b) for a, b in full if (a, b - 1) not in full or (a + 1, b) not in full}
         if not full and sum(len(words_of(sentence)) for sentence in sentences) >= rules.min_words:
             spans = {(0, len(sentences))}
+        spaced = [word for sentence in sentences for word in WORD.findall(sentence)]
+        words = [word for sentence in sentences for word in words_of(sentence)]
+        at = [0, *accumulate(len(words_of(sentence)) for sentence in sentences)]
         repeated = set()
-        for first, end in sorted(spans):
-            words = tuple(word for sentence in sentences[first:end] for word in words_of(sentence))
-            repeated |= set(range(first, end)) if words in seen else set()
-            seen.add(words)
-        kept = "".join(sentence for place, sentence in enumerate(sentences) if place not in repeated)
+        for first, compared, end in sorted({(at[a], at[b], at[b]) for a, b in spans} | {*stutter_spans(words, rules)}):
+            repeated |= set(range(first, end)) if tuple(words[first:compared]) in seen else set()
+            seen.add(tuple(words[first:compared]))
+        kept = "".join(word for place, word in enumerate(spaced) if place not in repeated)
         results.append(text and text.removesuffix("".join(sentences)) + kept)
     return results
 
@@ -83,6 +97,34 @@ def test_a_passage_is_cut_from_text_without_punctuation_at_every_offset(spark):
         assert len(words_of(row["text"])) < 60 + 20
 
 
+def assert_second_copies_are_cut(spark, pairs: list[tuple[str, str, list[str], str]]) -> None:
+    texts = [text for first, before, words, after in pairs for text in (first, " ".join([before, *words, after]))]
+    rows = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert [row["text"] for row in rows[::2]] == texts[::2]
+    for row, (_, before, words, after) in zip(rows[1::2], pairs, strict=True):
+        ends = (words[:head] + words[len(words) - tail :] for head in range(11) for tail in range(11))
+        assert row["text"] in {" ".join([before, *left, after]) for left in ends}
+
+
+def test_a_punctuated_passage_is_cut_wherever_it_starts_in_a_sentence(spark):
+    pairs = []
+    for length in (9, 10, 11, 17, 26, 29, 40, 50):
+        for offset in range(length):
+            words = words_of(unpunctuated(len(pairs), 150))
+            words = [word + "." * (place % length == length - 1) for place, word in enumerate(words)]
+            pairs.append((" ".join(words), "As a note has it,", words[offset : offset + 51], "or so I am told."))
+    assert_second_copies_are_cut(spark, pairs)
+
+
+def test_a_passage_is_cut_that_starts_or_ends_inside_a_stutter(spark):
+    pairs = []
+    for offset in range(130):
+        words = words_of(unpunctuated(offset, 120))
+        words[60:60] = [str(offset)] * 60
+        pairs.append((" ".join(words), "As a note has it,", words[offset : offset + 51], "or so I am told."))
+    assert_second_copies_are_cut(spark, pairs)
+
+
 def test_odd_ids_and_columns(spark):
     text = prose(0, 40)
     docs = documents(spark, [text, text, text, text.replace(" ", "\t")], [None, 5, 5, 6])

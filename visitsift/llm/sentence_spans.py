@@ -4,10 +4,11 @@ A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?
 bracket), or at the full-width form of one of these marks. Runs compare by their words as written; the white space
 between words does not matter. Only a 64-bit hash and a position per run are shuffled to find the repeats.
 
-Text without punctuation, such as a transcript, would be one sentence that repeats only as a whole. So an overlong
-sentence is divided into clauses, which then count as sentences: one opens at the shortest of every ten consecutive
-words, the first on a tie, unless it repeats the word before it. That depends on nearby words alone, so a passage is
-divided alike wherever it stands, and a stutter stays in one piece.
+A repeat may start or end inside a sentence, and text without punctuation, such as a transcript, is all one sentence. So
+a long sentence is divided into clauses, which then count as sentences: one opens at the shortest of every ten
+consecutive words, the first on a tie, unless it repeats the word before it. That depends on nearby words alone, so a
+passage is divided alike wherever it stands, and a stutter stays in one piece. A passage that a stutter may leave with
+too few clauses is a span itself.
 """
 
 from dataclasses import dataclass
@@ -35,14 +36,14 @@ class SpanRules:
 
     It has ``sentences`` sentences, but takes in more until it has ``min_words`` words, since a few very short sentences
     repeat by chance, and stops early at ``enough_words`` words, since a few very long ones never do. A sentence of more
-    than ``longest_sentence`` words is divided into clauses. With the defaults, a repeat of over 50 words of prose
-    inside one sentence is cut, but for up to about ten words at either end.
+    than ``longest_sentence`` words is divided into clauses. With the defaults, every verbatim repeat of over 50 words
+    holds a span, wherever it starts and ends, and is cut but for up to ten words at either end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
-    longest_sentence: int = 50
+    longest_sentence: int = _CLAUSE_WORDS
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
@@ -130,15 +131,17 @@ def _spans(rules: SpanRules, texts: pa.Array, doc_ids: pa.Array, text_hashes: pa
     text_of_sentence = owners(sentence_bounds)
 
     first, end = _sentence_ranges(first_words, sentence_bounds, text_of_sentence, rules)
-    text = text_of_sentence[first]
-    start_bytes = words.starts[first_words[first]] - bounds[text]
-    end_bytes = np.minimum(np.append(words.starts, len(data))[first_words[end]], bounds[text + 1]) - bounds[text]
-    hashes = sequence_hashes(word_hashes, first_words[first], first_words[end]).view(np.int64)
+    of_sentences = (text_of_sentence[first], first_words[first], first_words[end], first_words[end])
+    of_stutters = _stutter_ranges(word_hashes, word_bounds, rules)
+    text, first, hashed_end, end = map(np.concatenate, zip(of_sentences, of_stutters))
+    start_bytes = words.starts[first] - bounds[text]
+    end_bytes = np.minimum(np.append(words.starts, len(data))[end], bounds[text + 1]) - bounds[text]
+    hashes = sequence_hashes(word_hashes, first, hashed_end).view(np.int64)
     return hashes, doc_ids.take(text), text_hashes.take(text), start_bytes, end_bytes
 
 
 def _shortest_words(first_words: np.ndarray, word_bytes: np.ndarray, rules: SpanRules) -> np.ndarray:
-    """The place of the shortest word in each window of an overlong sentence."""
+    """The place of the shortest word in each window of a long sentence."""
     lengths = np.diff(first_words)
     n_windows = np.where(lengths > rules.longest_sentence, lengths - _CLAUSE_WORDS + 1, 0)
     windows = np.repeat(first_words[:-1], n_windows) + ramps(n_windows)
@@ -164,6 +167,23 @@ def _sentence_ranges(
     return keys >> 32, keys & 0xFFFFFFFF
 
 
+def _stutter_ranges(word_hashes: np.ndarray, bounds: np.ndarray, rules: SpanRules) -> tuple[np.ndarray, ...]:
+    """The text, first word, end of the hashed words and end of every passage that may hold no span of clauses.
+
+    A clause opens in the ten words after a passage's first and in its last ten, with enough words for a span between
+    them, unless one of these windows starts with a doubled word. The equal passages inside one stutter are joined, so
+    that it does not count as a repeat of itself.
+    """
+    length = rules.enough_words + 2 * _CLAUSE_WORDS + 1
+    doubled = np.flatnonzero(word_hashes[1:] == word_hashes[:-1]) + 1
+    first = np.union1d(doubled - 1, doubled + _CLAUSE_WORDS - length)
+    text = bounds.searchsorted(first, "right") - 1
+    fits = (first >= 0) & (first + length <= bounds[text + 1])
+    first, text = first[fits], text[fits]
+    joined = (doubled.searchsorted(first + length) - doubled.searchsorted(first) == length) & (first > bounds[text])
+    return text[~joined], first[~joined], first[~joined] + length, first[~np.roll(joined, -1)] + length
+
+
 def _wide_stop_ends(data: np.ndarray) -> np.ndarray:
     leads = np.flatnonzero(data[:-2] >= 0xE0)
     triples = data[leads].astype(np.int64) << 16 | data[leads + 1].astype(np.int64) << 8 | data[leads + 2]
