@@ -73,6 +73,19 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark, space):
     assert kinds(rows) == [[(1, "copy")], [(1, "paraphrase")], [], [], [(1, "excerpt")], []]
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_cosine=2)])
+def test_the_shortest_excerpt_is_found_from_every_offset_of_an_item(spark, space, rules):
+    words = words_of(ITEMS[9])
+    excerpts = [" ".join(words[first : first + 13]) for first in range(len(words) - 12)]
+    leaky = [inside(CLEAN[at], excerpt, at) for excerpt in excerpts for at in range(0, 80, 5)]
+    leaky += [excerpts[9], f"{CLEAN[0]} {excerpts[9]}"]
+    too_short = [" ".join(words[first : first + 12]) for first in range(0, len(words), 12)]
+    docs = documents(spark, leaky + too_short).coalesce(1).sortWithinPartitions("doc_id")
+    benchmark = table(spark, "item_id long, text string", enumerate([*ITEMS, f"{prose(3000, 21)} {ITEMS[9]}"]))
+    rows = by_id(find_leaks(docs, benchmark, space=space, rules=rules))
+    assert kinds(rows) == [[(9, "excerpt"), (10, "excerpt")]] * len(leaky) + [[]] * len(too_short)
+
+
 def test_the_cosine_search_finds_nine_in_ten_of_the_rewordings_that_checking_every_place_finds(spark, space):
     rng, fillers = random.Random(0), words_of(prose(2000, 500))
 

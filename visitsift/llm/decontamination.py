@@ -1,8 +1,9 @@
 """Find documents that leak benchmark items, word for word or reworded.
 
 Items are cut into probes of 16 words, and every passage of every document is compared with every probe by cosine in
-the corpus's latent space. A close passage only nominates a place. The words around it are then checked against the
-whole item, by their longest common subsequence and by the presence of the item's answer.
+the corpus's latent space. A close passage only nominates a place. So does every verbatim excerpt, which is looked up by
+its hash, since a short one need not bring its passage close to any probe. The words around a place are then checked
+against the whole item, by their longest common subsequence and by the presence of the item's answer.
 
 The benchmark travels to the documents in blocks of bounded size, so no passage or vector is ever shuffled.
 """
@@ -10,6 +11,7 @@ The benchmark travels to the documents in blocks of bounded size, so no passage
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from visitsift.llm import frames
 from visitsift.llm.latent import BLOCK_WORDS, LatentSpace, Passages, fit_latent_space
-from visitsift.llm.words import plain_words
+from visitsift.llm.words import places_in, plain_words, sequence_hashes
 
 _LEAKS = "array<struct<item_id: long, kind: string, overlap: double, answer_found: boolean, cosine: double>>"
 _COSINES_AT_ONCE = 1 << 19
@@ -106,12 +108,17 @@ class _Item(NamedTuple):
 
 
 class _ProbeIndex(NamedTuple):
-    """Probe ``q`` is the words of ``items[item[q]]`` from ``first_word[q]`` on, and has column ``q`` of ``vectors``."""
+    """Probe ``q`` is the words of ``items[item[q]]`` from ``first_word[q]`` on, and has column ``q`` of ``vectors``.
+
+    ``excerpts`` has a column for each distinct excerpt of each item: its hash, by which the columns are sorted, its
+    first word, and the probe that holds its middle.
+    """
 
     items: list[_Item]
     item: np.ndarray
     first_word: np.ndarray
     vectors: np.ndarray
+    excerpts: np.ndarray
 
     @staticmethod
     def of(rows: Sequence[Row], space: LatentSpace, rules: LeakRules) -> "_ProbeIndex":
@@ -120,12 +127,14 @@ class _ProbeIndex(NamedTuple):
             weights = space.rarity(hashes).astype(float)
             return dict(zip(hashes.tolist(), (weights / (weights.sum() or 1)).tolist()))
 
-        items, places, probes = [], [], [np.zeros(0, np.uint64)]
+        items, places, probes, excerpts = [], [], [np.zeros(0, np.uint64)], [np.zeros((3, 0), np.int64)]
         ids, texts, answers = zip(*rows)
         for item_id, text, answer in zip(ids, _hashed_words(texts), _hashed_words(answers)):
             words = text if len(text) >= rules.min_item_words else np.concatenate([text, answer])
             if len(words) < max(rules.min_item_words, 1):
                 continue
+            hashes, firsts = np.unique(_run_hashes(words, rules.excerpt_words), return_index=True)
+            excerpts.append([hashes, firsts, len(places) + (firsts + rules.excerpt_words // 2) // BLOCK_WORDS])
             last = max(len(words) - BLOCK_WORDS, 0)
             for start in (*range(0, last, BLOCK_WORDS), last):
                 places.append((len(items), start))
@@ -133,7 +142,8 @@ class _ProbeIndex(NamedTuple):
             ending = answer if len(answer) else words[3 * len(words) // 4 :]
             items.append(_Item(item_id, words.tolist(), shares(words), shares(ending), len(text) + len(answer)))
         vectors = space.embed(Passages.of(np.concatenate(probes), np.array([len(probe) for probe in probes])))
-        return _ProbeIndex(items, *np.array(places, np.int64).reshape(-1, 2).T, np.ascontiguousarray(vectors.T))
+        places, excerpts = np.array(places, np.int64).reshape(-1, 2).T, np.hstack(excerpts)
+        return _ProbeIndex(items, *places, np.ascontiguousarray(vectors.T), excerpts.take(excerpts[0].argsort(), 1))
 
 
 def _item_blocks(benchmark: DataFrame, answer: str | None, block_bytes: int) -> Iterator[list[Row]]:
@@ -159,10 +169,13 @@ def _search(texts: pa.Array, index: _ProbeIndex, space: LatentSpace, rules: Leak
     words = plain_words(texts)
     hashes = words.hashes()
     passages = Passages.of(hashes, words.counts)
+    vectors = space.embed(passages)
+    close = _nominations(passages, vectors, index, rules.min_cosine)
+    verbatim = _excerpt_nominations(hashes, words.bounds, passages, vectors, index, rules.excerpt_words)
 
     # Nominations that put an item at about the same place are checked together.
     places = {}
-    for text, number, start, cosine in _nominations(passages, space.embed(passages), index, rules.min_cosine):
+    for text, number, start, cosine in chain(close, verbatim):
         step = max(BLOCK_WORDS, index.items[number].extent // 4)
         place = (text, number, start // step * step, step)
         places[place] = max(cosine, places.get(place, cosine))
@@ -189,6 +202,28 @@ def _nominations(passages: Passages, vectors: np.ndarray, index: _ProbeIndex, mi
         yield from zip(*(part.tolist() for part in (passages.text[passage], index.item[probe], start, cosines[close])))
 
 
+def _excerpt_nominations(
+    hashes: np.ndarray, bounds: np.ndarray, passages: Passages, vectors: np.ndarray, index: _ProbeIndex, length: int
+) -> Iterator[tuple]:
+    """The same for every ``length`` consecutive words that a text shares with an item, whatever the cosine."""
+    runs, known = _run_hashes(hashes, length), index.excerpts[0]
+    at = np.flatnonzero(places_in(pa.array(runs), pa.array(known)) >= 0)
+    at = at[at + length <= bounds[bounds.searchsorted(at, "right")]]
+    texts = bounds.searchsorted(at, "right") - 1
+    holders = (bounds[passages.text] + passages.first_word).searchsorted(at, "right") - 1
+    lows, highs = (known.searchsorted(runs[at], side) for side in ("left", "right"))
+    for text, word, passage, low, high in zip(texts.tolist(), at - bounds[texts], holders, lows, highs):
+        _, firsts, probes = index.excerpts[:, low:high]
+        parts = (index.item[probes], word - firsts, vectors[passage] @ index.vectors[:, probes])
+        yield from ((text, *rest) for rest in zip(*(part.tolist() for part in parts)))
+
+
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each word on."""
+    starts = np.arange(len(hashes) - max(length - 1, 0))
+    return sequence_hashes(hashes, starts, starts + length).view(np.int64)
+
+
 def _check(item: _Item, nearby: list[int], rules: LeakRules) -> dict | None:
     present = item.shares.keys() & nearby
     weight = sum(map(item.shares.get, present))
