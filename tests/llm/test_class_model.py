@@ -72,6 +72,21 @@ def test_a_distributed_sweep_gives_each_word_the_class_that_is_best_for_it_alone
         assert options[after[word]] == pytest.approx(max(options), abs=1e-6)
 
 
+@pytest.mark.parametrize(("max_words", "sweeps"), [(5, 1), (40, 2)])
+def test_the_size_of_the_lookup_table_changes_no_score(spark, max_words, sweeps):
+    training, settings = documents(spark, TRAINING + TRAINING[:2]), replace(SMALL, sweeps=sweeps)
+    whole = fit_class_model(training, clustering=settings)
+    bounded = fit_class_model(training, clustering=replace(settings, max_words=max_words))
+    assert len(bounded.classes.words) <= 40 < len(whole.classes.words)
+    np.testing.assert_array_equal(bounded.transitions, whole.transitions)
+    np.testing.assert_array_equal(bounded.emission_totals, whole.emission_totals)
+
+    docs = with_clashes(documents(spark, [*TRAINING, *ODD_TEXTS, prose(99, 2000)]), "overflow", "text_hash")
+    for row, expected in zip(by_id(score_texts(docs, bounded)), by_id(score_texts(docs, whole)), strict=True):
+        assert row["score"] == pytest.approx(expected["score"], rel=1e-9)
+        assert row["overflow"] == row["text_hash"] == "theirs"
+
+
 @pytest.mark.parametrize("lookup_words", [5, 100_000])
 def test_scores_equal_a_plain_model_with_the_same_classes(spark, model, lookup_words):
     texts = [*TRAINING[:3], *ODD_TEXTS, prose(99, 60_000), "Never SEEN the THE", "one", "one"]

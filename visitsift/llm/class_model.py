@@ -21,6 +21,7 @@ from visitsift.llm.word_classes import (
     cluster_words,
     commonest,
     count_ngrams,
+    with_overflow,
 )
 from visitsift.llm.words import bounds_of, owners, places_in
 
@@ -37,6 +38,7 @@ class ClassModel:
 
     ``P(word | class)`` is ``(n + 0.5) / emission_totals[class]``, which leaves a class of words room for one unseen.
     ``n_tokens`` and ``n_types`` count the training tokens and the distinct ones, end tokens included.
+    ``overflow`` has the classes of the frequent words that do not fit in ``classes``, if there are any.
     """
 
     vocabulary: DataFrame
@@ -46,6 +48,7 @@ class ClassModel:
     n_texts: int
     n_tokens: int
     n_types: int
+    overflow: DataFrame | None = None
 
 
 def fit_class_model(docs: DataFrame, order: int = 3, clustering: Clustering = Clustering()) -> ClassModel:
@@ -55,17 +58,20 @@ def fit_class_model(docs: DataFrame, order: int = 3, clustering: Clustering = Cl
     texts = docs.select("text")
     counts = frames.map_slices(texts, _count_words, "word string, n long", frames.LARGE_SLICE_BYTES)
     vocabulary = frames.stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    classes = cluster_words(texts, vocabulary, clustering)
+    classes, overflow = cluster_words(texts, vocabulary, clustering)
 
-    def count_types(total: np.ndarray, words: pa.Array) -> None:
-        total += np.bincount(classes.classes[classes.units_of(words)], minlength=len(total))
+    def count_types(total: np.ndarray, words: pa.Array, homes: pa.Array) -> None:
+        total += np.bincount(homes.fill_null(pa.array(classes.classes[classes.units_of(words)])), minlength=len(total))
 
-    types = frames.sum_over_slices(vocabulary.select("word"), count_types, [classes.n_classes], LOOKUP_SLICE_BYTES)
-    ngrams = count_ngrams(texts, classes, order)
+    words = vocabulary.withColumn("home", F.lit(None).cast("long"))
+    if overflow is not None:
+        words = vocabulary.join(overflow, "word", "left")
+    types = frames.sum_over_slices(words.select("word", "home"), count_types, [classes.n_classes], LOOKUP_SLICE_BYTES)
+    ngrams = count_ngrams(with_overflow(texts, classes, overflow), classes, order)
     tokens = ngrams.reshape(-1, classes.n_classes).sum(axis=0)
     emission_totals, n_texts = tokens + _ADDED_COUNT * (types + 1), int(tokens[-1])
     sizes = (n_texts, int(tokens.sum()), int(types.sum()) + (n_texts > 0))
-    return ClassModel(vocabulary, classes, np.log10(_smoothed(ngrams)), emission_totals, *sizes)
+    return ClassModel(vocabulary, classes, np.log10(_smoothed(ngrams)), emission_totals, *sizes, overflow)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18) -> DataFrame:
@@ -81,9 +87,9 @@ def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18)
     classes, n_texts, steps = model.classes, model.n_texts, model.transitions - np.log10(model.emission_totals)
     known, known_counts = commonest(model.vocabulary, lookup_words)
 
-    def score_parts(texts: pa.Array) -> frames.Arrays:
+    def score_parts(texts: pa.Array, overflow: pa.Array) -> frames.Arrays:
         words, places, bounds = tokens = Tokens.of(texts)
-        per_token = steps.take(classes.ngrams(tokens, steps.ndim))
+        per_token = steps.take(classes.including(overflow).ngrams(tokens, steps.ndim))
         class_score = np.add.reduceat(per_token, bounds[:-1] + np.arange(len(texts)))
         counts, text = np.append(known_counts, 0)[places_in(words, known)], owners(bounds)
         rare = np.flatnonzero((counts == 0)[places])
@@ -99,8 +105,8 @@ def score_texts(docs: DataFrame, model: ClassModel, lookup_words: int = 1 << 18)
 
     others = docs.drop("text", "n_tokens", "n_known", "base_score", "score", "perplexity").columns
     carried = [frames.column_named(name).alias(f"other_{place}") for place, name in enumerate(others)]
-    renamed = docs.select("text", *carried)
-    parts = frames.add_columns(renamed, ["text"], score_parts, _PARTS, LOOKUP_SLICE_BYTES, drop=["text"])
+    renamed, inputs = with_overflow(docs.select("text", *carried), classes, model.overflow), ["text", "overflow"]
+    parts = frames.add_columns(renamed, inputs, score_parts, _PARTS, LOOKUP_SLICE_BYTES, drop=inputs)
     parts = frames.stored(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
         parts.select("row", F.explode("rare_words").alias("word"))

@@ -7,6 +7,9 @@ as do words never seen, so every token of the corpus is counted and has a class.
 The commonest words shape the classes and must move one after another; their bigram table has a small, fixed size. All
 other words then move at the same time, across the cluster, each judged against the same class counts (after Uszkoreit
 and Brants, ACL 2008).
+
+A lookup table of bounded size takes the classes to the texts. Units that do not fit in it stay in a distributed table
+``(word, unit, home)``, the overflow, which is joined to the texts by word. ``home`` is the class.
 """
 
 from collections.abc import Iterator
@@ -24,12 +27,14 @@ from pyspark.sql import functions as F
 from visitsift.llm import frames
 from visitsift.llm.frames import LARGE_SLICE_BYTES, Batches
 from visitsift.llm.words import Spans, blank_separated, bounds_of, from_bytes, owners, places_in, utf8
+from visitsift.sources import storage
 
 LOOKUP_SLICE_BYTES = 4 << 20
 
 _ENDING_BYTES = 3
 _LONGEST_LOOKUP_WORD = 64
 _CONTEXT = np.dtype([("kind", "<u2"), ("n", "<u4")])
+_OVERFLOW = "array<struct<word: string, unit: long, home: long>>"
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,8 @@ class Clustering:
         seed_words: The commonest words, which are exchanged one at a time together with those groups.
         seed_sweeps: The most sweeps over them; sweeping ends sooner once nothing moves.
         min_count: How often a further word must occur to be a unit.
-        max_words: The most words that are units, which bounds the class table sent to tasks.
+        max_words: The most words in the lookup table sent to tasks, which always holds the seed words. The number
+            changes the cost, never the result.
         sweeps: Distributed sweeps over the further words. Each scans the corpus.
     """
 
@@ -69,6 +75,14 @@ class WordClasses(NamedTuple):
     def n_classes(self) -> int:
         return int(self.classes[-1]) + 1
 
+    def including(self, overflow: pa.Array) -> "WordClasses":
+        """With the words of a slice's ``overflow`` column, which are numbered after ``words``."""
+        words, _, homes = _distinct_entries(overflow)
+        if not len(words):
+            return self
+        words = pa.concat_arrays([self.words, words.cast(self.words.type)])
+        return WordClasses(words, np.insert(self.classes, len(self.words), homes))
+
     def units_of(self, words: pa.Array) -> np.ndarray:
         data, bounds = utf8(words)
         endings = Spans(data, np.maximum(bounds[:-1], bounds[1:] - _ENDING_BYTES), bounds[1:], bounds)
@@ -103,23 +117,53 @@ class Tokens(NamedTuple):
         return Tokens(*words.distinct(), words.bounds)
 
 
-def cluster_words(texts: DataFrame, vocabulary: DataFrame, settings: Clustering = Clustering()) -> WordClasses:
-    """Classes for all words, given the texts and their stored table ``(word, n)``."""
-    words, _ = commonest(vocabulary.where(F.col("n") >= settings.min_count), settings.max_words)
+def cluster_words(
+    texts: DataFrame, vocabulary: DataFrame, settings: Clustering = Clustering()
+) -> tuple[WordClasses, DataFrame | None]:
+    """The lookup table and its overflow, if any, given the texts and their stored table ``(word, n)``."""
+    frequent = vocabulary.where(F.col("n") >= settings.min_count)
+    words, _ = commonest(frequent, max(settings.max_words, settings.seed_words))
     seeds = words[: settings.seed_words]
     each_alone = WordClasses(seeds, np.arange(len(seeds) + settings.n_endings + 1))
-    seed_classes = exchange_in_turn(count_ngrams(texts, each_alone, 2), settings.n_classes, settings.seed_sweeps)
+    bigrams = count_ngrams(with_overflow(texts, each_alone, None), each_alone, 2)
+    seed_classes = exchange_in_turn(bigrams, settings.n_classes, settings.seed_sweeps)
     found = WordClasses(words, np.append(seed_classes[each_alone.units_of(words)], seed_classes[len(seeds) :]))
-    for _ in range(settings.sweeps if len(words) > len(seeds) else 0):
-        found = _exchange_at_once(texts, found, first_word=len(seeds))
-    return found
+    n_words = frequent.count()
+    overflow = _overflow_of(frequent, found) if n_words > len(words) else None
+    for _ in range(settings.sweeps if n_words > len(seeds) else 0):
+        found, overflow = _exchange_at_once(texts, found, overflow, first_word=len(seeds))
+    return found, overflow
+
+
+def with_overflow(rows: DataFrame, found: WordClasses, overflow: DataFrame | None) -> DataFrame:
+    """Add the column ``overflow``, with that table's entries for the words of each ``text``."""
+    nothing = F.array().cast(_OVERFLOW)
+    if overflow is None:
+        return rows.withColumn("overflow", nothing)
+
+    def unlisted_words(texts: pa.Array, text_hashes: pa.Array) -> frames.Arrays:
+        words, places, bounds = Tokens.of(texts)
+        at = np.flatnonzero((places_in(words, found.words) < 0)[places])
+        text, word = np.divmod(np.unique(owners(bounds)[at] * len(words) + places[at]), len(words))
+        return words.take(word), text_hashes.take(text)
+
+    # Texts whose hashes collide only get entries that they do not need.
+    keyed = rows.withColumn("text_hash", F.xxhash64("text"))
+    texts = keyed.select("text", "text_hash")
+    entries = (
+        frames.map_slices(texts, unlisted_words, "word string, text_hash long", LOOKUP_SLICE_BYTES)
+        .join(overflow, "word")
+        .groupBy("text_hash")
+        .agg(F.collect_set(F.struct("word", "unit", "home")).alias("overflow"))
+    )
+    return keyed.join(entries, "text_hash", "left").select(*rows.columns, F.nvl("overflow", nothing).alias("overflow"))
 
 
 def count_ngrams(texts: DataFrame, classes: WordClasses, order: int) -> np.ndarray:
-    """How often each sequence of classes occurs, with an axis per position."""
+    """How often each sequence of classes occurs in rows ``(text, overflow)``, with an axis per position."""
 
-    def accumulate(total: np.ndarray, texts: pa.Array) -> None:
-        np.add.at(total.reshape(-1), classes.ngrams(Tokens.of(texts), order), 1.0)
+    def accumulate(total: np.ndarray, texts: pa.Array, overflow: pa.Array) -> None:
+        np.add.at(total.reshape(-1), classes.including(overflow).ngrams(Tokens.of(texts), order), 1.0)
 
     return frames.sum_over_slices(texts, accumulate, [classes.n_classes] * order, LOOKUP_SLICE_BYTES)
 
@@ -152,45 +196,82 @@ def exchange_in_turn(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np
     return classes
 
 
-def _exchange_at_once(texts: DataFrame, found: WordClasses, first_word: int) -> WordClasses:
+def _overflow_of(frequent: DataFrame, found: WordClasses) -> DataFrame:
+    """The frequent words that the lookup table lacks, numbered after its words and in the classes of their endings."""
+
+    def unlisted(words: pa.Array) -> frames.Arrays:
+        units = found.units_of(words)
+        at = np.flatnonzero(units >= len(found.words))
+        return words.take(at), found.classes[units[at]]
+
+    rest = frames.map_slices(frequent.select("word"), unlisted, "word string, home long", LOOKUP_SLICE_BYTES)
+    return frames.stored(rest.withColumn("unit", F.monotonically_increasing_id() + len(found.words)), "classes")
+
+
+def _distinct_entries(overflow: pa.Array) -> list[pa.Array]:
+    """The words, units and classes in a slice's ``overflow`` column, in the order of the units."""
+    entries = overflow.flatten()
+    return entries.take(np.unique(entries.field("unit"), return_index=True)[1]).flatten()
+
+
+def _exchange_at_once(
+    texts: DataFrame, found: WordClasses, overflow: DataFrame | None, first_word: int
+) -> tuple[WordClasses, DataFrame | None]:
+    """Move all words from ``first_word`` on. Only the moves in the lookup table are collected."""
+    texts = with_overflow(texts, found, overflow)
+    if overflow is None:
+        units, homes = _best_homes(texts, found, first_word).toArrow().columns
+    else:
+        with storage.temporary_folder(texts.sparkSession, "exchange") as folder:
+            texts = storage.pinned(texts, f"{folder}/texts")
+            moves = storage.pinned(_best_homes(texts, found, first_word), f"{folder}/moves")
+            units, homes = moves.where(F.col("unit") < len(found.words)).toArrow().columns
+            overflow = frames.stored(overflow.drop("home").join(moves, "unit"), "classes")
+    classes = found.classes.copy()
+    classes[units] = homes
+    return WordClasses(found.words, classes), overflow
+
+
+def _best_homes(texts: DataFrame, found: WordClasses, first_word: int) -> DataFrame:
     """Bring together the classes of each word's neighbours, counted per slice, and choose its class where they meet."""
     pairs, n_classes = count_ngrams(texts, found, 2), found.n_classes
     # A context is the class ahead, the class behind, or the word itself on either side.
     n_kinds = 2 * n_classes + 1
 
-    def count_contexts(texts: pa.Array) -> frames.Arrays:
-        sequence = found.unit_sequence(Tokens.of(texts))
-        at = np.flatnonzero((sequence >= first_word) & (sequence < len(found.words)))
+    def count_contexts(texts: pa.Array, overflow: pa.Array) -> frames.Arrays:
+        local = found.including(overflow)
+        sequence = local.unit_sequence(Tokens.of(texts))
+        at = np.flatnonzero((sequence >= first_word) & (sequence < len(local.words)))
         neighbours = sequence[[at + 1, at - 1]]
-        kinds = np.where(neighbours == sequence[at], n_kinds - 1, found.classes[neighbours] + [[0], [n_classes]])
+        kinds = np.where(neighbours == sequence[at], n_kinds - 1, local.classes[neighbours] + [[0], [n_classes]])
         cells, counts = np.unique(sequence[at] * n_kinds + kinds, return_counts=True)
         units, sizes = np.unique(cells // n_kinds, return_counts=True)
         contexts = np.rec.fromarrays([cells % n_kinds, counts], _CONTEXT)
-        return units, from_bytes(contexts.tobytes(), bounds_of(sizes) * _CONTEXT.itemsize)
+        packed = from_bytes(contexts.tobytes(), bounds_of(sizes) * _CONTEXT.itemsize)
+        corpus_units = np.append(np.arange(len(found.words)), _distinct_entries(overflow)[1])
+        return corpus_units[units], local.classes[units], packed
 
-    def summed_contexts(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    def summed_contexts(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
             data, bounds = utf8(batch["contexts"])
-            contexts, (units, row) = data.view(_CONTEXT), np.unique(batch["unit"], return_inverse=True)
+            contexts = data.view(_CONTEXT)
+            units, first, row = np.unique(batch["unit"], return_index=True, return_inverse=True)
             cells = row[owners(bounds // _CONTEXT.itemsize)] * n_kinds + contexts["kind"]
-            yield from zip(units.tolist(), np.bincount(cells, contexts["n"], len(units) * n_kinds).reshape(-1, n_kinds))
+            counts = np.bincount(cells, contexts["n"], len(units) * n_kinds).reshape(-1, n_kinds)
+            yield from zip(units.tolist(), batch["home"].take(first).to_pylist(), counts)
 
-    def best(unit: int, counts: np.ndarray) -> dict[str, int]:
+    def best(unit: int, home: int, counts: np.ndarray) -> dict[str, int]:
         sides, loops = counts[:-1].reshape(2, -1), counts[-1] / 2
-        without = _with_unit(pairs, found.classes[unit], *-sides, -loops)
-        return {"unit": unit, "best": _best_class(without, *sides, loops)}
+        without = _with_unit(pairs, home, *-sides, -loops)
+        return {"unit": unit, "home": _best_class(without, *sides, loops)}
 
     def choose(batches: Batches) -> Batches:
-        by_unit = groupby(summed_contexts(batches), itemgetter(0))
-        choices = (best(unit, sum(counts for _, counts in parts)) for unit, parts in by_unit)
+        by_unit = groupby(summed_contexts(batches), itemgetter(0, 1))
+        choices = (best(unit, home, sum(counts for *_, counts in parts)) for (unit, home), parts in by_unit)
         return (pa.RecordBatch.from_pylist(list(some)) for some in batched(choices, 10_000))
 
-    contexts = frames.map_slices(texts, count_contexts, "unit int, contexts binary", LARGE_SLICE_BYTES)
-    moves = contexts.repartition("unit").sortWithinPartitions("unit").mapInArrow(choose, "unit long, best long")
-    units, best_classes = moves.toArrow().columns
-    classes = found.classes.copy()
-    classes[units] = best_classes
-    return WordClasses(found.words, classes)
+    contexts = frames.map_slices(texts, count_contexts, "unit long, home long, contexts binary", LARGE_SLICE_BYTES)
+    return contexts.repartition("unit").sortWithinPartitions("unit").mapInArrow(choose, "unit long, home long")
 
 
 def _with_unit(pairs: np.ndarray, home: int, ahead: np.ndarray, behind: np.ndarray, loops: float) -> np.ndarray:
