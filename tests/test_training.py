@@ -97,6 +97,35 @@ def test_a_fit_over_many_stripes_takes_a_step_per_batch_and_reports_whole_batche
     assert dict(reports.select("step", "total").collect()) == dict.fromkeys((10, 20, 30, 40), 128) | {48: N_ROWS % 128}
 
 
+def test_a_long_fit_does_not_stop_at_every_stripe_and_still_learns(examples, legs):
+    recipe = replace(COMPACT, epochs=16, batch_size=64, shard_rows=100, learning_rate=0.002, report_every=None)
+    model = fit(examples.where("split != 'test'"), recipe)
+    assert legs == [(1, 500), (501, 600)]
+    assert held_out_area(model, examples) > 0.85
+
+
+def test_going_on_across_stripes_takes_the_same_steps_as_stopping_at_each(examples, legs):
+    recipe = replace(QUICK, workers=1, shard_rows=1100)
+    across = fit(examples, replace(recipe, save_every=1000))
+    assert legs == [(1, 36)]
+    assert across.network.parameters.tolist() == fit(examples, recipe).network.parameters.tolist()
+
+
+def test_storage_that_only_spark_can_read_gives_the_same_model(examples, monkeypatch):
+    recipe = replace(COMPACT, epochs=2, batch_size=128, workers=3, shard_rows=300, report_every=30)
+    mounted = fit(examples, recipe)
+    monkeypatch.setattr(shards.Shards, "_mounted_folder", None)
+    remote = fit(examples, recipe)
+    assert remote.network.parameters.tolist() == mounted.network.parameters.tolist()
+    assert rows_of(remote.summary.batch_reports) == rows_of(mounted.summary.batch_reports)
+
+
+def test_the_results_of_many_workers_are_all_added_up(spark):
+    partials = spark.sparkContext.parallelize([(number, {"seen": np.eye(40)[number]}) for number in range(40)], 40)
+    ((_, totals),) = shards.summed(partials).collect()
+    assert totals["seen"].tolist() == [1] * 40
+
+
 def test_a_report_grades_the_averaged_network(examples):
     model = fit(examples, replace(QUICK, batch_size=N_ROWS, report_every=100))
     loss = metrics.summary(model.transform(examples)).first().log_loss
