@@ -40,6 +40,28 @@ def test_the_gradient_matches_finite_differences(outputs, keep):
     np.testing.assert_allclose(network.gradient(inputs, labels, keep, np.random.default_rng(1)), expected, atol=1e-6)
 
 
+def count_subnormal(values: np.ndarray) -> int:
+    return np.count_nonzero(values[np.abs(values) < np.finfo(values.dtype).smallest_normal])
+
+
+def test_rows_beyond_all_doubt_put_no_subnormal_numbers_into_the_gradient():
+    network = replace(DEEP, output_bias=-90).new_network()
+    network = network.with_parameters(network.parameters.astype(np.float32))
+    inputs = np.random.default_rng(0).normal(size=(30, 75))
+    assert count_subnormal(network.gradient(inputs, np.zeros(30))) == 0
+    assert network.gradient(inputs, np.ones(30))[-2:].tolist() == [30, -30]
+
+
+def test_the_moments_of_a_unit_that_stopped_firing_decay_to_zero():
+    network = SHALLOW.new_network()
+    network = network.with_parameters(network.parameters.astype(np.float32))
+    adam = Adam(np.full_like(network.parameters, 1e-12), np.full_like(network.parameters, 2e-38))
+    for _ in range(1000):
+        network = adam.step(network, np.zeros_like(network.parameters), 0.001, 1e-7)
+    assert not adam.first.any()
+    assert not adam.second.any()
+
+
 def test_a_row_scores_the_same_in_any_batch():
     network, inputs = DEEP.new_network(), np.random.default_rng(0).normal(size=(700, 75))
     together = network.logits(inputs)
