@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from visitsift.ml.classifier import SpamClassifier
 from visitsift.ml.local_steps import Leg
 from visitsift.ml.progress import Saves
 from visitsift.ml.recipes import COMPACT, SHALLOW
-from visitsift.operators import metrics
+from visitsift.operators import metrics, ranking
 
 N_ROWS = 3000
 QUICK = replace(SHALLOW, batch_size=256, learning_rate=0.01)
@@ -202,6 +203,15 @@ def test_saves_and_reports_come_at_their_intervals_and_at_the_end(spark, example
     assert reports[-1]["loss"] < reports[0]["loss"]
 
 
+def test_steps_are_graded_in_one_query_and_each_as_if_alone(examples, folder):
+    recipe = replace(COMPACT, epochs=1, batch_size=200, workers=2, report_every=5)
+    with mock.patch.object(ranking, "per_class_report", wraps=ranking.per_class_report) as graded:
+        together = fit(examples, recipe)
+    assert graded.call_count == 1
+    alone = fit(examples, replace(recipe, save_every=5), saveDir=folder)
+    assert rows_of(together.summary.batch_reports) == rows_of(alone.summary.batch_reports)
+
+
 def test_epochs_and_reported_steps_are_logged(examples, caplog):
     with caplog.at_level("INFO", "visitsift"):
         fit(examples, replace(QUICK, epochs=2, report_every=10), splitCol="split")
