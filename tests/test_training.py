@@ -1,5 +1,6 @@
 """Properties of distributed training: equality with one machine, repeatability, resuming and stopping."""
 
+import pickle
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -7,7 +8,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -127,6 +128,25 @@ def test_the_results_of_many_workers_are_all_added_up(spark):
     assert totals["seen"].tolist() == [1] * 40
 
 
+def test_only_the_last_average_is_collected(examples, legs, monkeypatch):
+    sizes = []
+
+    def weighed(action):
+        def collect(rows):
+            result = action(rows)
+            sizes.append(len(pickle.dumps(result)))
+            return result
+
+        return collect
+
+    for kind, name in ((RDD, "collect"), (type(examples), "collect"), (type(examples), "toArrow")):
+        monkeypatch.setattr(kind, name, weighed(getattr(kind, name)))
+    model = fit(examples, replace(COMPACT, epochs=2, batch_size=200, save_every=5, report_every=None))
+    assert len(legs) == 6
+    weights_and_moments = 3 * model.network.parameters.nbytes
+    assert weights_and_moments < sum(sizes) < 1.1 * weights_and_moments
+
+
 def test_a_report_grades_the_averaged_network(examples):
     model = fit(examples, replace(QUICK, batch_size=N_ROWS, report_every=100))
     loss = metrics.summary(model.transform(examples)).first().log_loss
